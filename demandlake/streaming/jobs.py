@@ -51,8 +51,8 @@ def monitor_quality(readings: DataFrame, monitor: QualityMonitor) -> DataStreamW
     """
 
     def store(partials: DataFrame, _: int) -> None:
-        with cached(partials):
-            monitor.merge(partials)
+        with cached(partials.repartition("area_id")) as changed:
+            monitor.merge(changed)
 
     return quality_partials(readings).writeStream.outputMode("update").foreachBatch(store)
 
