@@ -27,7 +27,9 @@ class Boosting:
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= 6:
             raise ValueError(f"The depth must be from 1 to 6, not {self.depth}")
-        if min(self.trees, self.min_leaf_rows, self.shard_rows) < 1 or self.bins < 2:
-            raise ValueError("trees, min_leaf_rows and shard_rows must be at least 1, bins 2")
+        if not 1 <= self.shard_rows <= 500_000:
+            raise ValueError(f"A shard must hold from 1 to 500,000 rows, not {self.shard_rows}")
+        if min(self.trees, self.min_leaf_rows) < 1 or self.bins < 2:
+            raise ValueError("There must be at least one tree, one row per leaf and two bins")
         if min(self.learning_rate, self.l2_penalty) <= 0:
             raise ValueError("The learning rate and the L2 penalty must be positive")

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlake.concurrency import side_by_side
 from demandlake.forecasting.forecaster import Forecaster, Model, fit_model
 from demandlake.forecasting.importance import permutation_importance
 from demandlake.forecasting.settings import Boosting
@@ -83,9 +84,15 @@ class Training:
     @cached_property
     def forecaster(self) -> Forecaster:
         """The final model, with the bounds that the first one earned on the validation rows."""
+        self.fit_both()
         bounds = materialize(scoring.residual_bounds(self.validation_scores), "bounds")
         return Forecaster(self.model, bounds)
 
+    def fit_both(self) -> None:
+        """Fit the train-only and the final model at the same time, once their rows are stored."""
+        spark = self.rows.sparkSession
+        side_by_side(spark, lambda: self.model, lambda: self.validation_scores)
+
     def trained_series(self) -> DataFrame:
         """The series of just those areas that take part."""
         return self.series.join(self.calendar.where("enough_history"), "area_id", "left_semi")
@@ -97,7 +104,8 @@ class Training:
 
     def evaluation(self) -> DataFrame:
         """Each test hour with its actual, prediction, baseline, bounds and error."""
-        return scoring.evaluation_table(self.test_scores.join(self.forecaster.bounds, "area_id"))
+        bounds = self.forecaster.bounds
+        return scoring.evaluation_table(self.test_scores.join(bounds, "area_id"))
 
     def metrics(self) -> DataFrame:
         """Per area, the test errors of model and baseline, and the size and end of each split."""

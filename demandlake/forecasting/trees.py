@@ -11,6 +11,10 @@ import numpy as np
 
 from demandlake.forecasting.settings import Boosting
 
+# A tally holds a row count and a residual sum in one double, so that one histogram yields both.
+# Each row adds this unit plus its residual, scaled so that together they make a quarter unit.
+_ONE_ROW = 2.0**34
+
 # Rows are scored in chunks whose leaf masks fit in the processor's cache.
 _SCORING_CHUNK = 128
 
@@ -89,22 +93,21 @@ class _BinnedRows:
         self.first_bin = np.cumsum(sizes) - sizes
         self.edge = np.concatenate(edges)
         self.feature = np.repeat(np.arange(len(edges)), sizes)
-        self.bins = np.column_stack(list(map(np.searchsorted, edges, x.T))) + self.first_bin
+        bins = np.column_stack(list(map(np.searchsorted, edges, x.T))) + self.first_bin
+        self.bins = bins.astype(np.min_scalar_type(len(self.edge)))
         self.row_start = np.arange(len(x)) * len(edges)
 
-    def left_totals(
-        self, rows: np.ndarray, node: np.ndarray, residual: np.ndarray, nodes: int
-    ) -> np.ndarray:
-        """Residual sum and row count, by node and bin, of the rows a split there sends left."""
-        width, features = len(self.edge), len(self.first_bin)
-        cells = self.bins.take(rows, axis=0)
-        cells += (node * width)[:, None]
-        sums = np.bincount(cells.ravel(), np.repeat(residual[rows], features), nodes * width)
-        counts = np.bincount(cells.ravel(), minlength=nodes * width)
-        histogram = np.array([sums, counts], dtype=float).reshape(2, nodes, width)
-        # Every feature's bins add up to the node's total; taking that off restarts the running sum.
-        histogram[:, :, self.first_bin[1:]] -= histogram.sum(axis=2, keepdims=True) / features
-        return histogram.cumsum(axis=2)
+    def left_tallies(self, cells: np.ndarray, tally: np.ndarray, nodes: int) -> np.ndarray:
+        """By node and bin, the tally of the rows that a split there sends left.
+
+        ``cells`` holds some rows' bins, each moved up by the row's node times the number of bins.
+        """
+        weights = np.repeat(tally, cells.shape[1])
+        histogram = np.bincount(cells.ravel(), weights, nodes * len(self.edge)).reshape(nodes, -1)
+        # Every feature's bins add up to the node's tally; taking that off restarts the running sum.
+        whole = histogram[:, self.first_bin[-1] :].sum(axis=1, keepdims=True)
+        histogram[:, self.first_bin[1:]] -= whole
+        return histogram.cumsum(axis=1, out=histogram)
 
 
 def _upper_edges(values: np.ndarray, most_bins: int) -> np.ndarray:
@@ -118,38 +121,43 @@ def _grow_tree(
     binned: _BinnedRows, residual: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow one tree level by level. Return each node's split bin and each row's leaf."""
+    share = residual / (np.abs(residual).sum() or 1)
+    tally = _ONE_ROW + np.rint(share * (_ONE_ROW / 4))
     node = np.zeros(len(residual), dtype=np.intp)
-    totals = binned.left_totals(np.arange(len(node)), node, residual, 1)
+    left = binned.left_tallies(binned.bins, tally, 1)
     split_bins = []
     for level in range(boosting.depth):
         if level:
-            totals = _child_totals(binned, totals, node, residual)
-        split = _best_splits(totals, boosting)
+            left = _child_tallies(binned, left, node, tally)
+        split = _best_splits(left, boosting)
         row_bin = binned.bins.take(binned.row_start + binned.feature[split].take(node))
         node = 2 * node + (row_bin > split.take(node))
         split_bins.append(split)
     return np.concatenate(split_bins), node
 
 
-def _child_totals(
-    binned: _BinnedRows, parent_totals: np.ndarray, node: np.ndarray, residual: np.ndarray
+def _child_tallies(
+    binned: _BinnedRows, parent_left: np.ndarray, node: np.ndarray, tally: np.ndarray
 ) -> np.ndarray:
     """Count only the smaller child of each parent; its sibling is what remains of the parent."""
-    parents = parent_totals.shape[1]
+    parents, width = parent_left.shape
     sizes = np.bincount(node, minlength=2 * parents).reshape(parents, 2)
     smaller = 2 * np.arange(parents) + sizes.argmin(axis=1)
-    rows = np.flatnonzero(node == smaller.take(node >> 1))
-    counted = binned.left_totals(rows, node[rows] >> 1, residual, parents)
-    totals = np.empty((2, 2 * parents, len(binned.edge)))
-    totals[:, smaller] = counted
-    totals[:, smaller ^ 1] = parent_totals - counted
-    return totals
+    parent = node >> 1
+    rows = np.flatnonzero(node == smaller.take(parent))
+    cells = binned.bins.take(rows, axis=0) + width * parent.take(rows)[:, None]
+    counted = binned.left_tallies(cells, tally.take(rows), parents)
+    left = np.empty((2 * parents, width))
+    left[smaller] = counted
+    left[smaller ^ 1] = parent_left - counted
+    return left
 
 
-def _best_splits(totals: np.ndarray, boosting: Boosting) -> np.ndarray:
+def _best_splits(left: np.ndarray, boosting: Boosting) -> np.ndarray:
     """Each node's best split bin, or the last bin, which sends all rows left, if none gains."""
-    left_sum, left_rows = totals
-    right_sum, right_rows = totals[:, :, -1:] - totals
+    left_rows = np.rint(left.astype(np.float32) / _ONE_ROW)
+    left_sum = (left - left_rows * _ONE_ROW).astype(np.float32)
+    right_rows, right_sum = left_rows[:, -1:] - left_rows, left_sum[:, -1:] - left_sum
     penalty = boosting.l2_penalty
     score = left_sum**2 / (left_rows + penalty) + right_sum**2 / (right_rows + penalty)
     gain = (score - score[:, -1:]) * (np.minimum(left_rows, right_rows) >= boosting.min_leaf_rows)

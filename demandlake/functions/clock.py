@@ -35,6 +35,11 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(date_of(ts), "month")
 
 
+def year_month(ts: Column | str) -> Column:
+    """The month that a time or date falls in, as a number like 202601."""
+    return F.year(ts) * 100 + F.month(ts)
+
+
 def plus_hours(ts: Column | str, hours: Column | int) -> Column:
     """A time, or a date's midnight, moved by a whole number of hours."""
     return F.timestamp_add("HOUR", F.lit(hours), column(ts).cast("timestamp_ntz"))

@@ -13,6 +13,16 @@ _DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
 _COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
+def parsed_once(**columns: Column) -> Column:
+    """Select these columns such that each is evaluated once per row.
+
+    Catalyst copies a plain projection into every filter above it, which repeats costly parsing
+    many times over. It cannot see through a one-row generator.
+    """
+    fields = [column.alias(name) for name, column in columns.items()]
+    return F.inline_outer(F.array(F.struct(*fields)))
+
+
 def parse_number(text: Column) -> Column:
     """A finite ASCII decimal with optional sign, exponent and surrounding spaces, else null."""
     value = text.try_cast("double")
@@ -24,6 +34,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a text, ended by LF, CRLF or CR. Twice as fast as splitting on a pattern."""
+    for line_end in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_end), F.lit("\n"))
+    return F.split(text, "\n")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line, still quoted. Unlike ``from_csv``, this needs no fixed width."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
@@ -34,4 +51,4 @@ def field_text(field: Column) -> Column:
     """A CSV field without its enclosing quotes, untrimmed; null if it is empty."""
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(enclosed, inner).otherwise(field)
+    return F.when((field == "") | (field == '""'), None).when(enclosed, inner).otherwise(field)

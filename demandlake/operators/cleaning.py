@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.functions.clock import HOURS_PER_DAY, date_of, plus_hours
-from demandlake.functions.parsing import parse_date, parse_number
+from demandlake.functions.parsing import parse_date, parse_number, parsed_once
 from demandlake.operators.windows import AREA_HOUR, keep_winners
 
 # Which of an hour's valid lines wins. '_' sorts after '.', so by source an annual report
@@ -22,15 +22,13 @@ SILVER_COLUMNS = (*AREA_HOUR, "date", "hour", *MEASURES, "source_url")
 
 def typed_lines(bronze: DataFrame) -> DataFrame:
     """Add ``date``, ``hour`` and both measures to every line; an unreadable value gives null."""
-    typed = F.struct(
-        parse_date(F.col("date_text")).alias("date"),
-        parse_number(F.col("hour_text")).alias("hour"),
-        parse_number(F.col("market_text")).alias("market_demand_mw"),
-        parse_number(F.col("demand_text")).alias("demand_mw"),
+    typed = parsed_once(
+        date=parse_date(F.col("date_text")),
+        hour=parse_number(F.col("hour_text")),
+        market_demand_mw=parse_number(F.col("market_text")),
+        demand_mw=parse_number(F.col("demand_text")),
     )
-    # Catalyst copies a plain projection into every filter above it. A one-row generator makes it
-    # parse each text once.
-    return bronze.select("*", F.inline_outer(F.array(typed)))
+    return bronze.select("*", typed)
 
 
 def rejected_lines(bronze: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from demandlake.functions.clock import (
     day_of_week,
     hour_index,
     is_weekend,
+    month_start,
     plus_hours,
 )
-from demandlake.operators.windows import AREA, AREA_HOUR, look_back, top_per_area
+from demandlake.operators.windows import AREA, AREA_HOUR, AREA_MONTH, look_back, top_per_area
 
 # The model's inputs, in the order it is trained on.
 CALENDAR_FEATURES = (
@@ -68,18 +71,29 @@ def clock_history(series: DataFrame, keys: Sequence[str] = AREA) -> DataFrame:
     own_year, reached_year = F.year("ts"), F.year(plus_hours("ts", WARMUP_ROWS))
     by_clock = Window.partitionBy(*keys, "_year").orderBy("_index")
 
-    def mean_ending_a_day_back(hours: int) -> Column:
-        span = by_clock.rangeBetween(1 - DAY - hours, -DAY)
-        return _complete_sum(span, hours) / hours
+    def hours_earlier(value: str, hours: int) -> Column:
+        return F.first(value).over(by_clock.rangeBetween(-hours, -hours))
 
-    history = [F.first("demand_mw").over(by_clock.rangeBetween(-lag, -lag)) for lag in LAGS]
-    history += [mean_ending_a_day_back(DAY), mean_ending_a_day_back(WEEK)]
+    def unbroken_mean(total: str, hours: int) -> Column:
+        span = F.col("_index") - F.lag("_index", hours - 1).over(by_clock) + 1
+        return F.when(span == hours, F.col(total) / hours)
+
+    history = [hours_earlier("demand_mw", lag) for lag in LAGS]
+    history += [hours_earlier("_day_mean", DAY), hours_earlier("_week_mean", DAY)]
+    led_in = series.withColumn("_index", hour_index("ts")).withColumn(
+        "_year", F.explode_outer(F.sequence(own_year, reached_year))
+    )
     return (
-        series.withColumn("_index", hour_index("ts"))
-        .withColumn("_year", F.explode_outer(F.sequence(own_year, reached_year)))
+        _add_totals(led_in, by_clock, rows_back=0)
+        .withColumns(
+            {
+                "_day_mean": unbroken_mean("_day_total", DAY),
+                "_week_mean": unbroken_mean("_week_total", WEEK),
+            }
+        )
         .withColumns(dict(zip(HISTORY_FEATURES, history)))
         .where(F.col("_year") == own_year)
-        .drop("_index", "_year")
+        .select(*series.columns, *HISTORY_FEATURES)
     )
 
 
@@ -113,6 +127,45 @@ def future_features(series: DataFrame, horizon: int = DAY) -> DataFrame:
     )
 
 
+def months_in_reach(month_sizes: DataFrame, changed: DataFrame) -> DataFrame:
+    """The area-months that hold a ``changed`` hour, or any of the 191 rows to either side of one.
+
+    ``month_sizes`` has the stored ``rows`` of each ``area_id`` and ``month_start``.
+    """
+    touched = changed.select("area_id", month_start("ts").alias("month_start")).distinct()
+    months = month_sizes.join(touched.withColumn("touched", F.lit(True)), list(AREA_MONTH), "full")
+    rows, so_far = F.zeroifnull("rows"), F.col("so_far")
+    # Walking each way in turn, count the rows strictly between a month and the last touched one.
+    for distance, order in (("behind", F.asc("month_start")), ("ahead", F.desc("month_start"))):
+        walk = Window.partitionBy(*AREA).orderBy(order)
+        at_last_touch = F.max(F.when(F.col("touched"), so_far)).over(walk)
+        months = months.withColumn("so_far", F.sum(rows).over(walk))
+        months = months.withColumn(distance, so_far - rows - at_last_touch)
+    return months.where(F.least("behind", "ahead") < WARMUP_ROWS).select(*AREA_MONTH)
+
+
+def revised_features(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The features of each ``changed`` hour and of the 191 rows after it, whose history it is.
+
+    ``stored`` is the series before the change; its ``months_in_reach`` are enough.
+    """
+
+    def add_history_and_age(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        last_change = F.max(F.when(F.col("_changed"), F.col("_row"))).over(window)
+        numbered = rows.withColumn("_row", F.row_number().over(window))
+        return _add_row_history(numbered, window).withColumn("_age", F.col("_row") - last_change)
+
+    series = stored.join(changed, list(AREA_HOUR), "left_anti").unionByName(
+        changed.withColumn("_changed", F.lit(True)), allowMissingColumns=True
+    )
+    return (
+        look_back(series, WARMUP_ROWS, add_history_and_age)
+        .where(F.col("_age") <= WARMUP_ROWS)
+        .withColumns(_calendar())
+        .select(*changed.columns, *FEATURES)
+    )
+
+
 def _calendar() -> dict[str, Column]:
     hour, weekday = F.hour("ts"), day_of_week("ts")
     day_angle, week_angle = math.tau * hour / DAY, math.tau * weekday / 7
@@ -130,21 +183,24 @@ def _calendar() -> dict[str, Column]:
 
 
 def _add_row_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    # Spark adds up a sliding frame afresh for every row, so the week is made of seven day totals:
-    # 31 additions per row instead of 192, and none of the cancellation error of running sums.
-    day_total = F.col("_day_total")
-    week_total = sum(
-        (F.lag(day_total, back).over(window) for back in range(DAY, WEEK, DAY)), start=day_total
-    )
     history = [F.lag("demand_mw", lag).over(window) for lag in LAGS]
-    history += [day_total / DAY, week_total / WEEK]
-    return (
-        rows.withColumn("_day_total", _complete_sum(window.rowsBetween(1 - 2 * DAY, -DAY), DAY))
-        .withColumns(dict(zip(HISTORY_FEATURES, history)))
-        .drop("_day_total")
-    )
+    history += [F.col("_day_total") / DAY, F.col("_week_total") / WEEK]
+    named = [value.alias(name) for name, value in zip(HISTORY_FEATURES, history)]
+    return _add_totals(rows, window, rows_back=DAY).select(*rows.columns, *named)
+
 
+def _add_totals(rows: DataFrame, window: WindowSpec, rows_back: int) -> DataFrame:
+    """Add the demand of the 24 and 168 rows that end ``rows_back``; null unless all exist.
 
-def _complete_sum(frame: WindowSpec, size: int) -> Column:
-    """The demand summed over a frame, or null if fewer than ``size`` values are in it."""
-    return F.when(F.count("demand_mw").over(frame) == size, F.sum("demand_mw").over(frame))
+    Spark adds up a sliding frame afresh for every row. Making a day of six 4-row totals and a week
+    of seven days takes 14 additions instead of 190, without the drift of a running sum.
+    """
+
+    def total(column: str, offsets: range) -> Column:
+        return reduce(add, (F.lag(column, offset).over(window) for offset in offsets))
+
+    return (
+        rows.withColumn("_part_total", total("demand_mw", range(rows_back, rows_back + 4)))
+        .withColumn("_day_total", total("_part_total", range(0, DAY, 4)))
+        .withColumn("_week_total", total("_day_total", range(0, WEEK, DAY)))
+    )

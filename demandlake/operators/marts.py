@@ -41,8 +41,13 @@ def hourly_profile(series: DataFrame, exact: bool = True) -> DataFrame:
     The exact percentile interpolates and holds a group's values in memory, at most 262 for each
     year of history. The approximate one is an observed value, taken from a fixed-size sketch.
     """
+    slot = ["area_id", "day_type", "hour_of_day"]
+    hours = series.select("area_id", *profile_slot(), "demand_mw")
+    if exact:
+        # Partial exact percentiles would hold every value anyway, and cost more to ship than rows.
+        hours = hours.repartition(*slot)
     percentile = F.percentile if exact else F.percentile_approx
-    return series.groupBy("area_id", *profile_slot()).agg(
+    return hours.groupBy(*slot).agg(
         F.avg("demand_mw").alias("average_demand_mw"),
         percentile("demand_mw", PROFILE_QUANTILE).alias("p90_demand_mw"),
     )

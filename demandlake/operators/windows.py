@@ -11,20 +11,19 @@ from demandlake.functions.clock import date_of
 
 AREA = ("area_id",)
 AREA_HOUR = ("area_id", "ts")
+AREA_DAY = ("area_id", "date")
+AREA_MONTH = ("area_id", "month_start")
 
 
 def keep_winners(versions: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """Keep, for each area and hour, the version that is greatest in the ``precedence`` columns.
 
     This is an aggregate and not a window, so however many versions an hour has, each map task
-    sends at most one of them to the shuffle.
+    sends at most one of them to the shuffle. All columns travel with it, so drop unused ones first.
     """
-    rank = F.struct(*precedence)
     values = [name for name in versions.columns if name not in (*AREA_HOUR, *precedence)]
-    winners = versions.groupBy(*AREA_HOUR).agg(
-        F.max(rank).alias("_rank"), *[F.max_by(name, rank).alias(name) for name in values]
-    )
-    return winners.select(*AREA_HOUR, *values, "_rank.*")
+    winner = F.max(F.struct(*precedence, *values)).alias("winner")
+    return versions.groupBy(*AREA_HOUR).agg(winner).select(*AREA_HOUR, "winner.*")
 
 
 def outranking(candidates: DataFrame, stored: DataFrame, precedence: Sequence[str]) -> DataFrame:

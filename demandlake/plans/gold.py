@@ -1,14 +1,14 @@
-"""Writing the Gold files that the dashboard reads."""
+"""Writing the Gold files, and serving the dashboard from them."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.forecasting.training import Training
-from demandlake.operators import marts
+from demandlake.operators import dashboard, marts
 from demandlake.operators.quality import quality_report
 from demandlake.operators.windows import AREA_HOUR
 from demandlake.sources import outputs
@@ -31,7 +31,7 @@ def shared_series(series: DataFrame) -> DataFrame:
 
 def write_marts(series: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the four marts, and return them by name as read back."""
-    return {output.name: output.write(build(series), folder) for output, build in MARTS.items()}
+    return outputs.write_all({output: build(series) for output, build in MARTS.items()}, folder)
 
 
 def report_short_history(calendar: DataFrame, folder: str) -> None:
@@ -42,25 +42,61 @@ def report_short_history(calendar: DataFrame, folder: str) -> None:
         log.warning("%d area(s) have too little history to forecast, see %s", count, listing)
 
 
-def write_training_results(training: Training, folder: str) -> None:
-    """Write the evaluation, importance and metrics of a training run, and save its forecaster."""
+def write_training_results(training: Training, folder: str, allow_empty: bool = False) -> None:
+    """Write the evaluation, importance and metrics of a training run, and save its forecaster.
+
+    If no area has enough history, this raises ``NotEnoughHistory`` unless ``allow_empty`` is set.
+    """
     report_short_history(training.calendar, folder)
-    outputs.FORECAST_EVALUATION.write(training.evaluation(), folder)
-    outputs.FEATURE_IMPORTANCE.write(training.importance(), folder)
-    outputs.MODEL_METRICS.write(training.nested_metrics(), folder)
+    if not allow_empty:
+        training.require_history()
     training.forecaster.save(forecaster_folder(folder))
+    results = {
+        outputs.FORECAST_EVALUATION: training.evaluation(),
+        outputs.FEATURE_IMPORTANCE: training.importance(),
+        outputs.MODEL_METRICS: training.nested_metrics(),
+    }
+    outputs.write_all(results, folder)
 
 
 def write_gold(training: Training, folder: str) -> dict[str, DataFrame]:
-    """Write all nine dashboard outputs for a training run's series, and load them back."""
+    """Write all nine dashboard outputs for a training run's series, and load them back.
+
+    Training comes first, so that if it fails no new mart is left beside an old forecast.
+    """
     series = training.series
-    write_marts(series, folder)
-    outputs.DATA_QUALITY_REPORT.write(quality_report(series), folder)
-    write_training_results(training, folder)
-    outputs.NEXT_24H_FORECAST.write(training.forecaster.forecast(series), folder)
+    write_training_results(training, folder, allow_empty=True)
+    from_series = {
+        **{output: build(series) for output, build in MARTS.items()},
+        outputs.DATA_QUALITY_REPORT: quality_report(series),
+        outputs.NEXT_24H_FORECAST: training.forecaster.forecast(series),
+    }
+    outputs.write_all(from_series, folder)
     return outputs.load_dashboard_outputs(series.sparkSession, folder)
 
 
+def dashboard_views(
+    spark: SparkSession, folder: str, evaluation_days: int = 14
+) -> dict[str, DataFrame]:
+    """Everything that the dashboard shows, by name, from the nine stored outputs alone."""
+    gold = outputs.load_dashboard_outputs(spark, folder)
+    daily, forecast = gold["daily_demand"], gold["next_24h_forecast"]
+    metrics = gold["model_metrics"].select("area_id", "model.*", "mae_improvement_percent")
+    return {
+        "headlines": dashboard.headline_labels(dashboard.headline_kpis(metrics, forecast, daily)),
+        "coverage": dashboard.data_coverage(gold["data_quality_report"]),
+        "latest_days": dashboard.latest_days(daily),
+        "latest_months": dashboard.latest_months(gold["monthly_demand"]),
+        "peak_table": dashboard.peak_table(gold["top_peak_hours"]),
+        "forecast": forecast,
+        "forecast_peak": dashboard.forecast_peak(forecast),
+        "evaluation": dashboard.evaluation_window(gold["forecast_evaluation"], evaluation_days),
+        "load_shape": gold["hourly_profile"],
+        "top_features": dashboard.top_features(gold["feature_importance"]),
+        "quality_checks": dashboard.quality_checks(gold["data_quality_report"]),
+    }
+
+
 def forecaster_folder(folder: str) -> str:
     """Where a run that writes to ``folder`` saves its forecaster."""
     return f"{folder}/forecaster"

@@ -7,14 +7,20 @@ the caller's label for a batch; rows keep that of the load which last wrote them
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.clock import date_of, month_start
 from demandlake.operators.cleaning import BY_SOURCE, SILVER_COLUMNS, silver_rows
-from demandlake.operators.features import FEATURES, WARMUP_ROWS, day_ahead_features
+from demandlake.operators.features import (
+    FEATURES,
+    day_ahead_features,
+    months_in_reach,
+    revised_features,
+)
 from demandlake.operators.marts import daily_demand
 from demandlake.operators.reports import (
     ReportLayout,
@@ -23,14 +29,13 @@ from demandlake.operators.reports import (
     rejected_reports,
 )
 from demandlake.operators.series import READING_PRECEDENCE, hourly_series
-from demandlake.operators.windows import AREA_HOUR, look_back, outranking
+from demandlake.operators.windows import AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
 from demandlake.sources import outputs, paths
 from demandlake.sources.partitioned import PartitionedTable, by_month
 from demandlake.sources.scratch import cached
-from demandlake.sources.tables import HOURLY_READINGS, REPORT_ROWS, InputTable
+from demandlake.sources.tables import HOURLY_READINGS, REPORT_ROWS, InputTable, no_rows
 
-AREA_DAY = ("area_id", "date")
-AREA_MONTH = ("area_id", "month_start")
+log = logging.getLogger(__name__)
 
 
 class BronzeTable:
@@ -53,8 +58,7 @@ class BronzeTable:
         load_no = self._last_load() + 1
         # Ids are compared first, so that the bodies of files handled before are never shuffled.
         with cached(files.select("file_id").join(self.ledger(), "file_id", "left_anti")) as new_ids:
-            if not new_ids.count():
-                return
+            log.info("Load %d has %d new file(s)", load_no, new_ids.count())
             new_files = files.join(new_ids, "file_id", "left_semi")
             for part, build in (("lines", bronze_lines), ("ledger", audit_reports)):
                 path = f"{self._folder}/{part}/load_no={load_no}"
@@ -94,7 +98,7 @@ class BronzeTable:
     def _committed(self, part: str, schema: str) -> DataFrame:
         schema, last_load = f"{schema}, load_no INT", self._last_load()
         if not last_load:
-            return self._spark.createDataFrame([], schema).limit(0)
+            return no_rows(self._spark, schema)
         rows = self._spark.read.schema(schema).parquet(f"{self._folder}/{part}")
         return rows.where(F.col("load_no") <= last_load)
 
@@ -148,10 +152,11 @@ class HourLog:
         resolve: Callable[[DataFrame], DataFrame] = hourly_series,
     ):
         self._table = PartitionedTable(spark, folder, table.schema, by_month("ts"))
-        self._resolve = resolve
+        self._columns, self._resolve = table.columns, resolve
 
     def append(self, batch: DataFrame) -> None:
-        self._table.append(self._resolve(batch))
+        """Log a batch. Logging it twice only adds copies, which reading resolves."""
+        self._table.append(self._resolve(batch.select(*self._columns)))
 
     def on_days_of(self, hours: DataFrame) -> DataFrame:
         """The current version of every hour on the area-days that ``hours`` touch."""
@@ -203,56 +208,33 @@ class FeatureTable:
     _SERIES = (*AREA_HOUR, "demand_mw", *READING_PRECEDENCE)
 
     def __init__(self, spark: SparkSession, folder: str):
-        no_rows = spark.createDataFrame([], HOURLY_READINGS.schema).select(*self._SERIES)
-        schema = f"{day_ahead_features(no_rows).schema.toDDL()}, load_no BIGINT"
+        featured = day_ahead_features(no_rows(spark, HOURLY_READINGS.schema).select(*self._SERIES))
+        schema = f"{featured.schema.toDDL()}, load_no BIGINT"
         self._table = PartitionedTable(spark, folder, schema, by_month("ts"))
 
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch of readings, and rewrite the rows whose features it can have changed."""
-        batch = hourly_series(readings).select(*self._SERIES)
+        batch = hourly_series(readings.select(*self._SERIES))
         stored = self._table.read_around(readings)
-        with cached(outranking(batch, stored, READING_PRECEDENCE).drop("is_new")) as changed:
-            unchanged = self._context_of(changed).join(changed, list(AREA_HOUR), "left_anti")
-            series = changed.withColumn("changed", F.lit(True)).unionByName(
-                unchanged.withColumn("changed", F.lit(False))
+        with (
+            cached(outranking(batch, stored, READING_PRECEDENCE).drop("is_new")) as changed,
+            cached(months_in_reach(self._month_sizes(), changed)) as months,
+        ):
+            context = (
+                self._table.read_around(months.withColumn("ts", F.col("month_start")))
+                .withColumn("month_start", month_start("ts"))
+                .join(months, list(AREA_MONTH), "left_semi")
+                .select(*self._SERIES)
             )
-            flagged = look_back(series, WARMUP_ROWS, _flag_affected)
-            affected = day_ahead_features(flagged).where("affected")
+            affected = revised_features(context, changed)
             self._table.upsert(affected.withColumn("load_no", F.lit(load_no)), AREA_HOUR)
 
     def read(self) -> DataFrame:
         """Demand and features of every hour, with the ``load_no`` that last wrote it."""
         return self._table.read().select(*AREA_HOUR, "demand_mw", *FEATURES, "load_no")
 
-    def _context_of(self, changed: DataFrame) -> DataFrame:
-        """The stored rows of each area-month that lies within 191 rows of a changed one."""
-        month = month_start("ts").alias("month_start")
-        sizes = (
-            self._table.read()
-            .select("area_id", month, F.lit(False).alias("touched"))
-            .unionByName(changed.select("area_id", month, F.lit(True).alias("touched")))
-            .groupBy(*AREA_MONTH)
-            .agg(F.count_if(~F.col("touched")).alias("rows"), F.max("touched").alias("touched"))
-        )
-        area = Window.partitionBy("area_id")
-        for name, order in (("after", F.asc("month_start")), ("before", F.desc("month_start"))):
-            window = area.orderBy(order)
-            sizes = sizes.withColumn("total", F.sum("rows").over(window))
-            total_at_change = F.max(F.when(F.col("touched"), F.col("total"))).over(window)
-            sizes = sizes.withColumn(name, F.col("total") - F.col("rows") - total_at_change)
-        near = sizes.where(F.least("after", "before") < WARMUP_ROWS).select(*AREA_MONTH)
-        stored = self._table.read_around(near.withColumn("ts", F.col("month_start")))
-        return (
-            stored.select(*self._SERIES, month)
-            .join(near, list(AREA_MONTH), "left_semi")
-            .select(*self._SERIES)
-        )
-
-
-def _flag_affected(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    last_change = F.max(F.when(F.col("changed"), F.col("_row"))).over(window)
-    return (
-        rows.withColumn("_row", F.row_number().over(window))
-        .withColumn("affected", F.col("_row") - last_change <= WARMUP_ROWS)
-        .drop("_row")
-    )
+    def _month_sizes(self) -> DataFrame:
+        """Rows per area-month. Only the sorted, run-length encoded ``area_id`` column is read."""
+        sizes = self._table.scan().groupBy("area_id", "year", "year_month").count()
+        first_day = F.make_date("year", F.col("year_month") - F.col("year") * 100, F.lit(1))
+        return sizes.select("area_id", first_day.alias("month_start"), F.col("count").alias("rows"))

@@ -55,7 +55,7 @@ def lakehouse_refresh(
         "gold_forecast": training.forecaster.forecast(silver),
     }
     outputs.MODEL_METRICS.write(training.nested_metrics(), report_folder)
-    return {"bronze": bronze, "silver": silver, **_publish_all(gold, schema)}
+    return {"bronze": bronze, "silver": silver, **schema.publish_all(gold)}
 
 
 def publish_silver(bronze: DataFrame, schema: Schema) -> DataFrame:
@@ -73,7 +73,7 @@ def publish_dashboard_tables(training: Training, schema: Schema) -> dict[str, Da
         "gold_peak_hours": marts.top_peak_hours(series),
         "gold_forecast": training.forecaster.forecast(series),
     }
-    return _publish_all(gold, schema)
+    return schema.publish_all(gold)
 
 
 def dashboard_statements(schema: Schema) -> dict[str, str]:
@@ -92,7 +92,3 @@ def dashboard_panels(
         panel: spark.sql(statement, args={"as_of": as_of})
         for panel, statement in dashboard_statements(schema).items()
     }
-
-
-def _publish_all(tables: dict[str, DataFrame], schema: Schema) -> dict[str, DataFrame]:
-    return {name: schema.publish(rows, name) for name, rows in tables.items()}

@@ -21,8 +21,9 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``series`` without market demand."""
-    return series(spark, data_dir).drop("market_demand_mw")
+    """The ``series`` without market demand, which is then neither read nor shuffled."""
+    readings = HOURLY_READINGS.read(spark, data_dir).drop("market_demand_mw")
+    return hourly_series(readings).select("area_id", "ts", "demand_mw")
 
 
 def demand_and_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

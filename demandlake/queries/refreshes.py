@@ -105,7 +105,14 @@ def dashboard_outputs_load(spark: SparkSession, data_dir: str) -> DataFrame:
         time = _column_or_null(timed_by.get(name), "timestamp_ntz")
         return [F.min(time).alias("first_ts"), F.max(time).alias("last_ts")]
 
-    return _tally(_gold_files(spark, data_dir), "output_name", span)
+    return _tally(_write_gold(spark, data_dir, new_folder(spark, "gold")), "output_name", span)
+
+
+def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline tiles of each area as text, for the model's own stored forecast."""
+    folder = new_folder(spark, "gold")
+    _write_gold(spark, data_dir, folder)
+    return gold.dashboard_views(spark, folder)["headlines"]
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +125,8 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.DAILY_DEMAND.read(spark, resumable.published_folder(spark, root))
 
 
-def _gold_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    training = Training(gold.shared_series(inputs.series(spark, data_dir)))
-    return gold.write_gold(training, new_folder(spark, "gold"))
+def _write_gold(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    return gold.write_gold(Training(gold.shared_series(inputs.series(spark, data_dir))), folder)
 
 
 def _tally(

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlake.concurrency import side_by_side
 from demandlake.sources.scratch import new_folder
 
 
@@ -27,13 +30,22 @@ class Schema:
 
     def publish(self, rows: DataFrame, table: str) -> DataFrame:
         """Create the schema if absent, replace the table's data and schema, and read it back."""
-        spark = rows.sparkSession
+        self._create(rows.sparkSession)
+        return self._replace(rows, table)
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """``publish`` several independent tables at once."""
+        spark = next(iter(tables.values())).sparkSession
         self._create(spark)
+        writes = [partial(self._replace, rows, table) for table, rows in tables.items()]
+        return dict(zip(tables, side_by_side(spark, *writes)))
+
+    def _replace(self, rows: DataFrame, table: str) -> DataFrame:
         writer = rows.write.format(self.format).mode("overwrite").option("overwriteSchema", True)
         if self.location:
             writer = writer.option("path", f"{self.location}/{table}")
         writer.saveAsTable(self.qualified(table))
-        return spark.table(self.qualified(table))
+        return rows.sparkSession.table(self.qualified(table))
 
     def _create(self, spark: SparkSession) -> None:
         create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name})"

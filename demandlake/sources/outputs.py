@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandlake.concurrency import side_by_side
 from demandlake.sources import paths
 from demandlake.sources.tables import REPORT_ROWS
 
@@ -43,7 +46,8 @@ class Output:
 
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         """Replace the output, data and schema, and return it as read back."""
-        rows = rows.to(StructType.fromDDL(self.schema))
+        schema = StructType.fromDDL(self.schema)
+        rows = rows.select(*schema.names).to(schema)
         if self.order:
             rows = rows.orderBy(*map(F.expr, self.order))
         writer = rows.write.format(self.format).options(**_OPTIONS[self.format])
@@ -164,6 +168,13 @@ DASHBOARD_OUTPUTS = (
 )
 
 
+def write_all(tables: Mapping[Output, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace several independent outputs at once, and return them by name as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(output.write, rows, folder) for output, rows in tables.items()]
+    return {output.name: rows for output, rows in zip(tables, side_by_side(spark, *writes))}
+
+
 def load_dashboard_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine Gold outputs by name. Nothing is loaded unless all of them are complete."""
     missing = [output.name for output in DASHBOARD_OUTPUTS if not output.is_complete(spark, folder)]

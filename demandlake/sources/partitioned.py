@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandlake.functions.clock import year_month
 from demandlake.sources import paths
 from demandlake.sources.scratch import cached
+from demandlake.sources.tables import no_rows
 
 AREA_BUCKETS = 8
 
@@ -18,7 +20,7 @@ _PUBLISHING, _SETTLED = "publishing", "settled"
 
 def by_month(column: str) -> dict[str, Column]:
     """Partitioning by the calendar month of a date or time, in one folder per year."""
-    return {"year": F.year(column), "year_month": F.year(column) * 100 + F.month(column)}
+    return {"year": F.year(column), "year_month": year_month(column)}
 
 
 def by_area(buckets: int = AREA_BUCKETS) -> dict[str, Column]:
@@ -49,14 +51,23 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The whole table, which is empty until the first write."""
-        return self._scan(F.lit(True))
+        return self.scan().drop(*self._partitioning)
+
+    def scan(self) -> DataFrame:
+        """The whole table with its partition columns, which cost nothing to read."""
+        stored = StructType(list(self._schema))
+        for name in self._partitioning:
+            stored.add(name, "integer")
+        if not self._exists():
+            return no_rows(self._spark, stored)
+        return self._spark.read.schema(stored).parquet(self._data)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that ``rows`` fall in."""
         self.settle()
         if not self._exists():
             return self.read()
-        return self._scan(F.col(self._finest).isin(self._partitions_of(rows)))
+        return self._read_partitions(self._partitions_of(rows))
 
     def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that equal one of ``rows`` in the ``on`` columns."""
@@ -79,7 +90,7 @@ class PartitionedTable:
         with cached(rows.to(self._schema)) as incoming:
             touched = self._partitions_of(incoming)
             if touched:
-                stored = self._scan(F.col(self._finest).isin(touched))
+                stored = self._read_partitions(touched)
                 kept = stored.join(incoming.select(*on).distinct(), list(on), "left_anti")
                 self._stage(kept.unionByName(incoming))
         self.settle()
@@ -129,14 +140,8 @@ class PartitionedTable:
         distinct = rows.select(self._partitioning[self._finest]).distinct()
         return [partition for (partition,) in distinct.collect()]
 
-    def _scan(self, wanted: Column) -> DataFrame:
-        if not self._exists():
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        stored = StructType(list(self._schema))
-        for name in self._partitioning:
-            stored.add(name, "integer")
-        table = self._spark.read.schema(stored).parquet(self._data)
-        return table.where(wanted).select(*self._schema.names)
+    def _read_partitions(self, partitions: list[int]) -> DataFrame:
+        return self.scan().where(F.col(self._finest).isin(partitions)).drop(*self._partitioning)
 
     def _exists(self) -> bool:
         return paths.exists(self._spark, self._data)

@@ -5,6 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it vanish."""
+    return spark.createDataFrame([], schema).where("false")
 
 
 @dataclass(frozen=True)
@@ -15,6 +21,10 @@ class InputTable:
     schema: str
     arrival: str = "ingested_at"
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 

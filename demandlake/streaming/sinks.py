@@ -12,8 +12,8 @@ from demandlake.operators.published import scored_hours
 from demandlake.operators.quality import merge_quality_partials
 from demandlake.operators.scoring import daily_errors
 from demandlake.operators.series import hourly_predictions, hourly_series
-from demandlake.operators.windows import AREA, top_per_group
-from demandlake.plans.incremental import AREA_DAY, AREA_MONTH, HourLog
+from demandlake.operators.windows import AREA, AREA_DAY, AREA_MONTH, top_per_group
+from demandlake.plans.incremental import HourLog
 from demandlake.sources import outputs
 from demandlake.sources.partitioned import AREA_BUCKETS, PartitionedTable, by_area, by_month
 from demandlake.sources.tables import HOURLY_READINGS, OPERATOR_FORECASTS

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from demandlake.queries.sql import statement
-from demandlake.sources.tables import INPUT_TABLES
+from demandlake.sources.tables import HOURLY_READINGS, INPUT_TABLES, REPORT_ROWS
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -45,6 +45,34 @@ def write_table(folder, table, rows):
     pq.write_table(arrow_table(rows, table.schema), table.path(folder))
 
 
+def land(folder, reports):
+    """Write report files, given as ``{relative path: text or bytes}``."""
+    for name, body in reports.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body.encode() if isinstance(body, str) else body)
+    return str(folder)
+
+
+def line(date="2025-01-01", hour="1", market="2", demand="1", url="r.csv", ingested_at=START):
+    return (date, hour, market, demand, url, ingested_at)
+
+
+def bronze(spark, *lines, file_id=1):
+    rows = [(file_id, line_no, 1, *texts) for line_no, texts in enumerate(lines, start=1)]
+    return frame(spark, rows, REPORT_ROWS.schema)
+
+
+def readings(spark, rows):
+    return frame(spark, rows, HOURLY_READINGS.schema)
+
+
+def delivered(series_rows, version=0):
+    """Series rows as readings; a higher ``version`` was ingested later."""
+    first_id = version * 1_000_000
+    return [(first_id + n, *row, START + version * DAY) for n, row in enumerate(series_rows)]
+
+
 def hourly(values, area=1, start=START):
     """Series rows for consecutive hours; ``None`` leaves a gap."""
     return [
