@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -54,6 +55,11 @@ def land(folder, reports):
     return str(folder)
 
 
+def part_files(folder):
+    """The data files below a folder. Spark names them anew whenever it writes."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def line(date="2025-01-01", hour="1", market="2", demand="1", url="r.csv", ingested_at=START):
     return (date, hour, market, demand, url, ingested_at)
 
