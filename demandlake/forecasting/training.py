@@ -17,7 +17,7 @@ from demandlake.forecasting.importance import permutation_importance
 from demandlake.forecasting.settings import Boosting
 from demandlake.functions.metrics import METRIC_NAMES
 from demandlake.operators import scoring
-from demandlake.operators.features import day_ahead_features
+from demandlake.operators.features import DAY, day_ahead_features
 from demandlake.operators.splits import (
     SPLITS,
     TEST,
@@ -60,9 +60,10 @@ class Training:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The model-ready hours: demand, features and ``split``."""
-        featured = day_ahead_features(self.series.select(*AREA_HOUR, "demand_mw"))
-        return materialize(label_splits(featured, self.calendar, self.holdout), "model-rows")
+        """Demand, ``split`` and features of every hour of the areas that take part."""
+        demand = self.series.select(*AREA_HOUR, "demand_mw")
+        labelled = label_splits(demand, self.calendar, self.holdout)
+        return materialize(day_ahead_features(labelled), "model-rows")
 
     @cached_property
     def validation_scores(self) -> DataFrame:
@@ -94,8 +95,12 @@ class Training:
         side_by_side(spark, lambda: self.model, lambda: self.validation_scores)
 
     def trained_series(self) -> DataFrame:
-        """The series of just those areas that take part."""
-        return self.series.join(self.calendar.where("enough_history"), "area_id", "left_semi")
+        """The series of the areas that take part, without cleaning the input again."""
+        return self.rows.select(*AREA_HOUR, "demand_mw")
+
+    def forecast(self, horizon: int = DAY) -> DataFrame:
+        """The hours after each area's last observation, with their 90% interval."""
+        return self.forecaster.forecast(self.trained_series(), horizon)
 
     def require_history(self) -> None:
         """Raise ``NotEnoughHistory`` unless at least one area can be trained."""

@@ -11,7 +11,7 @@ from demandlake.functions.clock import date_of, plus_hours
 from demandlake.functions.labels import iso_time
 from demandlake.operators.features import WARMUP_ROWS, WEEK
 from demandlake.operators.series import hours_in, reported_days
-from demandlake.operators.windows import AREA, latest_dates
+from demandlake.operators.windows import AREA, join_area_facts, latest_dates
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
@@ -53,8 +53,8 @@ def split_calendar(series: DataFrame, holdout: Holdout = Holdout()) -> DataFrame
     """One row per area that says how its series divides into warm-up and the three splits.
 
     It has each split's row count and last hour, whether there is ``enough_history`` to fill all
-    three, and the ``warmup_end`` and ``last_date`` that ``label_splits`` needs. Everything is
-    worked out on one row per reported day, so no area's hours are ever sorted together.
+    three, and the boundaries that ``label_splits`` needs. Everything is worked out on one row per
+    reported day, so no area's hours are ever sorted together.
     """
     area = Window.partitionBy(*AREA)
     hours = F.bit_count("hour_bits")
@@ -81,19 +81,22 @@ def split_calendar(series: DataFrame, holdout: Holdout = Holdout()) -> DataFrame
         *[usable_rows(split).alias(f"{split}_rows") for split in SPLITS],
         *[iso_time(last_usable_hour(split)).alias(f"{split}_end") for split in SPLITS],
         (F.least(*map(usable_rows, SPLITS)) > 0).alias("enough_history"),
+        F.min("date").alias("first_date"),
         F.max(F.when(warmup > 0, nth_hour(warmup))).alias("warmup_end"),
         F.max("date").alias("last_date"),
     )
 
 
-def label_splits(hours: DataFrame, calendar: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
-    """Add ``split`` to the rows after the warm-up; areas without enough history are left out."""
-    ready = calendar.where("enough_history").select(*AREA, "warmup_end", "last_date")
+def split_summary(calendar: DataFrame) -> DataFrame:
+    """The part of a ``split_calendar`` that is meant for readers."""
+    return calendar.drop("first_date", "warmup_end", "last_date")
+
+
+def label_splits(series: DataFrame, calendar: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
+    """The rows of areas with enough history, with their ``split``; null during the warm-up."""
     split = holdout.split_of(date_of("ts"), F.col("last_date"))
-    return (
-        hours.join(ready, "area_id")
-        .where(F.col("ts") > F.col("warmup_end"))
-        .select(*hours.columns, split.alias("split"))
+    return join_area_facts(series, calendar.where("enough_history")).select(
+        *series.columns, F.when(F.col("ts") > F.col("warmup_end"), split).alias("split")
     )
 
 

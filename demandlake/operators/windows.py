@@ -1,4 +1,4 @@
-"""Ranking and look-back operators that stay parallel when one area or one hour is hot."""
+"""Ranking, joining and look-back operators that stay parallel when one area or one hour is hot."""
 
 from __future__ import annotations
 
@@ -40,6 +40,18 @@ def outranking(candidates: DataFrame, stored: DataFrame, precedence: Sequence[st
     )
 
 
+def join_area_facts(series: DataFrame, facts: DataFrame) -> DataFrame:
+    """Inner-join each area's one row of ``facts``, which has its ``first_date`` and ``last_date``.
+
+    The facts are repeated for every year between the two, so a long series joins in many tasks,
+    and a ``look_back`` that follows can reuse the join's shuffle.
+    """
+    years = F.explode(F.sequence(F.year("first_date"), F.year("last_date")))
+    by_year = facts.withColumn("_year", years).withColumnRenamed("area_id", "_area")
+    same_area_year = (F.col("area_id") == F.col("_area")) & (F.year("ts") == F.col("_year"))
+    return series.join(by_year, same_area_year).drop("_area", "_year")
+
+
 def top_per_area(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """Each area's first ``count`` rows in the given order, numbered from 1 in ``position``."""
     return top_per_group(rows, AREA, count, *order)

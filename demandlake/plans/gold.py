@@ -69,7 +69,7 @@ def write_gold(training: Training, folder: str) -> dict[str, DataFrame]:
     from_series = {
         **{output: build(series) for output, build in MARTS.items()},
         outputs.DATA_QUALITY_REPORT: quality_report(series),
-        outputs.NEXT_24H_FORECAST: training.forecaster.forecast(series),
+        outputs.NEXT_24H_FORECAST: training.forecast(),
     }
     outputs.write_all(from_series, folder)
     return outputs.load_dashboard_outputs(series.sparkSession, folder)

@@ -52,7 +52,7 @@ def lakehouse_refresh(
         "gold_daily": marts.daily_demand(silver).drop("hour_of_day"),
         "gold_hourly_profile": marts.hourly_profile(silver, exact=False),
         "gold_peak_hours": marts.highest_rows(silver).drop("position"),
-        "gold_forecast": training.forecaster.forecast(silver),
+        "gold_forecast": training.forecast(),
     }
     outputs.MODEL_METRICS.write(training.nested_metrics(), report_folder)
     return {"bronze": bronze, "silver": silver, **schema.publish_all(gold)}
@@ -71,7 +71,7 @@ def publish_dashboard_tables(training: Training, schema: Schema) -> dict[str, Da
         "gold_daily": marts.daily_demand(series),
         "gold_hourly_profile": marts.hourly_profile(series),
         "gold_peak_hours": marts.top_peak_hours(series),
-        "gold_forecast": training.forecaster.forecast(series),
+        "gold_forecast": training.forecast(),
     }
     return schema.publish_all(gold)
 

@@ -33,7 +33,7 @@ def future_features(spark: SparkSession, data_dir: str, horizon: int = features.
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and end of each area's three periods, and whether it can be forecast at all."""
-    return splits.split_calendar(inputs.demand(spark, data_dir)).drop("warmup_end", "last_date")
+    return splits.split_summary(splits.split_calendar(inputs.demand(spark, data_dir)))
 
 
 def chronological_split(
@@ -44,4 +44,4 @@ def chronological_split(
     holdout = splits.Holdout(validation_days, test_days)
     calendar = materialize(splits.split_calendar(demand, holdout), "calendar")
     report_short_history(calendar, new_folder(spark, "split"))
-    return splits.label_splits(demand, calendar, holdout)
+    return splits.label_splits(demand, calendar, holdout).dropna(subset="split")

@@ -110,8 +110,8 @@ def test_splits_are_calendar_days_after_the_warmup(spark):
         (2, 191, 0, 72, 24, False),
     ]
     labels = rows_of(label_splits(series, calendar, holdout), "area_id", "demand_mw", "split")
-    expected = ["train"] * 49 + ["validation"] * 72 + ["test"]
-    assert labels == [(1, index, split) for index, split in enumerate(expected, start=191)]
+    expected = [None] * 191 + ["train"] * 49 + ["validation"] * 72 + ["test"]
+    assert labels == [(1, index, split) for index, split in enumerate(expected)]
 
 
 def test_an_empty_period_is_refused():
