@@ -10,39 +10,34 @@ from pyspark.sql import functions as F
 from demandlake.forecasting.area_models import spread
 from demandlake.forecasting.forecaster import Model
 from demandlake.operators.scoring import residual
-from demandlake.operators.windows import top_per_area
+from demandlake.operators.windows import AREA_HOUR, top_per_area
 
 IMPORTANCE_ROWS = 1200
 SHUFFLES = 4
 
-_NOTHING_SHUFFLED = -1
-
 
 def permutation_importance(
     model: Model, test: DataFrame, seed: int, rows: int = IMPORTANCE_ROWS, shuffles: int = SHUFFLES
 ) -> DataFrame:
     """For each area and feature, the mean rise in MAE on the area's last ``rows`` test rows.
 
-    The rows are partitioned by area once, before they are multiplied into their shuffled variants,
-    and all variants are scored in one pass.
+    The rise is taken row by row, so a feature that changes no prediction scores exactly 0. Rows are
+    partitioned before they are multiplied into their variants, which are all scored in one pass.
     """
-    recent = top_per_area(spread(test, "area_id"), rows, F.desc("ts"))
-    variants = shuffled_variants(recent, model.features, seed, shuffles)
-    errors = (
-        model.predict(variants, ["area_id", "shuffled", "demand_mw"])
-        .groupBy("area_id", "shuffled")
-        .agg(F.avg(F.abs(residual())).alias("mae"), F.count("*").alias("rows"))
-    )
-    untouched = F.col("shuffled") == _NOTHING_SHUFFLED
-    original = F.max(F.when(untouched, F.struct("mae", "rows"))).over(Window.partitionBy("area_id"))
+    recent = top_per_area(test, rows, F.desc("ts"))
+    scored = model.predict(recent, [*AREA_HOUR, "demand_mw", *model.features])
+    originals = scored.withColumn("original_error", F.abs(residual())).drop("predicted_demand_mw")
+    variants = shuffled_variants(spread(originals, "area_id"), model.features, seed, shuffles)
+    rise = F.abs(residual()) - F.col("original_error")
     return (
-        errors.withColumn("original", original)
-        .where(~untouched)
+        model.predict(variants, ["area_id", "shuffled", "demand_mw", "original_error"])
+        .groupBy("area_id", "shuffled")
+        .agg(F.count("*").alias("variants"), F.avg(rise).alias("importance_mae"))
         .select(
             "area_id",
             F.get(F.lit(list(model.features)), "shuffled").alias("feature"),
-            F.col("original.rows").alias("rows_used"),
-            (F.col("mae") - F.col("original.mae")).alias("importance_mae"),
+            (F.col("variants") / shuffles).cast("long").alias("rows_used"),
+            "importance_mae",
         )
     )
 
@@ -50,24 +45,23 @@ def permutation_importance(
 def shuffled_variants(
     rows: DataFrame, features: Sequence[str], seed: int, shuffles: int
 ) -> DataFrame:
-    """Each row once as it is, and once per shuffle and feature with a donor's value for that one.
+    """Each row once per ``shuffle`` and feature, with a donor's value for the ``shuffled`` feature.
 
-    ``shuffled`` is the feature's index, or -1. For each shuffle a seeded hash puts an area's rows
-    in a ring where every row's donor is the next. So each value is used exactly once, and the
-    outcome does not depend on partitioning or on task retries.
+    For each shuffle a seeded hash puts an area's rows in a ring where every row's donor is the
+    next. So each value is used exactly once, whatever the partitioning and however tasks retry.
     """
     ring = Window.partitionBy("area_id", "shuffle").orderBy(
         F.xxhash64(F.lit(seed), "shuffle", "ts"), "ts"
     )
     values = F.struct(*features)
-    first_variant = F.when(F.col("shuffle") == 1, _NOTHING_SHUFFLED).otherwise(0)
-    mixed = [
-        F.when(F.col("shuffled") == index, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
+    mixed = {
+        name: F.when(F.col("shuffled") == index, F.col("donor")[name]).otherwise(F.col(name))
         for index, name in enumerate(features)
-    ]
+    }
     return (
-        rows.withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
+        rows.withColumn("shuffle", F.explode(F.lit(list(range(1, shuffles + 1)))))
         .withColumn("donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
-        .withColumn("shuffled", F.explode(F.sequence(first_variant, F.lit(len(features) - 1))))
-        .select("area_id", "ts", "demand_mw", "shuffle", "shuffled", *mixed)
+        .withColumn("shuffled", F.explode(F.lit(list(range(len(features))))))
+        .withColumns(mixed)
+        .drop("donor")
     )

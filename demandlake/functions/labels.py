@@ -18,16 +18,26 @@ def month_label(ts: Column | str) -> Column:
     return F.substring(date_of(ts).cast("string"), 1, len("yyyy-MM"))
 
 
-def date_label(ts: Column | str, pattern: str) -> Column:
-    """The date of a time, written with a Spark date pattern."""
-    return F.date_format(date_of(ts), pattern)
+def month_year_label(ts: Column | str) -> Column:
+    """``Jan 2026``."""
+    return F.format_string("%s %04d", _month_name(ts, "MMM"), F.year(ts))
+
+
+def date_label(ts: Column | str, month_pattern: str = "MMM") -> Column:
+    """``Jan 05, 2026``, or with the month pattern ``MMMM``, ``January 05, 2026``."""
+    return F.format_string("%s %02d, %04d", _month_name(ts, month_pattern), F.day(ts), F.year(ts))
 
 
 def time_label(ts: Column | str) -> Column:
     """``Jan 05, 2026 17:00``."""
-    return F.format_string("%s %02d:%02d", date_label(ts, "MMM dd, yyyy"), F.hour(ts), F.minute(ts))
+    return F.format_string("%s %02d:%02d", date_label(ts), F.hour(ts), F.minute(ts))
 
 
 def quantity_label(value: Column | str, places: int, unit: str) -> Column:
     """``12,346 MW``: halves round to even and commas separate thousands."""
     return F.concat(F.format_number(F.bround(value, places), places), F.lit(unit))
+
+
+def _month_name(ts: Column | str, pattern: str) -> Column:
+    # Formatting goes through the session's zone, and some zones have skipped whole dates.
+    return F.date_format(F.make_date(F.lit(2000), F.month(ts), F.lit(15)), pattern)

@@ -15,8 +15,8 @@ from demandlake.functions.clock import (
     day_of_week,
     hour_index,
     is_weekend,
-    month_start,
     plus_hours,
+    year_month,
 )
 from demandlake.operators.windows import AREA, AREA_HOUR, AREA_MONTH, look_back, top_per_area
 
@@ -130,13 +130,13 @@ def future_features(series: DataFrame, horizon: int = DAY) -> DataFrame:
 def months_in_reach(month_sizes: DataFrame, changed: DataFrame) -> DataFrame:
     """The area-months that hold a ``changed`` hour, or any of the 191 rows to either side of one.
 
-    ``month_sizes`` has the stored ``rows`` of each ``area_id`` and ``month_start``.
+    ``month_sizes`` has the stored row ``count`` of each ``area_id`` and ``year_month``.
     """
-    touched = changed.select("area_id", month_start("ts").alias("month_start")).distinct()
+    touched = changed.select("area_id", year_month("ts").alias("year_month")).distinct()
     months = month_sizes.join(touched.withColumn("touched", F.lit(True)), list(AREA_MONTH), "full")
-    rows, so_far = F.zeroifnull("rows"), F.col("so_far")
+    rows, so_far = F.zeroifnull("count"), F.col("so_far")
     # Walking each way in turn, count the rows strictly between a month and the last touched one.
-    for distance, order in (("behind", F.asc("month_start")), ("ahead", F.desc("month_start"))):
+    for distance, order in (("behind", F.asc("year_month")), ("ahead", F.desc("year_month"))):
         walk = Window.partitionBy(*AREA).orderBy(order)
         at_last_touch = F.max(F.when(F.col("touched"), so_far)).over(walk)
         months = months.withColumn("so_far", F.sum(rows).over(walk))

@@ -12,7 +12,7 @@ from demandlake.functions.clock import date_of
 AREA = ("area_id",)
 AREA_HOUR = ("area_id", "ts")
 AREA_DAY = ("area_id", "date")
-AREA_MONTH = ("area_id", "month_start")
+AREA_MONTH = ("area_id", "year_month")
 
 
 def keep_winners(versions: DataFrame, precedence: Sequence[str]) -> DataFrame:

@@ -8,12 +8,13 @@ the caller's label for a batch; rows keep that of the load which last wrote them
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.functions.clock import date_of, month_start
+from demandlake.functions.clock import date_of
 from demandlake.operators.cleaning import BY_SOURCE, SILVER_COLUMNS, silver_rows
 from demandlake.operators.features import (
     FEATURES,
@@ -22,16 +23,11 @@ from demandlake.operators.features import (
     revised_features,
 )
 from demandlake.operators.marts import daily_demand
-from demandlake.operators.reports import (
-    ReportLayout,
-    audit_reports,
-    bronze_lines,
-    rejected_reports,
-)
+from demandlake.operators.reports import ReportLayout, bronze_lines, report_verdicts
 from demandlake.operators.series import READING_PRECEDENCE, hourly_series
 from demandlake.operators.windows import AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
 from demandlake.sources import outputs, paths
-from demandlake.sources.partitioned import PartitionedTable, by_month
+from demandlake.sources.partitioned import PartitionedTable, Scope, by_month
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import HOURLY_READINGS, REPORT_ROWS, InputTable, no_rows
 
@@ -45,22 +41,17 @@ class BronzeTable:
     Readers see committed loads only, and a repeat of a broken-off load overwrites what it left.
     """
 
-    _LEDGER = (
-        "file_id BIGINT, area_id BIGINT, source_url STRING, status STRING, header_line_no INT, "
-        "missing_columns ARRAY<STRING>, data_lines BIGINT"
-    )
-
     def __init__(self, spark: SparkSession, folder: str, layout: ReportLayout = ReportLayout()):
         self._spark, self._folder, self._layout = spark, folder, layout
 
     def load_new(self, files: DataFrame) -> None:
         """Append the lines of those files whose ``file_id`` is not in the ledger."""
         load_no = self._last_load() + 1
-        # Ids are compared first, so that the bodies of files handled before are never shuffled.
+        # Once counted, few new ids are broadcast by the planner, and no body has to be shuffled.
         with cached(files.select("file_id").join(self.ledger(), "file_id", "left_anti")) as new_ids:
             log.info("Load %d has %d new file(s)", load_no, new_ids.count())
             new_files = files.join(new_ids, "file_id", "left_semi")
-            for part, build in (("lines", bronze_lines), ("ledger", audit_reports)):
+            for part, build in (("lines", bronze_lines), ("ledger", report_verdicts)):
                 path = f"{self._folder}/{part}/load_no={load_no}"
                 build(new_files, self._layout).write.mode("overwrite").parquet(path)
         paths.write_text(self._spark, f"{self._folder}/commits/{load_no}")
@@ -70,12 +61,12 @@ class BronzeTable:
         return self._committed("lines", REPORT_ROWS.schema).drop("load_no")
 
     def ledger(self) -> DataFrame:
-        """The audit of every file handled, accepted or not, with its ``load_no``."""
-        return self._committed("ledger", self._LEDGER)
+        """The verdict on every file handled, accepted or not, with its ``load_no``."""
+        return self._committed("ledger", outputs.REJECTED_FILES.schema)
 
     def rejected_files(self) -> DataFrame:
         """The files that were turned away, with the reason."""
-        return rejected_reports(self.ledger())
+        return self.ledger().where(F.col("status") != "ok")
 
     def reconcile(self) -> DataFrame:
         """Each ledger entry beside the number of lines that Bronze really holds for it."""
@@ -111,19 +102,20 @@ class SilverTable:
             f"{outputs.SILVER.schema}, ingested_at TIMESTAMP_NTZ, file_id BIGINT, line_no INT, "
             "load_no BIGINT, is_new BOOLEAN"
         )
-        self._table = PartitionedTable(spark, folder, schema, by_month("date"))
+        self._table = PartitionedTable(spark, folder, schema, by_month("ts"))
 
     def merge(self, bronze: DataFrame, load_no: int) -> None:
         """Store the valid lines that bring a new hour or outrank the stored line of theirs."""
-        with cached(silver_rows(bronze)) as candidates:
-            winners = outranking(candidates, self._table.read_around(candidates), BY_SOURCE)
+        candidates = silver_rows(bronze)
+        with cached(candidates), self._table.touched_by(candidates, AREA_HOUR) as hours:
+            winners = outranking(candidates, self._table.lookup(hours), BY_SOURCE)
             self._table.upsert(winners.withColumn("load_no", F.lit(load_no)), AREA_HOUR)
 
     def backfill_year(self, bronze: DataFrame, year: int) -> None:
         """Rebuild one calendar year from the lines dated in it, leaving all other years alone."""
         # The text test is pushed into the scan, so that lines of other years are never parsed.
         rows = silver_rows(bronze.where(F.col("date_text").contains(f"{year:04d}-")))
-        self._table.replace_coarsest(rows, year)
+        self._table.overwrite_coarsest(rows, year)
 
     def read(self) -> DataFrame:
         """One row per area and hour."""
@@ -151,31 +143,28 @@ class HourLog:
         table: InputTable = HOURLY_READINGS,
         resolve: Callable[[DataFrame], DataFrame] = hourly_series,
     ):
-        self._table = PartitionedTable(spark, folder, table.schema, by_month("ts"))
+        self._table = PartitionedTable(spark, folder, f"{table.schema}, date DATE", by_month("ts"))
         self._columns, self._resolve = table.columns, resolve
 
+    def touched_by(self, batch: DataFrame, on: Sequence[str]) -> AbstractContextManager[Scope]:
+        """The scope of a batch's area-days (``AREA_DAY``) or area-months (``AREA_MONTH``)."""
+        return self._table.touched_by(batch.withColumn("date", date_of("ts")), on)
+
     def append(self, batch: DataFrame) -> None:
         """Log a batch. Logging it twice only adds copies, which reading resolves."""
-        self._table.append(self._resolve(batch.select(*self._columns)))
+        self._table.append(self._current(batch))
 
-    def on_days_of(self, hours: DataFrame) -> DataFrame:
-        """The current version of every hour on the area-days that ``hours`` touch."""
-        return self._within(hours, date_of)
-
-    def in_months_of(self, hours: DataFrame) -> DataFrame:
-        """The current version of every hour in the area-months that ``hours`` touch."""
-        return self._within(hours, month_start)
+    def lookup(self, scope: Scope) -> DataFrame:
+        """The current version of every hour in a scope."""
+        return self._current(self._table.lookup(scope))
 
     def compact(self) -> None:
         """Drop superseded versions and merge small files. Run it now and then, between loads."""
         self._table.settle()
-        self._table.replace_partitions(self._resolve(self._table.read()))
+        self._table.rewrite(self._current(self._table.read()))
 
-    def _within(self, hours: DataFrame, period_of: Callable) -> DataFrame:
-        periods = hours.select("area_id", period_of("ts").alias("period")).distinct()
-        logged = self._table.read_around(hours).withColumn("period", period_of("ts"))
-        wanted = logged.join(periods, periods.columns, "left_semi").drop("period")
-        return self._resolve(wanted)
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._resolve(versions.select(*self._columns)).withColumn("date", date_of("ts"))
 
 
 class DailyMart:
@@ -190,8 +179,9 @@ class DailyMart:
         """Take in a batch. Readings without demand touch nothing."""
         batch = readings.where(F.col("demand_mw").isNotNull())
         self.readings.append(batch)
-        days = daily_demand(self.readings.on_days_of(batch))
-        self._table.upsert(days.withColumn("load_no", F.lit(load_no)), AREA_DAY)
+        with self.readings.touched_by(batch, AREA_DAY) as days:
+            renewed = daily_demand(self.readings.lookup(days))
+            self._table.replace(days, renewed.withColumn("load_no", F.lit(load_no)))
 
     def read(self) -> DataFrame:
         """The mart, with the ``load_no`` that last refreshed each day."""
@@ -215,26 +205,17 @@ class FeatureTable:
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch of readings, and rewrite the rows whose features it can have changed."""
         batch = hourly_series(readings.select(*self._SERIES))
-        stored = self._table.read_around(readings)
-        with (
-            cached(outranking(batch, stored, READING_PRECEDENCE).drop("is_new")) as changed,
-            cached(months_in_reach(self._month_sizes(), changed)) as months,
-        ):
-            context = (
-                self._table.read_around(months.withColumn("ts", F.col("month_start")))
-                .withColumn("month_start", month_start("ts"))
-                .join(months, list(AREA_MONTH), "left_semi")
-                .select(*self._SERIES)
-            )
-            affected = revised_features(context, changed)
-            self._table.upsert(affected.withColumn("load_no", F.lit(load_no)), AREA_HOUR)
+        with cached(batch), self._table.touched_by(batch, AREA_HOUR) as hours:
+            stored = self._table.lookup(hours)
+            changed = outranking(batch, stored, READING_PRECEDENCE).drop("is_new")
+            # This count reads only ``area_id``, which is sorted and so takes next to no space.
+            month_sizes = self._table.scan().groupBy(*AREA_MONTH).count()
+            in_reach = months_in_reach(month_sizes, changed)
+            with cached(changed), self._table.touched_by(in_reach, AREA_MONTH) as months:
+                context = self._table.lookup(months).select(*self._SERIES)
+                renewed = revised_features(context, changed).withColumn("load_no", F.lit(load_no))
+                self._table.upsert(renewed, AREA_HOUR)
 
     def read(self) -> DataFrame:
         """Demand and features of every hour, with the ``load_no`` that last wrote it."""
         return self._table.read().select(*AREA_HOUR, "demand_mw", *FEATURES, "load_no")
-
-    def _month_sizes(self) -> DataFrame:
-        """Rows per area-month. Only the sorted, run-length encoded ``area_id`` column is read."""
-        sizes = self._table.scan().groupBy("area_id", "year", "year_month").count()
-        first_day = F.make_date("year", F.col("year_month") - F.col("year") * 100, F.lit(1))
-        return sizes.select("area_id", first_day.alias("month_start"), F.col("count").alias("rows"))

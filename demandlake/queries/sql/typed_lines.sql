@@ -3,7 +3,7 @@ WITH numbers AS (
         *,
         [
             CASE
-                WHEN regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                WHEN regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                     AND isfinite(TRY_CAST(text AS DOUBLE))
                 THEN TRY_CAST(text AS DOUBLE)
             END

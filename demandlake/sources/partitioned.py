@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,9 @@ from demandlake.sources.tables import no_rows
 
 AREA_BUCKETS = 8
 
+# Files sorted like this compress far better, and let a scan skip to an area.
+_FILE_ORDER = ("area_id", "ts", "date")
+
 _PUBLISHING, _SETTLED = "publishing", "settled"
 
 
@@ -24,10 +30,24 @@ def by_month(column: str) -> dict[str, Column]:
 
 
 def by_area(buckets: int = AREA_BUCKETS) -> dict[str, Column]:
-    """Partitioning by a hash of the area, for tables that hold a few rows per area."""
+    """Partitioning by a hash of the area. The bucket count is fixed for a table's lifetime."""
     return {"area_bucket": F.pmod(F.xxhash64("area_id"), buckets).cast("int")}
 
 
+@dataclass(frozen=True, eq=False)
+class Scope:
+    """The distinct keys that a batch touches. It fits every table that is partitioned alike."""
+
+    keys: DataFrame
+    partition_column: str
+
+    @cached_property
+    def partitions(self) -> list[int]:
+        """Bounded by the calendar or the bucket count, however large the batch is."""
+        distinct = self.keys.select(self.partition_column).distinct()
+        return [partition for (partition,) in distinct.collect()]
+
+
 class PartitionedTable:
     """The Parquet table in ``<folder>/data``, rewritten only in the partitions that change.
 
@@ -43,65 +63,63 @@ class PartitionedTable:
     ) -> None:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
+        self._stored_schema = ", ".join([schema, *(f"{name} INT" for name in partitioning)])
         self._partitioning = dict(partitioning)
-        self._finest = list(partitioning)[-1]
         self._data = f"{folder}/data"
         self._staged = f"{folder}/staged"
         self._state = f"{folder}/state"
 
     def read(self) -> DataFrame:
         """The whole table, which is empty until the first write."""
-        return self.scan().drop(*self._partitioning)
+        return self.scan().select(*self._schema.names)
 
     def scan(self) -> DataFrame:
         """The whole table with its partition columns, which cost nothing to read."""
-        stored = StructType(list(self._schema))
-        for name in self._partitioning:
-            stored.add(name, "integer")
         if not self._exists():
-            return no_rows(self._spark, stored)
-        return self._spark.read.schema(stored).parquet(self._data)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that ``rows`` fall in."""
+            return no_rows(self._spark, self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(self._data)
+
+    @contextmanager
+    def touched_by(self, rows: DataFrame, on: Sequence[str]) -> Iterator[Scope]:
+        """The scope of the ``on`` columns of some rows. Those must determine the partition."""
+        finest, expression = list(self._partitioning.items())[-1]
+        placed = rows if finest in rows.columns else rows.withColumn(finest, expression)
+        with cached(placed.select(*dict.fromkeys([*on, finest])).distinct()) as keys:
+            yield Scope(keys, finest)
+
+    def lookup(self, scope: Scope) -> DataFrame:
+        """For the writer: the stored rows that have one of the scope's keys."""
         self.settle()
-        if not self._exists():
-            return self.read()
-        return self._read_partitions(self._partitions_of(rows))
-
-    def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that equal one of ``rows`` in the ``on`` columns."""
-        return self.read_around(rows).join(rows.select(*on).distinct(), list(on), "left_semi")
+        return self._filter(scope, "left_semi") if self._exists() else self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at those already stored."""
         self.settle()
         self._writer(rows, self._partitioning).mode("append").parquet(self._data)
 
-    def upsert(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Store ``rows`` in place of all stored rows that equal one of them in the ``on`` columns.
-
-        Those columns must determine a row's partition. Repeating an upsert changes nothing.
-        """
+    def replace(self, scope: Scope, rows: DataFrame) -> None:
+        """Store ``rows`` in place of the scope's. A key that had rows must get some again."""
         self.settle()
+        if not self._exists():
+            self.append(rows)
+        elif scope.partitions:
+            self.rewrite(self._filter(scope, "left_anti").unionByName(rows.to(self._schema)))
+
+    def upsert(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """``replace`` the stored rows that equal one of ``rows`` in the ``on`` columns."""
         if not self._exists():
             self.append(rows)
             return
-        with cached(rows.to(self._schema)) as incoming:
-            touched = self._partitions_of(incoming)
-            if touched:
-                stored = self._read_partitions(touched)
-                kept = stored.join(incoming.select(*on).distinct(), list(on), "left_anti")
-                self._stage(kept.unionByName(incoming))
-        self.settle()
+        with cached(rows), self.touched_by(rows, on) as scope:
+            self.replace(scope, rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may read this table, the whole content of their partitions."""
-        self.settle()
-        self._stage(rows)
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may read the settled table, the whole of their partitions."""
+        rows.to(self._schema).write.mode("overwrite").parquet(self._staged)
+        paths.write_text(self._spark, self._state, _PUBLISHING)
         self.settle()
 
-    def replace_coarsest(self, rows: DataFrame, value: int) -> None:
+    def overwrite_coarsest(self, rows: DataFrame, value: int) -> None:
         """Replace one coarsest partition, such as a year, by those of ``rows`` that fall in it.
 
         Finer partitions without new rows are emptied. ``rows`` must not read this table.
@@ -121,27 +139,20 @@ class PartitionedTable:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._data)
             paths.write_text(spark, self._state, _SETTLED)
 
-    def _stage(self, rows: DataFrame) -> None:
-        rows.to(self._schema).write.mode("overwrite").parquet(self._staged)
-        paths.write_text(self._spark, self._state, _PUBLISHING)
+    def _filter(self, scope: Scope, join: str) -> DataFrame:
+        nearby = self.scan().where(F.col(scope.partition_column).isin(scope.partitions))
+        return nearby.join(scope.keys, scope.keys.columns, join).select(*self._schema.names)
 
     def _writer(self, rows: DataFrame, partitioning: dict[str, Column]) -> DataFrameWriter:
+        order = [name for name in _FILE_ORDER if name in self._schema.names]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return (
             rows.to(self._schema)
             .withColumns(partitioning)
             .hint("rebalance", *partitioning)
-            .sortWithinPartitions(*partitioning, *self._schema.names[:2])
+            .sortWithinPartitions(*partitioning, *order)
             .write.partitionBy(*partitioning)
         )
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        """Bounded by the calendar or the bucket count, however many rows there are."""
-        distinct = rows.select(self._partitioning[self._finest]).distinct()
-        return [partition for (partition,) in distinct.collect()]
-
-    def _read_partitions(self, partitions: list[int]) -> DataFrame:
-        return self.scan().where(F.col(self._finest).isin(partitions)).drop(*self._partitioning)
-
     def _exists(self) -> bool:
         return paths.exists(self._spark, self._data)

@@ -12,13 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from demandlake.operators.quality import quality_partials
 from demandlake.plans.incremental import BronzeTable, DailyMart, SilverTable
 from demandlake.sources.scratch import cached
-from demandlake.streaming.sinks import (
-    ForecastErrors,
-    FutureFeatures,
-    LiveForecast,
-    PeakHours,
-    QualityMonitor,
-)
+from demandlake.streaming.sinks import ForecastErrors, FutureFeatures, PeakHours, QualityMonitor
 
 
 def ingest_reports(files: DataFrame, bronze: BronzeTable) -> DataStreamWriter:
@@ -36,9 +30,7 @@ def maintain_daily_mart(readings: DataFrame, mart: DailyMart) -> DataStreamWrite
     return readings.writeStream.foreachBatch(mart.merge)
 
 
-def maintain_area_table(
-    readings: DataFrame, table: PeakHours | FutureFeatures | LiveForecast
-) -> DataStreamWriter:
+def maintain_area_table(readings: DataFrame, table: PeakHours | FutureFeatures) -> DataStreamWriter:
     """Renew the record hours, future features or forecast of every area that reports."""
     return readings.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
 

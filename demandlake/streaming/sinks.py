@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.forecasting.forecaster import Forecaster
-from demandlake.functions.clock import month_start
+from demandlake.functions.clock import year_month
 from demandlake.operators import marts
 from demandlake.operators.features import HISTORY_FEATURES, future_features, history_tail
 from demandlake.operators.published import scored_hours
@@ -35,9 +35,10 @@ class QualityMonitor:
 
     def merge(self, partials: DataFrame) -> None:
         """Take in the new totals of the blocks that changed, and renew their areas' reports."""
-        self._partials.upsert(partials, ("area_id", "block"))
-        current = self._partials.read_matching(partials, AREA)
-        self._report.upsert(merge_quality_partials(current), AREA)
+        with self._partials.touched_by(partials, AREA) as areas:
+            unchanged = self._partials.lookup(areas).join(partials, [*AREA, "block"], "left_anti")
+            self._partials.replace(areas, unchanged.unionByName(partials))
+            self._report.replace(areas, merge_quality_partials(self._partials.lookup(areas)))
 
     def read(self) -> DataFrame:
         return self._report.read()
@@ -53,78 +54,67 @@ class PeakHours:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = AREA_BUCKETS):
         peaks = outputs.TOP_PEAK_HOURS.schema
         self.readings = HourLog(spark, f"{folder}/readings")
-        self._candidates = PartitionedTable(
-            spark, f"{folder}/candidates", f"{peaks}, month_start DATE", by_month("month_start")
-        )
+        self._candidates = PartitionedTable(spark, f"{folder}/candidates", peaks, by_month("ts"))
         self._peaks = PartitionedTable(spark, f"{folder}/peaks", peaks, by_area(buckets))
 
     def merge(self, readings: DataFrame) -> None:
         self.readings.append(readings)
-        months = self.readings.in_months_of(readings).withColumn("month_start", month_start("ts"))
-        records = top_per_group(months, AREA_MONTH, marts.PEAK_HOURS, *marts.highest_first())
-        self._candidates.upsert(records, AREA_MONTH)
-        areas = readings.select(*AREA).distinct()
-        candidates = self._candidates.read().join(areas, "area_id", "left_semi")
-        self._peaks.upsert(marts.top_peak_hours(candidates), AREA)
+        with self.readings.touched_by(readings, AREA_MONTH) as months:
+            hours = self.readings.lookup(months).withColumn("year_month", year_month("ts"))
+            records = top_per_group(hours, AREA_MONTH, marts.PEAK_HOURS, *marts.highest_first())
+            self._candidates.replace(months, records)
+        with self._peaks.touched_by(readings, AREA) as areas:
+            candidates = self._candidates.read().join(areas.keys, "area_id", "left_semi")
+            self._peaks.replace(areas, marts.top_peak_hours(candidates))
 
     def read(self) -> DataFrame:
         return self._peaks.read()
 
 
-class SeriesTails:
-    """Each area's last 191 series rows, which is all that its future features read.
+class FutureFeatures:
+    """The history features of each area's next 24 hours.
 
-    Hours are added and revised but never withdrawn, so a row that has left the tail cannot come
-    back, and the state stays this small however late a reading is.
+    They read only an area's last 191 rows, so that tail is all the state there is. Hours are added
+    and revised but never withdrawn, so a row that has left the tail cannot come back into it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = AREA_BUCKETS):
-        self._table = PartitionedTable(spark, folder, HOURLY_READINGS.schema, by_area(buckets))
-
-    def advance(self, readings: DataFrame) -> DataFrame:
-        """Take in a batch, and return the new tails of the areas in it."""
-        known = self._table.read_matching(readings, AREA)
-        self._table.upsert(history_tail(hourly_series(known.unionByName(readings))), AREA)
-        return self._table.read_matching(readings, AREA)
-
-
-class FutureFeatures:
-    """The history features of each area's next 24 hours."""
+    _COLUMNS = HISTORY_FEATURES
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = AREA_BUCKETS):
-        features = ", ".join(f"{name} DOUBLE" for name in HISTORY_FEATURES)
-        schema = f"area_id BIGINT, ts TIMESTAMP_NTZ, {features}"
-        self._tails = SeriesTails(spark, f"{folder}/tails", buckets)
-        self._table = PartitionedTable(spark, f"{folder}/features", schema, by_area(buckets))
+        layout = by_area(buckets)
+        values = ", ".join(f"{name} DOUBLE" for name in self._COLUMNS)
+        schema = f"area_id BIGINT, ts TIMESTAMP_NTZ, {values}"
+        self._tails = PartitionedTable(spark, f"{folder}/tails", HOURLY_READINGS.schema, layout)
+        self._table = PartitionedTable(spark, f"{folder}/next_hours", schema, layout)
 
     def merge(self, readings: DataFrame) -> None:
-        self._table.upsert(future_features(self._tails.advance(readings)), AREA)
+        """Take in a batch, and replace the 24 rows of every area in it."""
+        with self._tails.touched_by(readings, AREA) as areas:
+            known = self._tails.lookup(areas).unionByName(readings)
+            self._tails.replace(areas, history_tail(hourly_series(known)))
+            self._table.replace(areas, self._next_hours(self._tails.lookup(areas)))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _next_hours(self, tails: DataFrame) -> DataFrame:
+        return future_features(tails)
 
-class LiveForecast:
-    """The next 24 hours of each area that a forecaster knows, with the two main inputs used."""
 
-    _SCHEMA = (
-        "area_id BIGINT, ts TIMESTAMP_NTZ, lag_24h DOUBLE, lag_168h DOUBLE, "
-        "forecast_demand_mw DOUBLE, lower_90_mw DOUBLE, upper_90_mw DOUBLE"
-    )
+class LiveForecast(FutureFeatures):
+    """Those hours scored, for each area that a forecaster knows, with the two main inputs used."""
+
+    _INPUTS = ("lag_24h", "lag_168h")
+    _COLUMNS = (*_INPUTS, "forecast_demand_mw", "lower_90_mw", "upper_90_mw")
 
     def __init__(
         self, spark: SparkSession, folder: str, forecaster: Forecaster, buckets: int = AREA_BUCKETS
     ):
+        super().__init__(spark, folder, buckets)
         self._forecaster = forecaster
-        self._tails = SeriesTails(spark, f"{folder}/tails", buckets)
-        self._table = PartitionedTable(spark, f"{folder}/forecast", self._SCHEMA, by_area(buckets))
 
-    def merge(self, readings: DataFrame) -> None:
-        features = future_features(self._tails.advance(readings))
-        self._table.upsert(self._forecaster.score(features, keep=("lag_24h", "lag_168h")), AREA)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def _next_hours(self, tails: DataFrame) -> DataFrame:
+        return self._forecaster.score(future_features(tails), keep=self._INPUTS)
 
 
 class ForecastErrors:
@@ -146,8 +136,9 @@ class ForecastErrors:
         """Take in readings and forecasts stacked by column name, and rescore the days touched."""
         self.readings.append(events)
         self.forecasts.append(events)
-        scored = scored_hours(self.readings.on_days_of(events), self.forecasts.on_days_of(events))
-        self._table.upsert(daily_errors(scored), AREA_DAY)
+        with self.readings.touched_by(events, AREA_DAY) as days:
+            scored = scored_hours(self.readings.lookup(days), self.forecasts.lookup(days))
+            self._table.replace(days, daily_errors(scored))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -22,7 +22,10 @@ DATE_TEXTS = [
     *("2025-02-29", "2025-13-01", "2025-1-1", "2025", "09/03/2025", "2025-03-09 00:00"),
     *("2025-03-09\t", "2025-03-09\n", "２０２５-03-09", "0000-01-01", "Date", "", None),
 ]
-HOUR_TEXTS = ["1", "3", "07", " 24 ", "24.9", "+5", "2e1", "0", "0.5", "25", "-1", "x", "1e30", None]
+HOUR_TEXTS = [
+    *("1", "3", "07", " 24 ", "24.9", "+5", "2e1"),
+    *("0", "0.5", "25", "-1", "x", "1e30", None),
+]
 NUMBER_TEXTS = [
     *("1200", " 1200.50 ", ".5", "5.", "1E3", "-3", "0", "-0", "1e-999"),
     *("1e999", "NaN", "Infinity", "1,200", "12d", "12f", "0x10", "1_0", "１２", ".", "-", "e5"),
@@ -145,7 +148,7 @@ def _report_files():
         (2, "", ""),
         (2, "_2022", "<html>Not found</html>"),
         (2, "_2023", HEADER),
-        (2, "_2024", f"﻿{HEADER}\n{line}"),
+        (2, "_2024", f"\ufeff{HEADER}\n{line}"),
         (2, "_2025", f"Date,Hour,Market Demand,Area Demand \n{line}\n\n"),
         (2, "_2025", f"Date,Hour,\n{line}"),
         (2, "_2025", f"Date,Hour,Area Demand\r{line}"),

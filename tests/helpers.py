@@ -31,11 +31,10 @@ _ARROW_TYPES = {
 
 
 def arrow_table(rows, schema):
-    fields = [field.split() for field in schema.split(",")]
-    columns = list(zip(*rows)) or [[]] * len(fields)
-    return pa.table(
-        {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(fields, columns)}
-    )
+    names, kinds = zip(*(field.split() for field in schema.split(",")))
+    columns = list(zip(*rows)) or [[]] * len(names)
+    arrays = [pa.array(values, _ARROW_TYPES[kind]) for values, kind in zip(columns, kinds)]
+    return pa.table(arrays, names=names)
 
 
 def frame(spark, rows, schema=SERIES):
@@ -99,11 +98,9 @@ def seasonal(hours, level=1000, seed=0):
     return values
 
 
-def report_text(series_rows, header=HEADER):
-    lines = [
-        f"{ts:%Y-%m-%d},{ts.hour + 1},{market:g},{demand:g}" for _, ts, demand, market in series_rows
-    ]
-    return "\n".join(["Hourly statement,,,", header, *lines, ""])
+def report_text(hours):
+    lines = [f"{ts:%Y-%m-%d},{ts.hour + 1},{market:g},{mw:g}" for _, ts, mw, market in hours]
+    return "\n".join(["Hourly statement,,,", HEADER, *lines, ""])
 
 
 def rows_of(rows, *columns):
@@ -144,4 +141,4 @@ def _close(got, wanted):
 
 
 def _sort_key(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]

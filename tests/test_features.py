@@ -21,7 +21,8 @@ def ramp(spark, values=RAMP):
 
 
 def history_by_index(featured):
-    return {(row[0] - RAMP_START) // HOUR: row[1:] for row in rows_of(featured, "ts", *HISTORY_FEATURES)}
+    rows = rows_of(featured, "ts", *HISTORY_FEATURES)
+    return {(row[0] - RAMP_START) // HOUR: row[1:] for row in rows}
 
 
 def test_history_appears_as_soon_as_all_its_rows_exist(spark):

@@ -11,9 +11,10 @@ from tests.helpers import DAY, HOUR, START, assert_same_rows, frame, hourly, row
 
 def test_daily_kpis_and_the_earliest_of_tied_peaks(spark):
     series = frame(spark, hourly([None, 9, 6, 9]) + hourly([0, -4], area=2))
+    day = START.date()
     assert_same_rows(
         marts.daily_demand(series),
-        [(1, START.date(), 8, 9, 6, 0.024, 1, 8 / 9), (2, START.date(), -2, 0, -4, -0.004, 0, None)],
+        [(1, day, 8, 9, 6, 0.024, 1, 8 / 9), (2, day, -2, 0, -4, -0.004, 0, None)],
     )
 
 
@@ -30,7 +31,8 @@ def test_only_the_exact_percentile_interpolates(spark, exact, p90):
 
 
 def test_the_prior_year_is_not_borrowed_from_an_earlier_one(spark):
-    mays = [(1, datetime(year, 5, 1), mw, None) for year, mw in ((2021, 80), (2022, 100), (2024, 5))]
+    demand = {2021: 80, 2022: 100, 2024: 5}
+    mays = [(1, datetime(year, 5, 1), mw, None) for year, mw in demand.items()]
     growth = marts.year_over_year(marts.monthly_demand(frame(spark, mays)))
     assert rows_of(growth, "month", "peak_change_percent") == [
         ("2021-05", None),

@@ -106,5 +106,6 @@ def test_one_long_series_is_spread_over_tasks(large):
 def test_a_merge_scans_only_the_months_of_its_batch(large, folder, executed_plan):
     table = PartitionedTable(large, folder, SERIES, by_month("ts"))
     table.append(frame(large, hourly(range(2000))))
-    plan = executed_plan(table.read_around(frame(large, hourly([1]))))
+    with table.touched_by(frame(large, hourly([1])), ["area_id", "ts"]) as scope:
+        plan = executed_plan(table.lookup(scope))
     assert re.search(r"PartitionFilters: \[.*year_month#\d+ = 202501", plan)

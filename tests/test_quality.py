@@ -11,7 +11,8 @@ def test_a_clean_series_has_no_gaps_or_duplicates(spark):
 
 
 def test_repeats_gaps_and_nulls_are_counted(spark):
-    rows = [(1, START + hour * HOUR, None if hour == 4 else -hour, None) for hour in (0, 1, 1, 1, 4)]
+    hours = (0, 1, 1, 1, 4)
+    rows = [(1, START + hour * HOUR, None if hour == 4 else -hour, None) for hour in hours]
     assert rows_of(quality.quality_report(frame(spark, rows))) == [
         (1, 5, "2025-01-01T00:00:00", "2025-01-01T04:00:00", 2, 2, 1, 5, -1, 0)
     ]
@@ -41,7 +42,8 @@ def test_gaps_within_a_day_and_over_midnight(spark):
 def test_a_gap_of_years_is_listed_hour_by_hour(spark):
     first = datetime(2021, 12, 31, 23)
     missing = quality.missing_hours(frame(spark, hourly([1], start=first) + hourly([1])))
-    assert rows_of(missing, "ts") == [(first + n * HOUR,) for n in range(1, (START - first) // HOUR)]
+    between = range(1, (START - first) // HOUR)
+    assert rows_of(missing, "ts") == [(first + offset * HOUR,) for offset in between]
 
 
 def test_only_the_row_count_has_thousands_separators(spark):

@@ -52,7 +52,8 @@ def test_a_full_refresh_and_a_rerun_that_replaces_it(spark, landing, folder, cap
 
     gold = outputs.load_dashboard_outputs(spark, folder)
     silver = outputs.SILVER.as_csv().read(spark, folder)
-    shares = [hour.absolute_error_mw / hour.demand_mw for hour in gold["forecast_evaluation"].collect()]
+    test_hours = gold["forecast_evaluation"].collect()
+    shares = [hour.absolute_error_mw / hour.demand_mw for hour in test_hours]
     assert long.test_mape_percent == round(100 * sum(shares) / len(shares), 3)
     assert outputs.BRONZE.as_csv().read(spark, folder).count() == len(LONG) + 50 + len(SHORT)
     assert rows_of(silver, "area_id", "ts", "demand_mw", "market_demand_mw") == LONG + SHORT
@@ -99,7 +100,8 @@ def test_the_run_summary_of_the_sample_reports(spark, sample_dir):
 
 
 def test_headlines_show_the_model_where_there_is_one(spark, awkward_dir):
-    tiles = {row.area_id: row for row in refreshes.dashboard_headlines(spark, awkward_dir).collect()}
+    headlines = refreshes.dashboard_headlines(spark, awkward_dir)
+    tiles = {row.area_id: row for row in headlines.collect()}
     trained = {hour["area_id"] for hour in sql_records("forecast_hours", awkward_dir)}
     assert {area for area, row in tiles.items() if row.next_day_peak} == trained
     for area in sql_records("recent_load_factor", awkward_dir):

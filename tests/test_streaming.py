@@ -109,16 +109,17 @@ def test_streamed_forecasts_equal_those_made_in_a_batch(spark, awkward_dir):
 
 def test_reports_stream_from_their_landing_folder(spark, tmp_path, folder):
     table = BronzeTable(spark, folder)
-    for name, body in (("area_id=4/a.csv", f"{HEADER}\nd"), ("b.csv", "?"), ("c.csv", f"{HEADER}\ne")):
+    arrivals = {"area_id=4/a.csv": f"{HEADER}\nd", "b.csv": "?", "c.csv": f"{HEADER}\ne"}
+    for name, body in arrivals.items():
         landing = land(tmp_path / "landing", {name: body})
         catch_up(jobs.ingest_reports(stream_landed_reports(spark, landing), table), folder)
     assert rows_of(table.read(), "area_id", "date_text") == [(0, "e"), (4, "d")]
     assert table.rejected_files().count() == 1
 
 
-@pytest.mark.parametrize(("hours", "parts", "sizes"), [(9, 3, [3, 3, 3]), (0, 2, [0, 0]), (2, 1, [2])])
-def test_a_replay_delivers_every_row_once_in_order(spark, hours, parts, sizes):
-    rows = hourly(range(hours))
-    cut = [rows_of(part) for part in cut_by_arrival(frame(spark, rows), "ts", parts)]
+@pytest.mark.parametrize("sizes", [[3, 3, 3], [0, 0], [2]])
+def test_a_replay_delivers_every_row_once_in_order(spark, sizes):
+    rows = hourly(range(sum(sizes)))
+    cut = [rows_of(part) for part in cut_by_arrival(frame(spark, rows), "ts", len(sizes))]
     assert list(map(len, cut)) == sizes
     assert [row for part in cut for row in part] == rows

@@ -15,7 +15,7 @@ from demandlake.operators.features import FEATURES, future_features
 from demandlake.operators.splits import Holdout, NotEnoughHistory
 from demandlake.plans.gold import write_training_results
 from demandlake.sources import outputs
-from tests.helpers import assert_same_rows, frame, hourly, rows_of, seasonal
+from tests.helpers import frame, hourly, rows_of, seasonal
 
 HOLDOUT = Holdout(validation_days=10, test_days=10)
 PER_AREA = Boosting(trees=60)
@@ -47,9 +47,9 @@ def training(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("boosting", [Boosting(), Boosting(pooled=True)], ids=["per_area", "pooled"])
-def test_the_full_size_model_beats_the_baseline_on_held_out_days(series, boosting):
-    training = Training(series, boosting, HOLDOUT)
+@pytest.mark.parametrize("is_pooled", [False, True])
+def test_the_full_size_model_beats_the_baseline_on_held_out_days(series, is_pooled):
+    training = Training(series, Boosting(pooled=is_pooled), HOLDOUT)
     metrics = rows_of(training.metrics(), "area_id", "test_rows", "mae_improvement_percent")
     assert [row[:2] for row in metrics] == [(1, TEST_HOURS), (2, TEST_HOURS)]
     assert all(improvement > 0 for *_, improvement in metrics)
@@ -125,7 +125,8 @@ def test_the_learning_curve_ends_at_the_error_of_the_whole_model(series, pooled)
     train_errors = [point.train_rmse_mw for point in curve]
     assert [point.round_no for point in curve] == [1, 2, 3, 4]
     assert train_errors == sorted(train_errors, reverse=True)
-    assert curve[-1].validation_mae_mw == pytest.approx(pooled.validation_scores.agg(error).first()[0])
+    whole_model_mae = pooled.validation_scores.agg(error).first()[0]
+    assert curve[-1].validation_mae_mw == pytest.approx(whole_model_mae)
     best = min(curve, key=lambda point: point.validation_mae_mw)
     assert [point for point in curve if point.is_best] == [best]
 
@@ -165,5 +166,6 @@ def test_importance_is_the_mean_rise_in_error(small_test_rows):
     last_40 = small_test_rows.where("area_id = 1 AND demand_mw >= 10")
     variants = shuffled_variants(last_40, model.features, 42, 4).where("shuffled = 0").collect()
     rise = sum(abs(row.demand_mw + 100 - row.market_demand_mw) for row in variants) / 160
-    assert importance[:2] == [(1, "ignored", 40, 0), (1, "market_demand_mw", 40, pytest.approx(rise))]
+    assert importance[0] == (1, "ignored", 40, 0)
+    assert importance[1] == (1, "market_demand_mw", 40, pytest.approx(rise))
     assert importance[4:] == [(3, "ignored", 1, 0), (3, "market_demand_mw", 1, 0)]

@@ -17,7 +17,8 @@ def exhaustive_tree(x, residual, depth, boosting):
 
     everything = np.ones(len(x), dtype=bool)
     candidates = [values <= value for values in x.T for value in np.unique(values)]
-    allowed = [left for left in candidates if min(left.sum(), (~left).sum()) >= boosting.min_leaf_rows]
+    fewest = boosting.min_leaf_rows
+    allowed = [left for left in candidates if min(left.sum(), (~left).sum()) >= fewest]
     best = max([everything, *allowed], key=lambda left: score(left) + score(~left))
     leaf = np.full(len(x), residual.sum() / (len(x) + boosting.l2_penalty))
     if depth and best is not everything:
