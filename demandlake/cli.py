@@ -18,6 +18,7 @@ from demandlake.plans.gold import dashboard_views
 from demandlake.plans.ingest import RejectedReports
 from demandlake.plans.lakehouse import dashboard_panels, lakehouse_refresh
 from demandlake.plans.refresh import full_refresh
+from demandlake.plans.resumable import finish_refresh
 from demandlake.queries import (
     accuracy,
     dashboard,
@@ -31,6 +32,7 @@ from demandlake.queries import (
     streams,
 )
 from demandlake.sources.catalog import Schema
+from demandlake.streaming import jobs
 
 _QUERY_MODULES = (
     refreshes,
@@ -44,6 +46,15 @@ _QUERY_MODULES = (
     models,
     streams,
 )
+_STREAMS = {
+    "bronze": jobs.BRONZE,
+    "silver": jobs.SILVER,
+    "daily": jobs.DAILY_DEMAND,
+    "quality": jobs.QUALITY,
+    "peaks": jobs.PEAK_HOURS,
+    "features": jobs.FUTURE_FEATURES,
+    "errors": jobs.FORECAST_ERRORS,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -77,19 +88,31 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh)
     lakehouse = command("lakehouse", _lakehouse)
-    for job in (refresh, lakehouse):
+    resumable = command("resumable", _resumable)
+    for job in (refresh, lakehouse, resumable):
         job.add_argument("reports", help="a landing folder, or a *.parquet table of reports")
         job.add_argument("output", help="the folder to write to")
         job.add_argument("--years", type=int, nargs="*", default=DEFAULT_YEARS)
         job.add_argument("--skip-current", action="store_true", help="load annual reports only")
         job.add_argument("--strict", action="store_true", help="fail on a rejected report")
-        job.add_argument("--pooled", action="store_true", help="fit one model for all areas")
         job.add_argument("--demand-field", default=ReportLayout.demand_field)
         job.add_argument("--market-field", default=ReportLayout.market_field)
+    for job in (refresh, lakehouse):
+        job.add_argument("--pooled", action="store_true", help="fit one model for all areas")
+    resumable.add_argument("--run-id", required=True, help="sorts in time order, like 2026-06-16")
     lakehouse.add_argument("--schema", default="demand", help="the catalog schema to publish in")
     lakehouse.add_argument("--format", default="parquet", help="the table format")
     lakehouse.add_argument("--as-of", type=date.fromisoformat, help="today, for the KPI strip")
 
+    stream = command("stream", _stream)
+    stream.add_argument("table", choices=_STREAMS)
+    serve = command("stream-forecast", _stream_forecast)
+    serve.add_argument("forecaster", help="the folder of a saved forecaster")
+    for job in (stream, serve):
+        job.add_argument("landing", help="holds a folder of Parquet files for each input table")
+        job.add_argument("output", help="the folder of the table and its checkpoint")
+        job.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
+
     views = command("dashboard", _dashboard)
     views.add_argument("folder", help="the output folder of a refresh")
     views.add_argument("--days", type=int, choices=EVALUATION_WINDOWS, default=14)
@@ -105,16 +128,33 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Rebuild Bronze, Silver, Gold, the model and the forecast as files."""
-    summary = full_refresh(_spark(), arguments.reports, arguments.output, **_job_options(arguments))
-    _preview(summary=summary)
+    options = {**_report_options(arguments), "boosting": Boosting(pooled=arguments.pooled)}
+    _preview(summary=full_refresh(_spark(), arguments.reports, arguments.output, **options))
 
 
 def _lakehouse(arguments: argparse.Namespace) -> None:
     """Rebuild Bronze, Silver, Gold and the forecast as catalog tables."""
-    spark, output = _spark(), arguments.output
-    schema = Schema(arguments.schema, f"{output}/tables", arguments.format)
-    lakehouse_refresh(spark, arguments.reports, schema, output, **_job_options(arguments))
-    _preview(**dashboard_panels(spark, schema, arguments.as_of))
+    options = {**_report_options(arguments), "boosting": Boosting(pooled=arguments.pooled)}
+    schema = Schema(arguments.schema, f"{arguments.output}/tables", arguments.format)
+    lakehouse_refresh(_spark(), arguments.reports, schema, arguments.output, **options)
+    _preview(**dashboard_panels(_spark(), schema, arguments.as_of))
+
+
+def _resumable(arguments: argparse.Namespace) -> None:
+    """Start or finish a run up to the marts, and publish it once it is whole."""
+    place = (arguments.reports, arguments.output, arguments.run_id)
+    written = finish_refresh(_spark(), *place, **_report_options(arguments))
+    print("written:", ", ".join(written) or "nothing")
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Bring a stored table up to date with the files that have landed."""
+    _run_stream(_STREAMS[arguments.table], arguments)
+
+
+def _stream_forecast(arguments: argparse.Namespace) -> None:
+    """Renew a saved forecaster's forecasts with the readings that have landed."""
+    _run_stream(jobs.live_forecast(arguments.forecaster), arguments)
 
 
 def _dashboard(arguments: argparse.Namespace) -> None:
@@ -137,16 +177,19 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _job_options(arguments: argparse.Namespace) -> dict:
+def _report_options(arguments: argparse.Namespace) -> dict:
     return {
         "years": arguments.years,
         "include_current": not arguments.skip_current,
         "layout": ReportLayout(arguments.demand_field, arguments.market_field),
         "strict": arguments.strict,
-        "boosting": Boosting(pooled=arguments.pooled),
     }
 
 
+def _run_stream(job: jobs.StreamJob, arguments: argparse.Namespace) -> None:
+    job.start(_spark(), arguments.landing, arguments.output, arguments.every).awaitTermination()
+
+
 def _preview(**tables: DataFrame) -> None:
     for name, rows in tables.items():
         print(name)

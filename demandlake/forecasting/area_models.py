@@ -31,6 +31,9 @@ _ENSEMBLE_SCHEMA = (
 )
 _NODE_ARRAYS = ("feature", "threshold", "leaf_value")
 
+# An ensemble takes about 140 KB. Small row groups keep a scan from decoding thousands at once.
+_ENSEMBLE_FILES = {"parquet.block.size": 4 << 20}
+
 # Areas differ widely in length; several tasks per core even out the load.
 _TASKS_PER_CORE = 4
 
@@ -70,7 +73,8 @@ class AreaModels:
 
         shards = _deal_shards(rows.select("area_id", "ts", "demand_mw", *FEATURES), boosting)
         grouped = spread(shards, "area_id", "shard").groupBy("area_id", "shard")
-        return cls(materialize(grouped.applyInArrow(fit_shard, _ENSEMBLE_SCHEMA), "ensembles"))
+        fitted = grouped.applyInArrow(fit_shard, _ENSEMBLE_SCHEMA)
+        return cls(materialize(fitted, "ensembles", **_ENSEMBLE_FILES))
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted_demand_mw``, for the rows of areas with a model.
@@ -95,7 +99,7 @@ class AreaModels:
         return paired.applyInArrow(score_area, schema)
 
     def save(self, path: str) -> None:
-        self.ensembles.write.mode("overwrite").parquet(path)
+        self.ensembles.write.options(**_ENSEMBLE_FILES).mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, features: Sequence[str]) -> AreaModels:

@@ -47,6 +47,7 @@ class Forecaster:
 
     model: Model
     bounds: DataFrame
+    loaded_from: str | None = None
 
     def forecast(self, series: DataFrame, horizon: int = DAY) -> DataFrame:
         """Demand and its 90% interval for the hours after each known area's last observation."""
@@ -72,6 +73,8 @@ class Forecaster:
         The description is blanked first and written last, so a broken-off save cannot be loaded.
         """
         spark = self.bounds.sparkSession
+        if paths.absolute(spark, folder) == self.loaded_from:
+            raise ValueError(f"This forecaster reads from {folder} and cannot replace it")
         description = {"kind": self.model.kind, "features": self.model.features}
         paths.write_text(spark, _description_path(folder))
         self.model.save(f"{folder}/model")
@@ -88,7 +91,7 @@ class Forecaster:
         description = json.loads(text)
         model_type = _MODEL_TYPES[description["kind"]]
         model = model_type.load(spark, f"{folder}/model", description["features"])
-        return cls(model, _BOUNDS.read(spark, folder))
+        return cls(model, _BOUNDS.read(spark, folder), paths.absolute(spark, folder))
 
 
 def forecast_recursively(model: Model, series: DataFrame, days: int = 7) -> DataFrame:

@@ -28,6 +28,7 @@ def refresh_steps(
     years: Sequence[int] = DEFAULT_YEARS,
     include_current: bool = True,
     layout: ReportLayout = ReportLayout(),
+    strict: bool = False,
 ) -> Iterator[str]:
     """Write the outputs that a run still lacks, yielding each one's name; then publish the run.
 
@@ -38,7 +39,7 @@ def refresh_steps(
 
     def bronze() -> DataFrame:
         files = select_reports(read_reports(spark, source), years, include_current)
-        return screen_reports(files, folder, layout)
+        return screen_reports(files, folder, layout, strict)
 
     def from_layer(layer: Output, build: Callable[[DataFrame], DataFrame]):
         return lambda: build(layer.read(spark, folder))

@@ -2,69 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from demandlake.forecasting.forecaster import Forecaster
 from demandlake.forecasting.training import Training
 from demandlake.operators.series import hourly_series
-from demandlake.plans.incremental import BronzeTable, DailyMart, SilverTable
 from demandlake.queries.inputs import LAST_LOAD, split_at
 from demandlake.sources.scratch import new_folder
-from demandlake.sources.tables import (
-    HOURLY_READINGS,
-    OPERATOR_FORECASTS,
-    REPORT_FILES,
-    REPORT_ROWS,
-    InputTable,
-)
-from demandlake.streaming import jobs, sinks
+from demandlake.sources.tables import HOURLY_READINGS
+from demandlake.streaming import jobs
 from demandlake.streaming.replay import replay
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, built by parsing reports as they land and appending each exactly once."""
-    bronze = BronzeTable(spark, new_folder(spark, "bronze"))
-    return _run(spark, data_dir, jobs.ingest_reports, bronze, REPORT_FILES)
+    return replay(spark, data_dir, jobs.BRONZE, new_folder(spark, "bronze"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current from a stream of Bronze lines."""
-    silver = SilverTable(spark, new_folder(spark, "silver"))
-    return _run(spark, data_dir, jobs.maintain_silver, silver, REPORT_ROWS)
+    return replay(spark, data_dir, jobs.SILVER, new_folder(spark, "silver"))
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPI mart, with past days corrected as revisions stream in."""
-    mart = DailyMart(spark, new_folder(spark, "daily"))
-    return _run(spark, data_dir, jobs.maintain_daily_mart, mart, HOURLY_READINGS).drop("load_no")
+    return replay(spark, data_dir, jobs.DAILY_DEMAND, new_folder(spark, "daily")).drop("load_no")
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running quality report of the raw feed, where a late row closes its gap."""
-    monitor = sinks.QualityMonitor(spark, new_folder(spark, "quality"))
-    return _run(spark, data_dir, jobs.monitor_quality, monitor, HOURLY_READINGS)
+    return replay(spark, data_dir, jobs.QUALITY, new_folder(spark, "quality"))
 
 
 def stream_top_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's 25 record hours, with records withdrawn when a revision lowers them."""
-    peaks = sinks.PeakHours(spark, new_folder(spark, "peaks"))
-    return _run(spark, data_dir, jobs.maintain_area_table, peaks, HOURLY_READINGS)
+    return replay(spark, data_dir, jobs.PEAK_HOURS, new_folder(spark, "peaks"))
 
 
 def stream_future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history features of each area's next 24 hours, renewed whenever it reports."""
-    features = sinks.FutureFeatures(spark, new_folder(spark, "future-features"))
-    return _run(spark, data_dir, jobs.maintain_area_table, features, HOURLY_READINGS)
+    return replay(spark, data_dir, jobs.FUTURE_FEATURES, new_folder(spark, "future-features"))
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operators' daily errors, from a stream of forecasts and a stream of actuals."""
-    errors = sinks.ForecastErrors(spark, new_folder(spark, "errors"))
-    job = jobs.track_forecast_errors
-    return _run(spark, data_dir, job, errors, HOURLY_READINGS, OPERATOR_FORECASTS)
+    return replay(spark, data_dir, jobs.FORECAST_ERRORS, new_folder(spark, "errors"))
 
 
 def stream_forecast_scoring(
@@ -74,17 +55,4 @@ def stream_forecast_scoring(
     known, _ = split_at(HOURLY_READINGS.read(spark, data_dir), trained_at)
     saved = new_folder(spark, "forecaster")
     Training(hourly_series(known)).forecaster.save(saved)
-    live = sinks.LiveForecast(spark, new_folder(spark, "forecast"), Forecaster.load(spark, saved))
-    return _run(spark, data_dir, jobs.maintain_area_table, live, HOURLY_READINGS)
-
-
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[..., DataStreamWriter],
-    sink,
-    *tables: InputTable,
-) -> DataFrame:
-    folder = new_folder(spark, "stream")
-    replay(spark, data_dir, tables, lambda *streams: job(*streams, sink), folder)
-    return sink.read()
+    return replay(spark, data_dir, jobs.live_forecast(saved), new_folder(spark, "forecast"))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.concurrency import side_by_side
+from demandlake.sources import paths
 from demandlake.sources.scratch import new_folder
 
 
@@ -43,17 +44,21 @@ class Schema:
     def _replace(self, rows: DataFrame, table: str) -> DataFrame:
         writer = rows.write.format(self.format).mode("overwrite").option("overwriteSchema", True)
         if self.location:
-            writer = writer.option("path", f"{self.location}/{table}")
+            writer = writer.option("path", f"{self._folder(rows.sparkSession)}/{table}")
         writer.saveAsTable(self.qualified(table))
         return rows.sparkSession.table(self.qualified(table))
 
     def _create(self, spark: SparkSession) -> None:
         create = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER({name})"
         if self.location:
-            spark.sql(create + " LOCATION {location}", name=self.name, location=self.location)
+            spark.sql(create + " LOCATION {location}", name=self.name, location=self._folder(spark))
         else:
             spark.sql(create, name=self.name)
 
+    def _folder(self, spark: SparkSession) -> str:
+        """The catalog would take a relative location to lie inside the warehouse."""
+        return paths.absolute(spark, self.location)
+
 
 def scratch_schema(spark: SparkSession, label: str) -> Schema:
     """A schema with a name of its own, whose tables are stored in a new working folder."""

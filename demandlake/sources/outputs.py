@@ -41,9 +41,6 @@ class Output:
     def path(self, folder: str) -> str:
         return f"{folder}/{self.name}"
 
-    def as_csv(self) -> Output:
-        return replace(self, format="csv")
-
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         """Replace the output, data and schema, and return it as read back."""
         schema = StructType.fromDDL(self.schema)
@@ -74,8 +71,9 @@ SILVER = Output(
     "parquet",
     f"{_AREA_HOUR}, date DATE, hour INT, market_demand_mw DOUBLE, demand_mw DOUBLE, "
     "source_url STRING",
-    ("area_id", "ts"),
 )
+BRONZE_CSV = replace(BRONZE, format="csv")
+SILVER_CSV = replace(SILVER, format="csv", order=("area_id", "ts"))
 
 # What a run set aside or found along the way.
 REJECTED_FILES = Output(

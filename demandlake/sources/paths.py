@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system, and no longer relative to the working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

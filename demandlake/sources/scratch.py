@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: int | str) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and read that back.
 
     Like ``checkpoint()`` this cuts the lineage. It also lets later steps prune columns, and gives
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{new_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,18 +1,36 @@
-"""The streaming queries.
+"""The streaming jobs.
 
-Each function connects a stream to a stored table and returns the writer, for the caller to give a
-``checkpointLocation`` and a trigger and to start.
+The functions connect any stream to a stored table and return the writer, for the caller to give a
+checkpoint and a trigger. The ``StreamJob`` constants do all that for Parquet files as they land.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Protocol
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from demandlake.forecasting.forecaster import Forecaster
 from demandlake.operators.quality import quality_partials
 from demandlake.plans.incremental import BronzeTable, DailyMart, SilverTable
 from demandlake.sources.scratch import cached
-from demandlake.streaming.sinks import ForecastErrors, FutureFeatures, PeakHours, QualityMonitor
+from demandlake.sources.tables import (
+    HOURLY_READINGS,
+    OPERATOR_FORECASTS,
+    REPORT_FILES,
+    REPORT_ROWS,
+    InputTable,
+)
+from demandlake.streaming.sinks import (
+    ForecastErrors,
+    FutureFeatures,
+    LiveForecast,
+    PeakHours,
+    QualityMonitor,
+)
 
 
 def ingest_reports(files: DataFrame, bronze: BronzeTable) -> DataStreamWriter:
@@ -20,17 +38,12 @@ def ingest_reports(files: DataFrame, bronze: BronzeTable) -> DataStreamWriter:
     return files.writeStream.foreachBatch(lambda batch, _: bronze.load_new(batch))
 
 
-def maintain_silver(lines: DataFrame, silver: SilverTable) -> DataStreamWriter:
-    """Merge Bronze lines into Silver, applying late and revised reports as they come."""
-    return lines.writeStream.foreachBatch(silver.merge)
-
+def merge_loads(rows: DataFrame, table: SilverTable | DailyMart) -> DataStreamWriter:
+    """Merge each batch as one incremental load, applying late and revised rows as they come."""
+    return rows.writeStream.foreachBatch(table.merge)
 
-def maintain_daily_mart(readings: DataFrame, mart: DailyMart) -> DataStreamWriter:
-    """Keep the daily KPIs live, correcting past days when revisions arrive."""
-    return readings.writeStream.foreachBatch(mart.merge)
 
-
-def maintain_area_table(readings: DataFrame, table: PeakHours | FutureFeatures) -> DataStreamWriter:
+def renew_areas(readings: DataFrame, table: PeakHours | FutureFeatures) -> DataStreamWriter:
     """Renew the record hours, future features or forecast of every area that reports."""
     return readings.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
 
@@ -55,3 +68,49 @@ def track_forecast_errors(
     """Match forecasts with actuals. A stream-stream join could not retract a revised match."""
     events = readings.unionByName(forecasts, allowMissingColumns=True)
     return events.writeStream.foreachBatch(lambda batch, _: errors.merge(batch))
+
+
+class StoredTable(Protocol):
+    def read(self) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream from the Parquet files in ``<landing>/<input name>`` to a table in a folder."""
+
+    inputs: tuple[InputTable, ...]
+    open_table: Callable[[SparkSession, str], StoredTable]
+    connect: Callable[..., DataStreamWriter]
+
+    def start(
+        self, spark: SparkSession, landing: str, folder: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
+        streams = [table.read_stream(spark, f"{landing}/{table.name}") for table in self.inputs]
+        writer = self.connect(*streams, self.open_table(spark, folder))
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table as of the last batch."""
+        return self.open_table(spark, folder).read()
+
+
+BRONZE = StreamJob((REPORT_FILES,), BronzeTable, ingest_reports)
+SILVER = StreamJob((REPORT_ROWS,), SilverTable, merge_loads)
+DAILY_DEMAND = StreamJob((HOURLY_READINGS,), DailyMart, merge_loads)
+QUALITY = StreamJob((HOURLY_READINGS,), QualityMonitor, monitor_quality)
+PEAK_HOURS = StreamJob((HOURLY_READINGS,), PeakHours, renew_areas)
+FUTURE_FEATURES = StreamJob((HOURLY_READINGS,), FutureFeatures, renew_areas)
+FORECAST_ERRORS = StreamJob(
+    (HOURLY_READINGS, OPERATOR_FORECASTS), ForecastErrors, track_forecast_errors
+)
+
+
+def live_forecast(forecaster_folder: str) -> StreamJob:
+    """The job that serves a saved forecaster. It is loaded anew whenever the job starts."""
+
+    def open_table(spark: SparkSession, folder: str) -> LiveForecast:
+        return LiveForecast(spark, folder, Forecaster.load(spark, forecaster_folder))
+
+    return StreamJob((HOURLY_READINGS,), open_table, renew_areas)

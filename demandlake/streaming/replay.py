@@ -1,40 +1,33 @@
-"""Playing stored tables through a streaming job, to backfill its tables or to rehearse it."""
+"""Playing stored tables through a streaming job, as if their rows were arriving now."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from demandlake.functions.clock import clock_time
-from demandlake.sources.tables import InputTable
+from demandlake.sources.scratch import new_folder
+from demandlake.streaming.jobs import StreamJob
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[InputTable],
-    job: Callable[..., DataStreamWriter],
-    folder: str,
-    deliveries: int = 3,
-) -> None:
-    """Land all rows of ``tables`` in order of arrival, and run ``job`` on one stream per table.
+    spark: SparkSession, data_dir: str, job: StreamJob, folder: str, deliveries: int = 3
+) -> DataFrame:
+    """Deliver all rows of a job's input tables in order of arrival, and return its final table.
 
     The job is started for each delivery and stops once it has caught up, so every delivery after
-    the first resumes from the checkpoint, as a scheduled job would.
+    the first resumes from the checkpoint, as a scheduled job would. ``folder`` must be new.
     """
-    landings = [f"{folder}/landing/{table.name}" for table in tables]
-    cut_tables = [
-        cut_by_arrival(table.read(spark, data_dir), table.arrival, deliveries) for table in tables
+    landing = new_folder(spark, "landing")
+    parts = [
+        cut_by_arrival(table.read(spark, data_dir), table.arrival, deliveries)
+        for table in job.inputs
     ]
-    for delivery in zip(*cut_tables):
-        for rows, landing in zip(delivery, landings):
-            rows.write.mode("append").parquet(landing)
-        streams = [table.read_stream(spark, landing) for table, landing in zip(tables, landings)]
-        writer = job(*streams).option("checkpointLocation", f"{folder}/checkpoint")
-        writer.trigger(availableNow=True).start().awaitTermination()
+    for delivery in zip(*parts):
+        for table, rows in zip(job.inputs, delivery):
+            rows.write.mode("append").parquet(f"{landing}/{table.name}")
+        job.start(spark, landing, folder).awaitTermination()
+    return job.read(spark, folder)
 
 
 def cut_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:

@@ -51,11 +51,11 @@ def test_a_full_refresh_and_a_rerun_that_replaces_it(spark, landing, folder, cap
     assert short == (2, 100, SHORT[-1][1].isoformat(), None, None, None, None)
 
     gold = outputs.load_dashboard_outputs(spark, folder)
-    silver = outputs.SILVER.as_csv().read(spark, folder)
+    silver = outputs.SILVER_CSV.read(spark, folder)
     test_hours = gold["forecast_evaluation"].collect()
     shares = [hour.absolute_error_mw / hour.demand_mw for hour in test_hours]
     assert long.test_mape_percent == round(100 * sum(shares) / len(shares), 3)
-    assert outputs.BRONZE.as_csv().read(spark, folder).count() == len(LONG) + 50 + len(SHORT)
+    assert outputs.BRONZE_CSV.read(spark, folder).count() == len(LONG) + 50 + len(SHORT)
     assert rows_of(silver, "area_id", "ts", "demand_mw", "market_demand_mw") == LONG + SHORT
     assert rows_of(outputs.REJECTED_FILES.read(spark, folder), "status") == [("no_header",)]
     assert rows_of(outputs.SHORT_HISTORY.read(spark, folder), "area_id") == [(2,)]
@@ -137,7 +137,7 @@ def test_queries_can_be_listed_and_run_by_name(spark, awkward_dir, folder, capsy
     assert_same_rows(spark.read.parquet(folder), run_sql("monthly_demand", awkward_dir)[1])
 
 
-def test_a_stopped_refresh_is_hidden_and_resumes_where_it_was(spark, landing, folder):
+def test_a_stopped_refresh_is_hidden_and_resumes_where_it_was(spark, landing, folder, capsys):
     def stop_after_three(run_id):
         return list(islice(resumable.refresh_steps(spark, landing, folder, run_id), 3))
 
@@ -152,7 +152,8 @@ def test_a_stopped_refresh_is_hidden_and_resumes_where_it_was(spark, landing, fo
     assert set(finished_files) <= set(part_files(folder))
     restarted = resumable.published_folder(spark, folder)
 
-    assert len(resumable.finish_refresh(spark, landing, folder, "b")) == 7
+    cli.main(["resumable", landing, folder, "--run-id", "b"])
+    assert len(capsys.readouterr().out.split(",")) == 7
     stop_after_three("c")
     unbroken = resumable.published_folder(spark, folder)
     assert unbroken.endswith("/b")

@@ -1,21 +1,19 @@
 """Streams end with the batch result when their input is scrambled and they die halfway."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from demandlake import cli
 from demandlake.forecasting.training import Training
 from demandlake.operators.features import future_features
 from demandlake.operators.series import hourly_series
-from demandlake.plans.incremental import BronzeTable, DailyMart, SilverTable
+from demandlake.plans.incremental import BronzeTable
 from demandlake.queries import inputs, streams
 from demandlake.sources.landing import stream_landed_reports
-from demandlake.sources.tables import (
-    HOURLY_READINGS,
-    OPERATOR_FORECASTS,
-    REPORT_FILES,
-    REPORT_ROWS,
-)
+from demandlake.sources.tables import HOURLY_READINGS
 from demandlake.streaming import jobs, sinks
 from demandlake.streaming.replay import cut_by_arrival
 from tests.helpers import (
@@ -30,18 +28,14 @@ from tests.helpers import (
     run_sql,
 )
 
-CASES = {
-    "bronze_ingest": (jobs.ingest_reports, BronzeTable, [REPORT_FILES]),
-    "silver_refresh": (jobs.maintain_silver, SilverTable, [REPORT_ROWS]),
-    "daily_demand": (jobs.maintain_daily_mart, DailyMart, [HOURLY_READINGS]),
-    "raw_quality_report": (jobs.monitor_quality, sinks.QualityMonitor, [HOURLY_READINGS]),
-    "top_peak_hours": (jobs.maintain_area_table, sinks.PeakHours, [HOURLY_READINGS]),
-    "future_history_features": (jobs.maintain_area_table, sinks.FutureFeatures, [HOURLY_READINGS]),
-    "daily_forecast_errors": (
-        jobs.track_forecast_errors,
-        sinks.ForecastErrors,
-        [HOURLY_READINGS, OPERATOR_FORECASTS],
-    ),
+JOBS = {
+    "bronze_ingest": jobs.BRONZE,
+    "silver_refresh": jobs.SILVER,
+    "daily_demand": jobs.DAILY_DEMAND,
+    "raw_quality_report": jobs.QUALITY,
+    "top_peak_hours": jobs.PEAK_HOURS,
+    "future_history_features": jobs.FUTURE_FEATURES,
+    "daily_forecast_errors": jobs.FORECAST_ERRORS,
 }
 
 
@@ -59,36 +53,31 @@ class DiesAfterWriting:
         return write_then_die
 
 
-def catch_up(writer, folder):
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-@pytest.mark.parametrize("expected", CASES)
-def test_scrambled_input_and_a_repeated_batch(spark, awkward_dir, folder, expected):
-    job, sink_type, tables = CASES[expected]
+@pytest.mark.parametrize("expected", JOBS)
+def test_scrambled_input_and_a_repeated_batch(spark, awkward_dir, tmp_path, folder, expected):
+    job, landing = JOBS[expected], str(tmp_path / "landing")
+    dying = replace(job, open_table=lambda *place: DiesAfterWriting(job.open_table(*place)))
 
     def deliver(first_half):
-        for table in tables:
+        for table in job.inputs:
             rows = table.read(spark, awkward_dir)
             half = rows.where((F.xxhash64(*rows.columns) < 0) == first_half)
-            half.write.mode("append").parquet(f"{folder}/{table.name}")
-
-    def run(sink):
-        feeds = [table.read_stream(spark, f"{folder}/{table.name}") for table in tables]
-        catch_up(job(*feeds, sink), folder)
-
-    def reopened():
-        return sink_type(spark, f"{folder}/sink")
+            half.write.mode("append").parquet(f"{landing}/{table.name}")
 
     deliver(first_half=True)
-    run(reopened())
-    assert not reopened().read().isEmpty()
+    job.start(spark, landing, folder).awaitTermination()
+    assert not job.read(spark, folder).isEmpty()
     deliver(first_half=False)
     with pytest.raises(StreamingQueryException, match="lost before the commit"):
-        run(DiesAfterWriting(reopened()))
-    run(reopened())
-    assert_same_rows(reopened().read().drop("load_no"), run_sql(expected, awkward_dir)[1])
+        dying.start(spark, landing, folder).awaitTermination()
+    job.start(spark, landing, folder).awaitTermination()
+    assert_same_rows(job.read(spark, folder).drop("load_no"), run_sql(expected, awkward_dir)[1])
+
+
+def test_the_stream_command_catches_up_and_stops(spark, tmp_path, folder):
+    readings(spark, delivered(hourly([3, 5]))).write.parquet(f"{tmp_path}/hourly_readings")
+    cli.main(["stream", "daily", str(tmp_path), folder])
+    assert rows_of(jobs.DAILY_DEMAND.read(spark, folder), "average_demand_mw") == [(4,)]
 
 
 def test_a_withdrawn_record_lets_the_26th_hour_back_in(spark, folder):
@@ -112,7 +101,9 @@ def test_reports_stream_from_their_landing_folder(spark, tmp_path, folder):
     arrivals = {"area_id=4/a.csv": f"{HEADER}\nd", "b.csv": "?", "c.csv": f"{HEADER}\ne"}
     for name, body in arrivals.items():
         landing = land(tmp_path / "landing", {name: body})
-        catch_up(jobs.ingest_reports(stream_landed_reports(spark, landing), table), folder)
+        writer = jobs.ingest_reports(stream_landed_reports(spark, landing), table)
+        writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+        writer.trigger(availableNow=True).start().awaitTermination()
     assert rows_of(table.read(), "area_id", "date_text") == [(0, "e"), (4, "d")]
     assert table.rejected_files().count() == 1
 

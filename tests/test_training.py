@@ -62,6 +62,8 @@ def test_a_reloaded_forecaster_forecasts_the_same(spark, training, series, folde
     assert loaded.model.features == FEATURES
     assert rows_of(loaded.forecast(series)) == forecast
     assert Counter(area for area, *_ in forecast) == {1: 24, 2: 24}
+    with pytest.raises(ValueError, match="cannot replace"):
+        loaded.save(f"{folder}/")
 
 
 def test_a_missing_feature_value_gives_a_null_forecast(training, series):
