@@ -12,10 +12,11 @@ import numpy as np
 from demandlake.forecasting.settings import Boosting
 
 # A tally holds a row count and a residual sum in one double, so that one histogram yields both.
-# Each row adds this unit plus its residual, scaled so that together they make a quarter unit.
+# Each row adds this unit plus its residual, scaled so that no sum of them exceeds a quarter unit.
 _ONE_ROW = 2.0**34
 
-# Rows are scored in chunks whose leaf masks fit in the processor's cache.
+# Rows are handled in chunks whose temporary arrays fit in the processor's cache.
+_FITTING_CHUNK = 1024
 _SCORING_CHUNK = 128
 
 
@@ -74,8 +75,7 @@ def apply_ensemble(ensemble: Ensemble, x: np.ndarray) -> np.ndarray:
 
     prediction = np.full(len(x), ensemble.base)
     tree_start = np.arange(trees) * leaves
-    for start in range(0, len(x), _SCORING_CHUNK):
-        chunk = slice(start, start + _SCORING_CHUNK)
+    for chunk in _chunks(len(x), _SCORING_CHUNK):
         reachable = all_leaves
         for masks, passed in lookups:
             reachable &= masks[passed[chunk]]
@@ -102,14 +102,21 @@ class _BinnedRows:
 
         ``cells`` holds some rows' bins, each moved up by the row's node times the number of bins.
         """
-        weights = np.repeat(tally, cells.shape[1])
-        histogram = np.bincount(cells.ravel(), weights, nodes * len(self.edge)).reshape(nodes, -1)
+        histogram = np.zeros((nodes, len(self.edge)))
+        for chunk in _chunks(len(cells), _FITTING_CHUNK):
+            weights = np.repeat(tally[chunk], cells.shape[1])
+            counted = np.bincount(cells[chunk].ravel(), weights, histogram.size)
+            histogram += counted.reshape(histogram.shape)
         # Every feature's bins add up to the node's tally; taking that off restarts the running sum.
         whole = histogram[:, self.first_bin[-1] :].sum(axis=1, keepdims=True)
         histogram[:, self.first_bin[1:]] -= whole
         return histogram.cumsum(axis=1, out=histogram)
 
 
+def _chunks(rows: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, rows, size)]
+
+
 def _upper_edges(values: np.ndarray, most_bins: int) -> np.ndarray:
     points = np.unique(values)
     if len(points) > most_bins:

@@ -106,10 +106,13 @@ class SilverTable:
 
     def merge(self, bronze: DataFrame, load_no: int) -> None:
         """Store the valid lines that bring a new hour or outrank the stored line of theirs."""
-        candidates = silver_rows(bronze)
+        candidates = silver_rows(bronze).withColumn("load_no", F.lit(load_no))
+        if not self._table.exists():
+            self._table.append(candidates.withColumn("is_new", F.lit(True)))
+            return
         with cached(candidates), self._table.touched_by(candidates, AREA_HOUR) as hours:
             winners = outranking(candidates, self._table.lookup(hours), BY_SOURCE)
-            self._table.upsert(winners.withColumn("load_no", F.lit(load_no)), AREA_HOUR)
+            self._table.upsert(winners, AREA_HOUR)
 
     def backfill_year(self, bronze: DataFrame, year: int) -> None:
         """Rebuild one calendar year from the lines dated in it, leaving all other years alone."""
@@ -205,6 +208,9 @@ class FeatureTable:
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch of readings, and rewrite the rows whose features it can have changed."""
         batch = hourly_series(readings.select(*self._SERIES))
+        if not self._table.exists():
+            self._table.append(day_ahead_features(batch).withColumn("load_no", F.lit(load_no)))
+            return
         with cached(batch), self._table.touched_by(batch, AREA_HOUR) as hours:
             stored = self._table.lookup(hours)
             changed = outranking(batch, stored, READING_PRECEDENCE).drop("is_new")

@@ -69,13 +69,17 @@ class PartitionedTable:
         self._staged = f"{folder}/staged"
         self._state = f"{folder}/state"
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return paths.exists(self._spark, self._data)
+
     def read(self) -> DataFrame:
         """The whole table, which is empty until the first write."""
         return self.scan().select(*self._schema.names)
 
     def scan(self) -> DataFrame:
         """The whole table with its partition columns, which cost nothing to read."""
-        if not self._exists():
+        if not self.exists():
             return no_rows(self._spark, self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(self._data)
 
@@ -90,7 +94,7 @@ class PartitionedTable:
     def lookup(self, scope: Scope) -> DataFrame:
         """For the writer: the stored rows that have one of the scope's keys."""
         self.settle()
-        return self._filter(scope, "left_semi") if self._exists() else self.read()
+        return self._filter(scope, "left_semi") if self.exists() else self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at those already stored."""
@@ -100,16 +104,13 @@ class PartitionedTable:
     def replace(self, scope: Scope, rows: DataFrame) -> None:
         """Store ``rows`` in place of the scope's. A key that had rows must get some again."""
         self.settle()
-        if not self._exists():
+        if not self.exists():
             self.append(rows)
         elif scope.partitions:
             self.rewrite(self._filter(scope, "left_anti").unionByName(rows.to(self._schema)))
 
     def upsert(self, rows: DataFrame, on: Sequence[str]) -> None:
         """``replace`` the stored rows that equal one of ``rows`` in the ``on`` columns."""
-        if not self._exists():
-            self.append(rows)
-            return
         with cached(rows), self.touched_by(rows, on) as scope:
             self.replace(scope, rows)
 
@@ -153,6 +154,3 @@ class PartitionedTable:
             .sortWithinPartitions(*partitioning, *order)
             .write.partitionBy(*partitioning)
         )
-
-    def _exists(self) -> bool:
-        return paths.exists(self._spark, self._data)
