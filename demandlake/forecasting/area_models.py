@@ -99,6 +99,7 @@ class AreaModels:
         return paired.applyInArrow(score_area, schema)
 
     def save(self, path: str) -> None:
+        """Store the ensembles as Parquet, so that loading them runs no foreign code."""
         self.ensembles.write.options(**_ENSEMBLE_FILES).mode("overwrite").parquet(path)
 
     @classmethod

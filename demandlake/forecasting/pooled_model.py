@@ -70,6 +70,7 @@ class PooledModel:
         return list(self.trees.evaluateEachIteration(_assemble(rows, self.features), loss))
 
     def save(self, path: str) -> None:
+        """Store the ensemble in MLlib's own format."""
         self.trees.write().overwrite().save(path)
 
     @classmethod

@@ -27,7 +27,7 @@ from demandlake.operators.reports import ReportLayout, bronze_lines, report_verd
 from demandlake.operators.series import READING_PRECEDENCE, hourly_series
 from demandlake.operators.windows import AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
 from demandlake.sources import outputs, paths
-from demandlake.sources.partitioned import PartitionedTable, Scope, by_month
+from demandlake.sources.partitioned import PartitionedTable, Scope, TimeLayout, by_month
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import HOURLY_READINGS, REPORT_ROWS, InputTable, no_rows
 
@@ -95,14 +95,14 @@ class BronzeTable:
 
 
 class SilverTable:
-    """Silver by month. Rows keep the rank of their line, so a merge needs no older Bronze."""
+    """Stored Silver. Rows keep the rank of their line, so a merge needs no older Bronze."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
         schema = (
             f"{outputs.SILVER.schema}, ingested_at TIMESTAMP_NTZ, file_id BIGINT, line_no INT, "
             "load_no BIGINT, is_new BOOLEAN"
         )
-        self._table = PartitionedTable(spark, folder, schema, by_month("ts"))
+        self._table = PartitionedTable(spark, folder, schema, layout("ts"))
 
     def merge(self, bronze: DataFrame, load_no: int) -> None:
         """Store the valid lines that bring a new hour or outrank the stored line of theirs."""
@@ -132,7 +132,7 @@ class SilverTable:
 
 
 class HourLog:
-    """Every batch's newest version of each hour, appended by month and resolved on reading.
+    """Every batch's newest version of each hour, appended as it comes and resolved on reading.
 
     A revision can lower a peak, so aggregates cannot be patched from a batch alone. This log lets
     them be recomputed for just the days or months that a batch touches, and appending to it costs
@@ -145,8 +145,9 @@ class HourLog:
         folder: str,
         table: InputTable = HOURLY_READINGS,
         resolve: Callable[[DataFrame], DataFrame] = hourly_series,
+        layout: TimeLayout = by_month,
     ):
-        self._table = PartitionedTable(spark, folder, f"{table.schema}, date DATE", by_month("ts"))
+        self._table = PartitionedTable(spark, folder, f"{table.schema}, date DATE", layout("ts"))
         self._columns, self._resolve = table.columns, resolve
 
     def touched_by(self, batch: DataFrame, on: Sequence[str]) -> AbstractContextManager[Scope]:
@@ -173,10 +174,10 @@ class HourLog:
 class DailyMart:
     """The daily KPI mart, recomputed only for the area-days that a batch of readings touches."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.readings = HourLog(spark, f"{folder}/readings")
+    def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
+        self.readings = HourLog(spark, f"{folder}/readings", layout=layout)
         schema = f"{outputs.DAILY_DEMAND.schema}, load_no BIGINT"
-        self._table = PartitionedTable(spark, f"{folder}/daily", schema, by_month("date"))
+        self._table = PartitionedTable(spark, f"{folder}/daily", schema, layout("date"))
 
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch. Readings without demand touch nothing."""
@@ -192,7 +193,7 @@ class DailyMart:
 
 
 class FeatureTable:
-    """The day-ahead features of every hour, by month.
+    """The day-ahead features of every hour.
 
     A new or revised hour changes the history of the 191 rows after it. Those rows are recomputed
     with it, from just the months that hold them and the 191 rows before it.
@@ -200,10 +201,10 @@ class FeatureTable:
 
     _SERIES = (*AREA_HOUR, "demand_mw", *READING_PRECEDENCE)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
         featured = day_ahead_features(no_rows(spark, HOURLY_READINGS.schema).select(*self._SERIES))
         schema = f"{featured.schema.toDDL()}, load_no BIGINT"
-        self._table = PartitionedTable(spark, folder, schema, by_month("ts"))
+        self._table = PartitionedTable(spark, folder, schema, layout("ts"))
 
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch of readings, and rewrite the rows whose features it can have changed."""

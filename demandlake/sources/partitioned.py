@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +16,9 @@ from demandlake.sources import paths
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import no_rows
 
+# ``by_month`` or ``by_day``. A table must be opened with the same one throughout its life.
+TimeLayout = Callable[[str], dict[str, Column]]
+
 AREA_BUCKETS = 8
 
 # Files sorted like this compress far better, and let a scan skip to an area.
@@ -29,6 +32,11 @@ def by_month(column: str) -> dict[str, Column]:
     return {"year": F.year(column), "year_month": year_month(column)}
 
 
+def by_day(column: str) -> dict[str, Column]:
+    """Partitioning by date, for tables so large that one late hour must not rewrite its month."""
+    return {**by_month(column), "year_month_day": year_month(column) * 100 + F.day(column)}
+
+
 def by_area(buckets: int = AREA_BUCKETS) -> dict[str, Column]:
     """Partitioning by a hash of the area. The bucket count is fixed for a table's lifetime."""
     return {"area_bucket": F.pmod(F.xxhash64("area_id"), buckets).cast("int")}
@@ -85,11 +93,15 @@ class PartitionedTable:
 
     @contextmanager
     def touched_by(self, rows: DataFrame, on: Sequence[str]) -> Iterator[Scope]:
-        """The scope of the ``on`` columns of some rows. Those must determine the partition."""
-        finest, expression = list(self._partitioning.items())[-1]
-        placed = rows if finest in rows.columns else rows.withColumn(finest, expression)
-        with cached(placed.select(*dict.fromkeys([*on, finest])).distinct()) as keys:
-            yield Scope(keys, finest)
+        """The scope of the ``on`` columns of some rows.
+
+        Those columns must either include a partition column or determine the finest one.
+        """
+        level = next((name for name in on if name in self._partitioning), [*self._partitioning][-1])
+        if level not in rows.columns:
+            rows = rows.withColumn(level, self._partitioning[level])
+        with cached(rows.select(*dict.fromkeys([*on, level])).distinct()) as keys:
+            yield Scope(keys, level)
 
     def lookup(self, scope: Scope) -> DataFrame:
         """For the writer: the stored rows that have one of the scope's keys."""

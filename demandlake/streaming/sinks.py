@@ -58,6 +58,7 @@ class PeakHours:
         self._peaks = PartitionedTable(spark, f"{folder}/peaks", peaks, by_area(buckets))
 
     def merge(self, readings: DataFrame) -> None:
+        """Take in a batch, and replace the records of every area in it."""
         self.readings.append(readings)
         with self.readings.touched_by(readings, AREA_MONTH) as months:
             hours = self.readings.lookup(months).withColumn("year_month", year_month("ts"))

@@ -9,6 +9,7 @@ from demandlake.operators.features import day_ahead_features
 from demandlake.operators.series import hourly_series
 from demandlake.plans.incremental import BronzeTable, DailyMart, FeatureTable, SilverTable
 from demandlake.sources import paths
+from demandlake.sources.partitioned import by_day, by_month
 from demandlake.sources.tables import REPORT_FILES
 from tests.helpers import (
     DAY,
@@ -26,6 +27,8 @@ from tests.helpers import (
     rows_of,
 )
 
+both_layouts = pytest.mark.parametrize("layout", [by_month, by_day])
+
 
 def test_a_broken_off_bronze_load_adds_no_line_twice(spark, folder, monkeypatch):
     def landed(*file_ids):
@@ -51,8 +54,9 @@ def test_a_broken_off_bronze_load_adds_no_line_twice(spark, folder, monkeypatch)
     assert rows_of(table.rejected_files(), "file_id", "status") == [(3, "no_header")]
 
 
-def test_a_silver_merge_respects_rank_and_can_be_repeated(spark, folder):
-    table = SilverTable(spark, folder)
+@both_layouts
+def test_a_silver_merge_respects_rank_and_can_be_repeated(spark, folder, layout):
+    table = SilverTable(spark, folder, layout)
     table.merge(bronze(spark, line(hour="1", url="r_2025.csv"), line(hour="2"), line(hour="3")), 1)
     batch = bronze(spark, *[line(hour=hour, demand="9") for hour in "124"], file_id=2)
     table.merge(batch, 2)
@@ -67,8 +71,9 @@ def test_a_silver_merge_respects_rank_and_can_be_repeated(spark, folder):
     ]
 
 
-def test_a_backfill_replaces_exactly_one_year(spark, folder):
-    table = SilverTable(spark, folder)
+@both_layouts
+def test_a_backfill_replaces_exactly_one_year(spark, folder, layout):
+    table = SilverTable(spark, folder, layout)
     table.merge(bronze(spark, line("2024-12-31"), line("2025-01-01"), line("2025-06-01")), 1)
     other_year = part_files(f"{folder}/data/year=2024")
     restated = bronze(spark, *[line(day, demand="9") for day in ("2024-12-31", " 2025-01-01")])
@@ -78,8 +83,9 @@ def test_a_backfill_replaces_exactly_one_year(spark, folder):
     assert part_files(f"{folder}/data/year=2024") == other_year != []
 
 
-def test_a_revision_can_lower_a_days_peak(spark, folder):
-    mart = DailyMart(spark, folder)
+@both_layouts
+def test_a_revision_can_lower_a_days_peak(spark, folder, layout):
+    mart = DailyMart(spark, folder, layout)
     mart.merge(readings(spark, delivered(hourly([5, 9, 7]) + hourly([3], start=START + DAY))), 1)
     batch = readings(spark, delivered([*hourly([None, 1]), (1, START + DAY, None, 1)], version=1))
     for _ in range(2):
@@ -110,3 +116,15 @@ def test_a_feature_merge_rewrites_just_the_rows_in_reach(spark, folder):
     written = part_files(folder)
     table.merge(readings(spark, batch), 3)
     assert part_files(folder) == written
+
+
+def test_by_day_a_revised_hour_rewrites_only_the_days_it_reaches(spark, folder):
+    values = list(range(30 * 24))
+    table = FeatureTable(spark, folder, by_day)
+    table.merge(readings(spark, delivered(hourly(values))), 1)
+    before = set(part_files(f"{folder}/data"))
+    values[250] = -1
+    table.merge(readings(spark, delivered(hourly(values)[250:251], version=1)), 2)
+    assert len(before - set(part_files(f"{folder}/data"))) == 9
+    expected = day_ahead_features(frame(spark, hourly(values)).drop("market_demand_mw"))
+    assert_same_rows(table.read().drop("load_no"), expected)
