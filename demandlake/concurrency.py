@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +15,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run actions concurrently and return their results in order, or raise the first one's error.
 
     Executors that one job's last tasks would leave idle then work on another. The jobs keep the
-    caller's job group and tags, so they can still be cancelled together.
+    caller's working scope, job group and tags, so they can still be cancelled together.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [job.result() for job in running]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,40 +14,70 @@ from demandlake.sources import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("working_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and is then given a temporary folder.
+    Only a local session may leave it unset, and then works inside its warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="demandlake-")
+        folder = _unused_path(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+        paths.make_temporary_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one. It lasts until the application exits."""
-    folder = f"{shared_folder(spark).rstrip('/')}/demandlake-{label}-{uuid.uuid4().hex}"
-    paths.make_temporary_folder(spark, folder)
+def new_folder(spark: SparkSession, label: str, *, scoped: bool = True) -> str:
+    """A new folder inside the shared one.
+
+    It goes when the enclosing ``working_scope`` ends. Outside any, or if not ``scoped``, it lasts
+    until the application exits.
+    """
+    folder = _unused_path(shared_folder(spark), label)
+    remove = paths.make_temporary_folder(spark, folder)
+    if scoped and (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Remove the working tables made inside a block when it ends. Scopes may be nested."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def releases_working_tables(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result and then remove the working tables that led to it.
+
+    The job's first argument must be a DataFrame or the session.
+    """
+
+    @wraps(job)
+    def run(first: DataFrame | SparkSession, *args, **kwargs) -> DataFrame:
+        spark = first.sparkSession if isinstance(first, DataFrame) else first
+        folder = new_folder(spark, job.__name__.strip("_"))
+        with working_scope():
+            return _store(job(first, *args, **kwargs), folder)
+
+    return run
+
+
 def materialize(rows: DataFrame, label: str, **options: int | str) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and read that back.
 
     Like ``checkpoint()`` this cuts the lineage. It also lets later steps prune columns, and gives
     the planner the table's true size, so that it is broadcast only if it really is small.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, label)}/rows"
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, label), **options)
 
 
 @contextmanager
@@ -57,3 +88,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str, **options: int | str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/demandlake-{label}-{uuid.uuid4().hex}"
