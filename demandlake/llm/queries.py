@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.llm import (
+    embedding_dedup,
     line_dedup,
+    minhash,
     mixing,
     packing,
     quality_rules,
     secret_scan,
+    suffix_dedup,
     token_store,
     warc,
 )
@@ -23,6 +26,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles at a similarity of 0.8."""
+    similarity = minhash.Similarity(shingle_words=4)
+    return minhash.near_duplicate_groups(read_table(spark, data_dir), similarity)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("spans", nothing, lambda total, span: total + span.end - span.start)
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and whether the standard policy keeps it."""
     ledger = materialize(quality_rules.rule_ledger(read_table(spark, data_dir)), "ledger")
@@ -77,6 +99,11 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_boilerplate_lines(docs)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.98."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a web archive, and describe each record as read back from it."""
     folder = new_folder(spark, "archive")

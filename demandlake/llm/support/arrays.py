@@ -11,12 +11,6 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``range(start, start + length)`` for every pair, concatenated."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -38,3 +32,20 @@ def from_binary(column: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarra
     ends = np.frombuffer(ends, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]].view(dtype)
     return values, (ends - ends[0]) // values.itemsize
+
+
+def hash_groups(values: np.ndarray) -> np.ndarray:
+    """From 64-bit integers of shape (rows, groups, width), one key per row and group.
+
+    Equal values give different keys in different groups.
+    """
+    keys = scramble(np.arange(1, values.shape[1] + 1, dtype=np.uint64))
+    for at in range(values.shape[2]):
+        keys = scramble(keys + values[:, :, at].astype(np.uint64))
+    return keys.view(np.int64)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """An Arrow column with one list per row of a matrix."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.reshape(-1))

@@ -17,27 +17,29 @@ MAX_BROADCAST_ROWS = 500_000
 def join_facts(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Give rows the narrow facts of their key, by an inner or a left join.
+    """Give rows the stored facts of their key, by an inner or a left join.
 
-    ``facts`` has one row per key, whose ``weight`` column says how many rows have that key. The
-    heaviest keys, never more than ``MAX_HOT_KEYS``, are broadcast and their rows skip the shuffle.
-    So a shuffled key has few rows, or less than one in ``MAX_HOT_KEYS`` of them. Both inputs are
-    read more than once and should be cheap to scan.
+    ``facts`` has one row per key, whose ``weight`` column says how many rows have that key. If it
+    is too large to broadcast, only the heaviest keys are, never more than ``MAX_HOT_KEYS``, and
+    their rows skip the shuffle. So a shuffled key has few rows, or less than one in
+    ``MAX_HOT_KEYS`` of them. ``rows`` is then read twice and should be cheap to scan.
     """
     keys = list(keys)
+    if _fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), keys, how)
     heavy = facts.where(F.col(weight) >= HOT_KEY_ROWS)
     hot = F.broadcast(heavy.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS))
     others = rows.join(hot, keys, "left_anti").join(facts, keys, how)
     return rows.join(hot, keys).unionByName(others)
 
 
-def build_side(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows, unique by key, as the hashed side of a join with texts.
+def build_side(facts: DataFrame) -> DataFrame:
+    """Mark a stored table, unique by key, as the hashed side of a join with texts.
 
-    It is counted, and broadcast up to ``MAX_BROADCAST_ROWS`` so that the texts stay where they
-    are. Beyond that they are shuffled, but not sorted.
+    If it is measured to be small it is broadcast, so that the texts stay where they are.
+    Otherwise they are shuffled, but not sorted.
     """
-    return narrow.hint("broadcast" if narrow.count() <= MAX_BROADCAST_ROWS else "shuffle_hash")
+    return facts.hint("broadcast" if _fits_broadcast(facts) else "shuffle_hash")
 
 
 def row_key(*content: Column | str) -> Column:
@@ -84,3 +86,10 @@ def total_before(
 def hash_bucket(rows: DataFrame, name: str) -> Column:
     """The leading bits of a 64-bit hash column: several even, ordered buckets per task."""
     return F.shiftright(name, 61 - shuffle_partitions(rows.sparkSession).bit_length())
+
+
+def _fits_broadcast(facts: DataFrame) -> bool:
+    """Count a table's rows; four elements of an array column weigh as much as a row."""
+    arrays = [name for name, kind in facts.dtypes if kind.startswith("array")]
+    size = sum((F.coalesce(F.array_size(name), F.lit(0)) / 4 for name in arrays), F.lit(1))
+    return (facts.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_ROWS

@@ -5,8 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -59,18 +58,30 @@ def map_groups(
     must be integers and not null.
     """
 
+    def one_by_one(table: pa.Table) -> Columns:
+        bounds = pairwise([*_group_starts(table, keys), len(table)])
+        return stack([function(table.slice(start, stop - start)) for start, stop in bounds])
+
+    return map_whole_groups(rows, keys, one_by_one, schema)
+
+
+def map_whole_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``function`` to tables of one or more whole groups, which must be of bounded size."""
+
     def run(batches: Batches) -> Iterator[Columns]:
-        results = []
-        for _, parts in groupby(_key_runs(batches, keys), itemgetter(0)):
-            results.append(function(pa.Table.from_batches([part for _, part in parts])))
-            if len(results) == _GROUPS_PER_BATCH:
-                yield stack(results)
-                results = []
-        if results:
-            yield stack(results)
+        unfinished: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*unfinished, batch])
+            last_start = _group_starts(table, keys)[-1]
+            unfinished = table.slice(last_start).to_batches()
+            if last_start:
+                yield function(table.slice(0, last_start))
+        if unfinished:
+            yield function(pa.Table.from_batches(unfinished))
 
-    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return map_partitions(dealt.sortWithinPartitions(*keys), run, schema)
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
 def slices(batches: Batches, by: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -92,12 +103,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _key_runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
-    for batch in filter(len, batches):
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, stop in pairwise([0, *changes, len(values)]):
-            yield values[start].tolist(), batch.slice(start, stop - start)
+def _group_starts(table: pa.Table, keys: Sequence[str]) -> list[int]:
+    values = np.column_stack([table[key].to_numpy() for key in keys])
+    return [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]
 
 
 def _ship_modules(spark: SparkSession) -> None:
