@@ -27,7 +27,7 @@ from demandlake.llm.shingles import overlaps, shingle_sets, signatures
 from demandlake.llm.support.arrays import hash_groups, to_lists
 from demandlake.llm.support.components import LINK_SCHEMA, connected_components, spanning_stars
 from demandlake.llm.support.copies import distinct_texts, text_digest
-from demandlake.llm.support.joins import join_facts
+from demandlake.llm.support.joins import join_facts, skew_join
 from demandlake.llm.support.tasks import Columns, map_groups, map_slices
 from demandlake.llm.support.tiles import TILE_KEYS, deal_tiles, tile_sides
 from demandlake.sources.scratch import materialize, releases_working_tables
@@ -128,7 +128,7 @@ def _star_edges(sketches: DataFrame) -> DataFrame:
     """The distinct pairs of a ``node`` and the ``hub`` of one of its buckets."""
     members = sketches.where("n_shingles > 0").select("node", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    edges = join_facts(members, materialize(hubs.where("n > 1"), "hubs"), ["bucket"], "n")
+    edges = skew_join(members, materialize(hubs.where("n > 1"), "hubs"), ["bucket"], "n")
     return edges.where("node != hub").select("node", "hub").distinct()
 
 

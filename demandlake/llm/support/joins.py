@@ -17,16 +17,22 @@ MAX_BROADCAST_ROWS = 500_000
 def join_facts(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
 ) -> DataFrame:
-    """Give rows the stored facts of their key, by an inner or a left join.
+    """Give rows the stored facts of their key: by broadcast if they are few, else ``skew_join``."""
+    if _fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return skew_join(rows, facts, keys, weight, how)
+
+
+def skew_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a large table that has one row per key.
 
-    ``facts`` has one row per key, whose ``weight`` column says how many rows have that key. If it
-    is too large to broadcast, only the heaviest keys are, never more than ``MAX_HOT_KEYS``, and
-    their rows skip the shuffle. So a shuffled key has few rows, or less than one in
-    ``MAX_HOT_KEYS`` of them. ``rows`` is then read twice and should be cheap to scan.
+    Its ``weight`` column says how many rows have that key. The heaviest keys, never more than
+    ``MAX_HOT_KEYS``, are broadcast and their rows skip the shuffle. So a shuffled key has few rows,
+    or less than one in ``MAX_HOT_KEYS`` of them. Both inputs are read twice.
     """
     keys = list(keys)
-    if _fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), keys, how)
     heavy = facts.where(F.col(weight) >= HOT_KEY_ROWS)
     hot = F.broadcast(heavy.orderBy(F.desc(weight), *keys).limit(MAX_HOT_KEYS))
     others = rows.join(hot, keys, "left_anti").join(facts, keys, how)
