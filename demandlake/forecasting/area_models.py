@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlake.forecasting.settings import Boosting
@@ -26,7 +25,7 @@ from demandlake.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 _ENSEMBLE_SCHEMA = (
-    "area_id BIGINT, shard BIGINT, tree_count BIGINT, base DOUBLE, "
+    "area_id BIGINT, tree_count BIGINT, base DOUBLE, "
     "feature ARRAY<TINYINT>, threshold ARRAY<DOUBLE>, leaf_value ARRAY<DOUBLE>"
 )
 _NODE_ARRAYS = ("feature", "threshold", "leaf_value")
@@ -51,18 +50,16 @@ class AreaModels:
     def fit(cls, rows: DataFrame, boosting: Boosting) -> AreaModels:
         """Fit ``demand_mw`` on the features, for each area from its own rows alone.
 
-        An area with more than ``boosting.shard_rows`` rows is dealt into shards that are fitted
-        in separate tasks. Every row is used, and the shards' predictions are averaged.
+        An area gets one model of all its rows, of which the calendar allows 8,784 a year.
         """
 
-        def fit_shard(shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by("ts")
-            demand = shard["demand_mw"].to_numpy()
-            ensemble = fit_ensemble(_matrix(shard, FEATURES), demand, boosting)
+        def fit_area(area: pa.Table) -> pa.Table:
+            area = area.sort_by("ts")
+            demand = area["demand_mw"].to_numpy()
+            ensemble = fit_ensemble(_matrix(area, FEATURES), demand, boosting)
             return pa.table(
                 {
-                    "area_id": shard["area_id"][:1],
-                    "shard": shard["shard"][:1],
+                    "area_id": area["area_id"][:1],
                     "tree_count": [boosting.trees],
                     "base": [ensemble.base],
                     "feature": [ensemble.feature.astype(np.int8).ravel()],
@@ -71,9 +68,8 @@ class AreaModels:
                 }
             )
 
-        shards = _deal_shards(rows.select("area_id", "ts", "demand_mw", *FEATURES), boosting)
-        grouped = spread(shards, "area_id", "shard").groupBy("area_id", "shard")
-        fitted = grouped.applyInArrow(fit_shard, _ENSEMBLE_SCHEMA)
+        areas = spread(rows.select("area_id", "ts", "demand_mw", *FEATURES), "area_id")
+        fitted = areas.groupBy("area_id").applyInArrow(fit_area, _ENSEMBLE_SCHEMA)
         return cls(materialize(fitted, "ensembles", **_ENSEMBLE_FILES))
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -86,12 +82,11 @@ class AreaModels:
         schema = StructType([rows.schema[name] for name in kept])
         schema.add("predicted_demand_mw", "double")
 
-        def score_area(area_rows: pa.Table, shards: pa.Table) -> pa.Table:
-            if not (area_rows.num_rows and shards.num_rows):
+        def score_area(area_rows: pa.Table, model: pa.Table) -> pa.Table:
+            if not (area_rows.num_rows and model.num_rows):
                 return pa.table({})
             x = _matrix(area_rows, features)
-            mean = np.mean([apply_ensemble(shard, x) for shard in _ensembles(shards)], axis=0)
-            predicted = pa.array(mean, mask=np.isnan(x).any(axis=1))
+            predicted = pa.array(apply_ensemble(_ensemble(model), x), mask=np.isnan(x).any(axis=1))
             return area_rows.select(kept).append_column("predicted_demand_mw", predicted)
 
         inputs = rows.select(*dict.fromkeys(["area_id", *kept, *features]))
@@ -115,25 +110,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def _deal_shards(rows: DataFrame, boosting: Boosting) -> DataFrame:
-    shard_count = F.ceil(F.count("*") / boosting.shard_rows).alias("shard_count")
-    oversized = rows.groupBy("area_id").agg(shard_count).where(F.col("shard_count") > 1)
-    shard = F.zeroifnull(F.pmod(F.xxhash64("ts", F.lit(boosting.seed)), "shard_count"))
-    return rows.join(materialize(oversized, "oversized"), "area_id", "left").select(
-        *rows.columns, shard.alias("shard")
-    )
-
-
 def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in features], dtype=float).T
 
 
-def _ensembles(shards: pa.Table) -> list[Ensemble]:
-    shards = shards.sort_by("shard")
-    return [
-        Ensemble(
-            shards["base"][row].as_py(),
-            *(shards[name][row].values.to_numpy().reshape(trees, -1) for name in _NODE_ARRAYS),
-        )
-        for row, trees in enumerate(shards["tree_count"].to_pylist())
-    ]
+def _ensemble(model: pa.Table) -> Ensemble:
+    if model.num_rows != 1:
+        raise ValueError(f"Area {model['area_id'][0]} has {model.num_rows} models; train it again")
+    trees = model["tree_count"][0].as_py()
+    arrays = (model[name][0].values.to_numpy().reshape(trees, -1) for name in _NODE_ARRAYS)
+    return Ensemble(model["base"][0].as_py(), *arrays)

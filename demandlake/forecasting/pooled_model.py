@@ -17,9 +17,9 @@ from demandlake.operators.splits import NotEnoughHistory
 from demandlake.operators.windows import AREA_HOUR
 from demandlake.sources.scratch import shared_folder
 
-# MLlib runs a job per tree level, and every task of it ships a full set of histograms. Small
-# inputs therefore get few tasks, and large ones as many as keep a partition cacheable.
-_FEWEST_ROWS_PER_TASK = 25_000
+# MLlib runs a job per tree level, and every task of it ships a full set of histograms. So tasks
+# grow as the square root of the rows, and faster only to keep a partition cacheable.
+_ROWS_OF_ONE_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -41,11 +41,9 @@ class PooledModel:
             raise NotEnoughHistory
         # Boosting checkpoints its running predictions there, which keeps their lineage short.
         shared_folder(spark)
-        tasks = max(
-            min(math.ceil(count / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-            math.ceil(count / _MOST_ROWS_PER_TASK),
-        )
-        # MLlib picks bin edges by position, so a fixed layout is what makes the seed repeatable.
+        tasks = math.ceil(max(math.sqrt(count / _ROWS_OF_ONE_TASK), count / _MOST_ROWS_PER_TASK))
+        # MLlib samples its bin edges by position. This layout follows from the rows alone, so the
+        # same rows and seed give the same model on every cluster.
         laid_out = rows.repartition(tasks, *AREA_HOUR).sortWithinPartitions(*AREA_HOUR)
         regressor = GBTRegressor(
             labelCol="demand_mw",

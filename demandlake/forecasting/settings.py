@@ -10,8 +10,8 @@ class Boosting:
     """Gradient-boosted regression trees on squared error.
 
     By default every area gets a model of its own, and all areas are fitted side by side in one
-    pass over the data. No task fits much more than ``shard_rows`` rows, which is 28 years of one
-    area. With ``pooled``, MLlib fits one model on the rows of all areas; it has no L2 penalty.
+    pass over the data. With ``pooled``, MLlib fits one model on the rows of all areas; it has no L2
+    penalty. Which of the two is used never depends on the size of the data.
     """
 
     learning_rate: float = 0.06
@@ -21,14 +21,11 @@ class Boosting:
     l2_penalty: float = 1.0
     bins: int = 255
     seed: int = 42
-    shard_rows: int = 250_000
     pooled: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= 6:
             raise ValueError(f"The depth must be from 1 to 6, not {self.depth}")
-        if not 1 <= self.shard_rows <= 500_000:
-            raise ValueError(f"A shard must hold from 1 to 500,000 rows, not {self.shard_rows}")
         if min(self.trees, self.min_leaf_rows) < 1 or self.bins < 2:
             raise ValueError("There must be at least one tree, one row per leaf and two bins")
         if min(self.learning_rate, self.l2_penalty) <= 0:

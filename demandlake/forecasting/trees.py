@@ -5,18 +5,18 @@ MLlib fits one model per job and cannot fit one per group, which is why this exi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from demandlake.forecasting.settings import Boosting
 
-# A tally holds a row count and a residual sum in one double, so that one histogram yields both.
-# Each row adds this unit plus its residual, scaled so that no sum of them exceeds a quarter unit.
-_ONE_ROW = 2.0**34
+# Residuals are scaled to whole numbers of this total size, so that all sums of them are exact.
+_RESIDUAL_UNITS = 2.0**48
 
 # Rows are handled in chunks whose temporary arrays fit in the processor's cache.
-_FITTING_CHUNK = 1024
+_FITTING_CHUNK = 4096
 _SCORING_CHUNK = 128
 
 
@@ -96,18 +96,20 @@ class _BinnedRows:
         bins = np.column_stack(list(map(np.searchsorted, edges, x.T))) + self.first_bin
         self.bins = bins.astype(np.min_scalar_type(len(self.edge)))
         self.row_start = np.arange(len(x)) * len(edges)
+        self.root_counts = self.left_totals(self.bins, 1, None)
 
-    def left_tallies(self, cells: np.ndarray, tally: np.ndarray, nodes: int) -> np.ndarray:
-        """By node and bin, the tally of the rows that a split there sends left.
+    def left_totals(self, cells: np.ndarray, nodes: int, values: np.ndarray | None) -> np.ndarray:
+        """By node and bin, the sum of ``values`` over the rows that a split there sends left.
 
-        ``cells`` holds some rows' bins, each moved up by the row's node times the number of bins.
+        Without values, the number of those rows. ``cells`` holds some rows' bins, each moved up by
+        the row's node times the number of bins.
         """
-        histogram = np.zeros((nodes, len(self.edge)))
+        histogram = np.zeros((nodes, len(self.edge)), np.int64)
         for chunk in _chunks(len(cells), _FITTING_CHUNK):
-            weights = np.repeat(tally[chunk], cells.shape[1])
+            weights = None if values is None else np.repeat(values[chunk], cells.shape[1])
             counted = np.bincount(cells[chunk].ravel(), weights, histogram.size)
-            histogram += counted.reshape(histogram.shape)
-        # Every feature's bins add up to the node's tally; taking that off restarts the running sum.
+            histogram += counted.reshape(histogram.shape).astype(np.int64, copy=False)
+        # Every feature's bins add up to the node's total; taking that off restarts the running sum.
         whole = histogram[:, self.first_bin[-1] :].sum(axis=1, keepdims=True)
         histogram[:, self.first_bin[1:]] -= whole
         return histogram.cumsum(axis=1, out=histogram)
@@ -128,44 +130,42 @@ def _grow_tree(
     binned: _BinnedRows, residual: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow one tree level by level. Return each node's split bin and each row's leaf."""
-    share = residual / (np.abs(residual).sum() or 1)
-    tally = _ONE_ROW + np.rint(share * (_ONE_ROW / 4))
+    units = np.rint(residual / (np.abs(residual).sum() or 1) * _RESIDUAL_UNITS)
     node = np.zeros(len(residual), dtype=np.intp)
-    left = binned.left_tallies(binned.bins, tally, 1)
+    counts, sums = binned.root_counts, binned.left_totals(binned.bins, 1, units)
     split_bins = []
     for level in range(boosting.depth):
         if level:
-            left = _child_tallies(binned, left, node, tally)
-        split = _best_splits(left, boosting)
+            counts, sums = _child_totals(binned, counts, sums, node, units)
+        split = _best_splits(counts, sums, boosting)
         row_bin = binned.bins.take(binned.row_start + binned.feature[split].take(node))
         node = 2 * node + (row_bin > split.take(node))
         split_bins.append(split)
     return np.concatenate(split_bins), node
 
 
-def _child_tallies(
-    binned: _BinnedRows, parent_left: np.ndarray, node: np.ndarray, tally: np.ndarray
-) -> np.ndarray:
-    """Count only the smaller child of each parent; its sibling is what remains of the parent."""
-    parents, width = parent_left.shape
+def _child_totals(
+    binned: _BinnedRows, counts: np.ndarray, sums: np.ndarray, node: np.ndarray, units: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Add up only the smaller child of each parent; its sibling is what remains of the parent."""
+    parents, width = counts.shape
     sizes = np.bincount(node, minlength=2 * parents).reshape(parents, 2)
     smaller = 2 * np.arange(parents) + sizes.argmin(axis=1)
-    parent = node >> 1
-    rows = np.flatnonzero(node == smaller.take(parent))
-    cells = binned.bins.take(rows, axis=0) + width * parent.take(rows)[:, None]
-    counted = binned.left_tallies(cells, tally.take(rows), parents)
-    left = np.empty((2 * parents, width))
-    left[smaller] = counted
-    left[smaller ^ 1] = parent_left - counted
-    return left
+    rows = np.flatnonzero(node == smaller.take(node >> 1))
+    cells = binned.bins.take(rows, axis=0) + width * (node.take(rows) >> 1)[:, None]
+    for of_parents, values in ((counts, None), (sums, units.take(rows))):
+        children = np.empty((2 * parents, width), np.int64)
+        children[smaller] = added = binned.left_totals(cells, parents, values)
+        children[smaller ^ 1] = of_parents - added
+        yield children
 
 
-def _best_splits(left: np.ndarray, boosting: Boosting) -> np.ndarray:
+def _best_splits(counts: np.ndarray, sums: np.ndarray, boosting: Boosting) -> np.ndarray:
     """Each node's best split bin, or the last bin, which sends all rows left, if none gains."""
-    left_rows = np.rint(left.astype(np.float32) / _ONE_ROW)
-    left_sum = (left - left_rows * _ONE_ROW).astype(np.float32)
-    right_rows, right_sum = left_rows[:, -1:] - left_rows, left_sum[:, -1:] - left_sum
-    penalty = boosting.l2_penalty
-    score = left_sum**2 / (left_rows + penalty) + right_sum**2 / (right_rows + penalty)
-    gain = (score - score[:, -1:]) * (np.minimum(left_rows, right_rows) >= boosting.min_leaf_rows)
+    score, allowed = 0, True
+    for rows, total in ((counts, sums), (counts[:, -1:] - counts, sums[:, -1:] - sums)):
+        rows, total = rows.astype(np.float32), total.astype(np.float32)
+        score += total**2 / (rows + boosting.l2_penalty)
+        allowed &= rows >= boosting.min_leaf_rows
+    gain = (score - score[:, -1:]) * allowed
     return np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), gain.shape[1] - 1)

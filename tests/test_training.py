@@ -1,12 +1,17 @@
 """The training protocol on small seasonal series. Tests of its mechanics use small models."""
 
+import json
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from demandlake.forecasting import experiments
+from demandlake.forecasting.area_models import AreaModels
 from demandlake.forecasting.forecaster import Forecaster, forecast_recursively
 from demandlake.forecasting.importance import permutation_importance, shuffled_variants
 from demandlake.forecasting.settings import Boosting
@@ -14,8 +19,10 @@ from demandlake.forecasting.training import Training
 from demandlake.operators.features import FEATURES, future_features
 from demandlake.operators.splits import Holdout, NotEnoughHistory
 from demandlake.plans.gold import write_training_results
+from demandlake.queries import models
 from demandlake.sources import outputs
-from tests.helpers import frame, hourly, rows_of, seasonal
+from tests import pooled_curve
+from tests.helpers import frame, hourly, rows_of, seasonal, sql_records
 
 HOLDOUT = Holdout(validation_days=10, test_days=10)
 PER_AREA = Boosting(trees=60)
@@ -99,11 +106,42 @@ def test_only_an_areas_own_earlier_rows_shape_its_model(spark, per_area):
     assert rows_of(retrained.bounds) == rows_of(original.bounds)[:1]
 
 
-def test_an_oversized_area_is_fitted_in_shards_of_all_its_rows(series):
-    sharded = Training(series, replace(PER_AREA, shard_rows=500), HOLDOUT)
-    shards = rows_of(sharded.model.ensembles, "area_id", "shard")
-    assert shards == [(area, shard) for area in (1, 2) for shard in range(3)]
-    assert all(gain > 0 for (gain,) in rows_of(sharded.metrics(), "mae_improvement_percent"))
+def test_a_very_long_area_gets_one_model_of_all_its_rows(spark):
+    hours = spark.range(600_000).selectExpr(
+        "1L AS area_id",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '1950-01-01') AS ts",
+        "IF(id % 24 > 17, 900D, 100D) + IF(id % 1000 = 0, 50, 0) AS demand_mw",
+        "id % 24 AS hour",
+        "IF(id % 1000 = 0, 1, 0) AS is_weekend",
+        *(f"0 AS {name}" for name in FEATURES if name not in ("hour", "is_weekend")),
+    )
+    model = AreaModels.fit(hours, Boosting(trees=1, depth=2, learning_rate=1, l2_penalty=1e-9))
+    (ensemble,) = model.ensembles.collect()
+    splits = [(FEATURES[n], at) for n, at in zip(ensemble.feature, ensemble.threshold)]
+    assert ensemble.base == pytest.approx(300.05)
+    assert splits[:2] == [("hour", 17.5), ("is_weekend", 0.5)]
+    assert [ensemble.base + step for step in ensemble.leaf_value[:2]] == pytest.approx([100, 150])
+
+
+def test_the_pooled_model_is_the_same_on_another_number_of_cores(spark, tmp_path):
+    cores = 2 if spark.sparkContext.defaultParallelism != 2 else 1
+    elsewhere = subprocess.run(
+        [sys.executable, "-m", pooled_curve.__name__, str(cores), str(tmp_path)],
+        cwd=Path(__file__).parents[1],
+        stdout=subprocess.PIPE,
+        check=True,
+        timeout=600,
+    )
+    errors = json.loads(elsewhere.stdout.splitlines()[-1])
+    assert pooled_curve.validation_errors(spark) == pytest.approx(errors, rel=1e-9)
+
+
+def test_the_learning_curve_query_has_a_point_per_tree(spark, sample_dir):
+    curve = models.boosting_learning_curve(spark, sample_dir, Boosting(trees=3)).collect()
+    areas = [area for area in sql_records("split_summary", sample_dir) if area["enough_history"]]
+    sizes = [sum(area[f"{split}_rows"] for area in areas) for split in ("train", "validation")]
+    assert [point[:3] for point in curve] == [(size, *sizes) for size in (1, 2, 3)]
+    assert curve[0].train_rmse_mw > curve[1].train_rmse_mw > curve[2].train_rmse_mw
 
 
 def test_training_fails_if_every_area_is_too_short(spark, folder):

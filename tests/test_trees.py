@@ -62,8 +62,8 @@ def test_scoring_matches_a_walk_down_each_tree(depth):
     assert apply_ensemble(ensemble, unseen) - ensemble.base == pytest.approx(expected)
 
 
-def test_no_leaf_is_too_small_even_in_the_largest_shard():
-    x = np.arange(500_000.0)[:, None] // [23, 24, 25] == 0
+def test_no_leaf_is_too_small_even_among_millions_of_rows():
+    x = np.arange(3_000_000.0)[:, None] // [23, 24, 25] == 0
     y = 1e6 * x[:, 0]
     ensemble = fit_ensemble(x.astype(float), y, Boosting(trees=1, depth=1))
     assert ensemble.feature.tolist() == [[1]]
@@ -76,9 +76,7 @@ def test_constant_demand_is_predicted_as_is(level):
     assert apply_ensemble(ensemble, x) == pytest.approx(level)
 
 
-@pytest.mark.parametrize(
-    "setting", [{"depth": 7}, {"trees": 0}, {"bins": 1}, {"l2_penalty": 0}, {"shard_rows": 10**7}]
-)
+@pytest.mark.parametrize("setting", [{"depth": 7}, {"trees": 0}, {"bins": 1}, {"l2_penalty": 0}])
 def test_unworkable_settings_are_refused(setting):
     with pytest.raises(ValueError):
         Boosting(**setting)
