@@ -34,8 +34,9 @@ def time_label(ts: Column | str) -> Column:
 
 
 def quantity_label(value: Column | str, places: int, unit: str) -> Column:
-    """``12,346 MW``: halves round to even and commas separate thousands."""
-    return F.concat(F.format_number(F.bround(value, places), places), F.lit(unit))
+    """``12,346 MW``: halves round to even, commas separate thousands, and -0.3 keeps its sign."""
+    sign = F.when(column(value) < 0, "-").otherwise("")
+    return F.concat(sign, F.format_number(F.bround(F.abs(value), places), places), F.lit(unit))
 
 
 def _month_name(ts: Column | str, pattern: str) -> Column:
