@@ -38,7 +38,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     changed = F.col("n_lines_dropped") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(~changed | F.col("text").rlike(WORD)).select(F.inline(F.array(row)))
+    remaining = cleaned.where(~changed | F.col("text").rlike(WORD))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
