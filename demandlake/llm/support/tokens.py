@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +16,18 @@ from demandlake.llm.support.words import split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 600_000
 
-_WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " It's 12\tsmall  Words,\r\n\nnaïve (really) 'tis\x0b- so\x0c! "
+_WORDS_PER_CALL = 500
+_PROBE = " It's 12\tsmall  WORDS,\r\n\nnaïve (Really) 'tis\x0b- so\x0c! " + " ".join(
+    f"End{mark} in{mark}side" for mark in string.punctuation
+)
+
+_PUNCTUATION, _SMALL, _CAPITAL = 1, 2, 3
+_BYTE_KINDS = bytes(
+    _PUNCTUATION * (char in string.punctuation)
+    + _SMALL * (char in string.ascii_lowercase)
+    + _CAPITAL * (char in string.ascii_uppercase)
+    for char in map(chr, range(256))
+)
 
 
 def vocabulary_path(path: str | None, default_name: str = DEFAULT_TOKENIZER) -> str:
@@ -29,8 +40,9 @@ def vocabulary_path(path: str | None, default_name: str = DEFAULT_TOKENIZER) ->
 class Encoder:
     """Gives the library's ids, without added special tokens, for whole columns of text.
 
-    A tokenizer that drops white space encodes each word on its own. Then only words not seen
-    lately go through the library, which is several times faster. Others get the whole texts.
+    Some tokenizers ignore case and white space, and encode each word and the punctuation after it
+    on their own. If a probe shows that, only words not seen lately go through the library, which is
+    several times faster. Other tokenizers get the whole texts.
     """
 
     def __init__(self, path: str):
@@ -38,20 +50,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode() for token in added]
         self._known: dict[str, bytes] = {}
-        word_by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._ignores_spacing = word_by_word == self._ids(_SPACING_PROBE)
+        probed, _ = self._encode_by_word(pa.array([_PROBE]))
+        self._goes_by_word = probed.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end_id``, and the offsets of the texts.
 
         A null text counts as empty.
         """
-        if self._ignores_spacing:
-            words = split_words(texts)
-            encoded = self._encode_words(words.vocabulary).take(words.codes)
-            ids, word_offsets = from_binary(encoded, "<u4")
-            offsets = word_offsets[words.offsets]
+        if self._goes_by_word:
+            ids, offsets = self._encode_by_word(texts)
         else:
             each = [np.array(self._ids(text or ""), "<u4") for text in texts.to_pylist()]
             ids, offsets = np.concatenate(each), offsets_of([len(row) for row in each])
@@ -60,6 +71,17 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = from_binary(texts)
+        content = data.tobytes()
+        # Added tokens are matched literally, so text that spells one out must stay as it is.
+        if not any(token in content for token in self._added_tokens):
+            texts = _with_fewer_spellings(content, offsets)
+        words = split_words(texts)
+        encoded = self._encode_words(words.vocabulary).take(words.codes)
+        ids, word_offsets = from_binary(encoded, "<u4")
+        return ids, word_offsets[words.offsets]
+
     def _encode_words(self, words: list[str]) -> pa.Array:
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
@@ -89,3 +111,16 @@ def id_type(path: str, end_id: int) -> str:
     """The narrowest NumPy type that holds a vocabulary's ids and the end id."""
     largest = max(end_id, *Tokenizer.from_file(path).get_vocab().values())
     return "<u2" if largest < 1 << 16 else "<u4"
+
+
+def _with_fewer_spellings(content: bytes, offsets: np.ndarray) -> pa.Array:
+    """Texts with A to Z in lower case, and a blank between those letters and punctuation after them.
+
+    A capital before a non-ASCII character stays, as the two might compose otherwise in lower case.
+    """
+    data = np.frombuffer(content, np.uint8).copy()
+    kinds = np.frombuffer(content.translate(_BYTE_KINDS), np.uint8)
+    data[np.flatnonzero((kinds[:-1] == _CAPITAL) & (data[1:] < 128))] += ord("a") - ord("A")
+    cuts = np.flatnonzero((kinds[:-1] >= _SMALL) & (kinds[1:] == _PUNCTUATION)) + 1
+    spaced = np.insert(data, cuts, ord(" "))
+    return to_binary(spaced, offsets + np.searchsorted(cuts, offsets)).view(pa.string())

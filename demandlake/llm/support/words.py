@@ -26,7 +26,10 @@ def split_words(texts: pa.Array) -> Words:
     """Split texts and number their distinct words, so that work per word is done once."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     flat = parts.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    encoded = flat.filter(is_word).dictionary_encode()
-    offsets = offsets_of(is_word)[offsets_of(parts.value_lengths().to_numpy())]
-    return Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), offsets)
+    # White space at either end of a text leaves an empty part there.
+    blanks = np.flatnonzero(pc.binary_length(flat).to_numpy() == 0)
+    offsets = offsets_of(parts.value_lengths().to_numpy())
+    encoded = flat.dictionary_encode()
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    codes = np.delete(encoded.indices.to_numpy(), blanks)
+    return Words(vocabulary, codes, offsets - np.searchsorted(blanks, offsets))
