@@ -15,7 +15,7 @@ from demandlake.llm.minhash import drop_near_duplicates
 from demandlake.llm.mixing import mix_sources
 from demandlake.llm.packing import pack_documents
 from demandlake.llm.quality_rules import keep_passing
-from demandlake.llm.queries import piece_digests, read_table
+from demandlake.llm.queries import read_table
 from demandlake.llm.recipe import SEQUENCE_END_ID, mixture_levels
 from demandlake.llm.support.words import WORD
 from demandlake.sources.scratch import releases_working_tables
@@ -56,8 +56,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 4096 that each hold the mixture; one row per piece."""
-    return piece_digests(pack_documents(docs, end_id=SEQUENCE_END_ID))
+    """Place all tokens in sequences of 4096 that each hold the mixture.
+
+    One row per piece, with its ids and their checksum; ``assemble_sequences`` joins them up.
+    """
+    return pack_documents(docs, end_id=SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -73,11 +76,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = releases_working_tables(stage)(spark, docs, sf_dir)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _with_whole_row(docs: DataFrame) -> DataFrame:
-    """The columns that operators read, and the whole ``row``, whose names cannot clash with theirs."""
+    """The columns that operators read, and the whole ``row``, safe from the columns they add."""
     return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
