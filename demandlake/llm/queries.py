@@ -56,7 +56,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of shaped ones."""
 
     def count(kind: str) -> Column:
         of_kind = F.filter("secrets", lambda span: span.kind == kind)
@@ -82,11 +82,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
-    return piece_digests(packing.pack_documents(read_table(spark, data_dir), end_id=SEQUENCE_END_ID))
-
-
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+    pieces = packing.pack_documents(read_table(spark, data_dir), end_id=SEQUENCE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
