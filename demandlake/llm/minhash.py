@@ -168,7 +168,7 @@ def _links_among_spokes(
         F.when(stray, stray_blocks + main_blocks).otherwise(stray_blocks),
     )
     keys = ["hub", *TILE_KEYS]
-    members = tiles.select(*keys, "block", "node", "root").join(texts.select("node", "text"), "node")
+    members = tiles.join(texts, "node").select(*keys, "block", "root", "text")
     return map_groups(members, keys, partial(_compare_tile, similarity), LINK_SCHEMA)
 
 

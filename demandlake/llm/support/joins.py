@@ -50,7 +50,8 @@ def build_side(facts: DataFrame) -> DataFrame:
 
 def row_key(*content: Column | str) -> Column:
     """Identifies a document, even if its id is null or shared. Repeated rows get the same key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("hash"))
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(*content).alias("hash"))
 
 
 def attach(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:

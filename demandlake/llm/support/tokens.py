@@ -114,7 +114,7 @@ def id_type(path: str, end_id: int) -> str:
 
 
 def _with_fewer_spellings(content: bytes, offsets: np.ndarray) -> pa.Array:
-    """Texts with A to Z in lower case, and a blank between those letters and punctuation after them.
+    """Texts with A to Z in lower case, and a blank between those letters and punctuation.
 
     A capital before a non-ASCII character stays, as the two might compose otherwise in lower case.
     """

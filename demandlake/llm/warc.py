@@ -125,7 +125,8 @@ def _write_bundles(
             page = Capture(row["page_id"], row["url"], row["sha1"])
             first = row["original"] or row
             original = Capture(first["page_id"], first["url"], row["sha1"])
-            record = format_record(page, row["payload"], date, None if original == page else original)
+            revisited = None if original == page else original
+            record = format_record(page, row["payload"], date, revisited)
             places.append((page.record_id, page.page_id, *bundle.add(record), len(record)))
             if bundle.compressed_bytes >= bundle_bytes:
                 break

@@ -5,13 +5,14 @@ from tests.llm.corpus import doc, odd_documents, sql_rows, table, with_clashing_
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):
-    expected = sql_rows("texts_without_boilerplate", documents=queries.read_table(spark, sample_dir))
+    docs = queries.read_table(spark, sample_dir)
+    expected = sql_rows("texts_without_boilerplate", documents=docs)
     assert_same_rows(queries.texts_without_boilerplate(spark, sample_dir), expected)
     assert any(dropped for *_, dropped in expected)
 
 
 def test_frequency_is_relative_to_the_host(spark):
-    small = [("https://www.Small.example/a", "Menu\nx\n\n Menu\r"), ("http://small.example", "Menu")]
+    small = [("https://www.Small.example", "Menu\nx\n\n Menu\r"), ("http://small.example", "Menu")]
     texts = ["Menu\nMenu\nMenu", "Menu\ny", "z", None]
     large = [("https://large.example/", text) for text in texts]
     rows = [(n, *page) for n, page in enumerate([*small, *large, ("no url", "Menu")])]
@@ -26,7 +27,7 @@ def test_frequency_is_relative_to_the_host(spark):
 
 def test_odd_rows_and_hot_lines(spark, as_if_large):
     pages = [
-        doc(n % 7 or None, f"Home\n\nstory {n % 20}\nfooter {n % 4}", source=["a", "b", None][n % 3])
+        doc(n % 7 or None, f"Home\n\nstory {n % 20}\nend {n % 4}", source=["a", "b", None][n % 3])
         for n in range(90)
     ]
     docs = table(spark, pages + odd_documents())

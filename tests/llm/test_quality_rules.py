@@ -54,8 +54,8 @@ def test_the_query_measures_right_and_agrees_with_the_labels(spark, sample_dir):
 
     good = {doc_id: bool(quality) for doc_id, quality, _ in sample_rows(sample_dir, "labels")}
     rows = verdicts.collect()
-    agreed = [row.kept == good[row.doc_id] for row in rows if row.doc_id in good and row.n_words >= 50]
-    assert sum(agreed) >= 0.97 * len(agreed)
+    judged = [row for row in rows if row.doc_id in good and row.n_words >= 50]
+    assert sum(row.kept == good[row.doc_id] for row in judged) >= 0.97 * len(judged)
     assert not any(row.kept and row.base_failed for row in rows)
 
 

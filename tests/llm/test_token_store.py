@@ -55,9 +55,11 @@ def test_no_documents_give_an_empty_store(spark, folder):
     assert token_store.read_tokens(spark, folder).collect() == []
 
 
-@pytest.mark.parametrize("count", [1, 31, 33, BLOCK_TOKENS, BLOCK_TOKENS + 1, 129 * BLOCK_TOKENS - 5])
-def test_the_coder_round_trips(count):
-    for ids in (skewed_ids(count), np.full(count, 7, "<u4"), np.arange(count, dtype="<u4") % 99_991):
+@pytest.mark.parametrize("blocks, rest", [(0, 1), (0, 31), (0, 33), (1, 0), (1, 1), (129, -5)])
+def test_the_coder_round_trips(blocks, rest):
+    count = blocks * BLOCK_TOKENS + rest
+    constant, even = np.full(count, 7, "<u4"), np.arange(count, dtype="<u4") % 99_991
+    for ids in (skewed_ids(count), constant, even):
         assert np.array_equal(Shard(pa.BufferReader(shard_of(ids))).read(0, count), ids)
 
 
