@@ -148,14 +148,14 @@ def peak_hour_frequency(daily: DataFrame) -> DataFrame:
     return counts.withColumn("share_percent", percent_of(F.col("peak_days"), all_days))
 
 
-def weekend_shape_gap(profile: DataFrame) -> DataFrame:
+def weekend_shape_gap(series: DataFrame) -> DataFrame:
     """The weekday and weekend load shapes side by side, and how much lower the weekend runs."""
 
     def mean_on(kind: str) -> Column:
-        return F.max(F.when(F.col("day_type") == kind, F.col("average_demand_mw")))
+        return F.avg(F.when(day_type("ts") == kind, F.col("demand_mw")))
 
     return (
-        profile.groupBy("area_id", "hour_of_day")
+        series.groupBy("area_id", F.hour("ts").alias("hour_of_day"))
         .agg(mean_on("Weekday").alias("weekday_mw"), mean_on("Weekend").alias("weekend_mw"))
         .withColumn("gap_mw", F.col("weekday_mw") - F.col("weekend_mw"))
         .withColumn("gap_percent", percent_of(F.col("gap_mw"), F.col("weekday_mw")))

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from demandlake.operators import scoring
 from demandlake.operators.series import next_hours
-from demandlake.operators.splits import TEST, VALIDATION, Holdout, holdout_tail, in_split
+from demandlake.operators.splits import (
+    TEST,
+    VALIDATION,
+    Holdout,
+    holdout_rows,
+    holdout_tail,
+    in_split,
+)
 from demandlake.operators.windows import AREA_HOUR
 
 
@@ -41,8 +48,9 @@ def residual_bounds(
     series: DataFrame, predictions: DataFrame, holdout: Holdout = Holdout()
 ) -> DataFrame:
     """Each area's 90% residual bounds, from the predictions for its validation period."""
-    scored = scored_holdout(series, predictions, holdout)
-    return scoring.residual_bounds(scored.where(in_split(VALIDATION)))
+    latest = holdout_rows(_line_up(series, predictions, "left"), holdout)
+    scored = in_split(VALIDATION) & F.col("predicted_demand_mw").isNotNull()
+    return scoring.residual_bounds(latest.where(scored))
 
 
 def upcoming_forecast(series: DataFrame, predictions: DataFrame) -> DataFrame:

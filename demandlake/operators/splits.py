@@ -100,6 +100,13 @@ def label_splits(series: DataFrame, calendar: DataFrame, holdout: Holdout = Hold
     )
 
 
+def holdout_rows(series: DataFrame, holdout: Holdout = Holdout(), lead_in: int = 0) -> DataFrame:
+    """Every validation and test row with its ``split``, led in by ``lead_in`` or more dates."""
+    last_date = date_of(F.max("ts").over(Window.partitionBy(*AREA)))
+    latest = latest_dates(series, holdout.days + lead_in)
+    return latest.withColumn("split", holdout.split_of(date_of("ts"), last_date))
+
+
 def holdout_tail(series: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     """The end of each series, for work that scores the held-out days and trains nothing.
 
@@ -107,12 +114,10 @@ def holdout_tail(series: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     ``baseline_demand_mw``, the demand 168 rows earlier. Before them come just enough train rows to
     make those columns right, and to hold one that is past the warm-up if the series has any.
     """
-    area = Window.partitionBy(*AREA)
-    by_time = area.orderBy("ts")
-    return latest_dates(series, holdout.days + WARMUP_ROWS + 1).withColumns(
+    by_time = Window.partitionBy(*AREA).orderBy("ts")
+    return holdout_rows(series, holdout, lead_in=WARMUP_ROWS + 1).withColumns(
         {
             "past_warmup": F.row_number().over(by_time) > WARMUP_ROWS,
             "baseline_demand_mw": F.lag("demand_mw", WEEK).over(by_time),
-            "split": holdout.split_of(date_of("ts"), date_of(F.max("ts").over(area))),
         }
     )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandlake.functions.clock import date_of
 from demandlake.operators import dashboard, panels, published
 from demandlake.operators.marts import daily_demand
 from demandlake.queries import inputs, marts
@@ -13,6 +15,8 @@ from demandlake.queries import inputs, marts
 
 def kpi_strip(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Four rounded figures per area from 90 days before ``as_of``, by default the newest date."""
+    # Only a date that is known when the query is planned can be pushed into the scan.
+    as_of = as_of or inputs.demand(spark, data_dir).agg(date_of(F.max("ts"))).first()[0]
     return panels.kpi_strip(marts.daily_demand(spark, data_dir), as_of)
 
 

@@ -55,4 +55,4 @@ def peak_hour_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekend_shape_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each area's weekend demand lies below its weekday demand, hour by hour."""
-    return marts.weekend_shape_gap(hourly_profile(spark, data_dir))
+    return marts.weekend_shape_gap(inputs.demand(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators import dashboard, quality, sketches
+from demandlake.operators.series import hourly_series
 from demandlake.queries import inputs
 from demandlake.sources import outputs
 from demandlake.sources.scratch import new_folder
@@ -39,7 +40,8 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing hours grouped into runs, which tells a lost hour from a long outage."""
-    return quality.outage_spans(inputs.demand(spark, data_dir))
+    readings = HOURLY_READINGS.read(spark, data_dir).drop("market_demand_mw")
+    return quality.outage_spans(readings, hourly_series)
 
 
 def lag_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
