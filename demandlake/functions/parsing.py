@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_DATE = "yyyy-MM-dd"
+
 # Spark's casts alone accept too much: 'NaN' and '12d' as numbers, '2025' as a date.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
@@ -29,9 +31,12 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
-def parse_date(text: Column) -> Column:
-    """A real date written ``yyyy-MM-dd``, with optional surrounding spaces, else null."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
+    """A real date written in a Spark date pattern, with optional surrounding spaces, else null."""
+    if date_format == ISO_DATE:
+        return F.when(text.rlike(_DATE), text.try_cast("date"))
+    date = F.try_to_date(F.trim(text), date_format)
+    return F.when(F.year(date).between(1, 9999), date)
 
 
 def split_lines(text: Column) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.functions.clock import HOURS_PER_DAY, date_of, plus_hours
-from demandlake.functions.parsing import parse_date, parse_number, parsed_once
+from demandlake.functions.parsing import ISO_DATE, parse_date, parse_number, parsed_once
 from demandlake.operators.windows import AREA_HOUR, keep_winners
+from demandlake.sources.scratch import materialize, releases_working_tables
 
 # Which of an hour's valid lines wins. '_' sorts after '.', so by source an annual report
 # (hourly_2025.csv) outranks the current one (hourly.csv).
@@ -20,10 +21,10 @@ MEASURES = ("market_demand_mw", "demand_mw")
 SILVER_COLUMNS = (*AREA_HOUR, "date", "hour", *MEASURES, "source_url")
 
 
-def typed_lines(bronze: DataFrame) -> DataFrame:
+def typed_lines(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Add ``date``, ``hour`` and both measures to every line; an unreadable value gives null."""
     typed = parsed_once(
-        date=parse_date(F.col("date_text")),
+        date=parse_date(F.col("date_text"), date_format),
         hour=parse_number(F.col("hour_text")),
         market_demand_mw=parse_number(F.col("market_text")),
         demand_mw=parse_number(F.col("demand_text")),
@@ -31,46 +32,46 @@ def typed_lines(bronze: DataFrame) -> DataFrame:
     return bronze.select("*", typed)
 
 
-def rejected_lines(bronze: DataFrame) -> DataFrame:
+def rejected_lines(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Each distinct line that cleaning drops, with the first check it fails as ``reason``."""
-    checked = typed_lines(bronze).select(*bronze.columns, _first_failed_check().alias("reason"))
+    typed = typed_lines(bronze, date_format)
+    checked = typed.select(*bronze.columns, _first_failed_check().alias("reason"))
     return checked.where(F.col("reason").isNotNull()).distinct()
 
 
-def valid_lines(bronze: DataFrame) -> DataFrame:
+def valid_lines(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """The lines that pass every check. Reports number hours 1 to 24; ``ts`` is the hour's start."""
-    typed = typed_lines(bronze).where(_first_failed_check().isNull())
-    hour = F.when(_hour_in_range(), F.col("hour").try_cast("int"))
-    return typed.select("area_id", plus_hours("date", hour - 1).alias("ts"), *MEASURES, *BY_SOURCE)
+    typed = typed_lines(bronze, date_format).where(_first_failed_check().isNull())
+    return typed.select("area_id", _hour_start().alias("ts"), *MEASURES, *BY_SOURCE)
 
 
-def silver_rows(bronze: DataFrame, precedence: Sequence[str] = BY_SOURCE) -> DataFrame:
+def silver_rows(
+    bronze: DataFrame, precedence: Sequence[str] = BY_SOURCE, date_format: str = ISO_DATE
+) -> DataFrame:
     """The winning valid line of each area and hour: ``SILVER_COLUMNS`` and the line's origin.
 
     Validation comes first, so an invalid revision displaces nothing. Gaps stay unfilled.
     """
-    winners = keep_winners(valid_lines(bronze), precedence)
+    winners = keep_winners(valid_lines(bronze, date_format), precedence)
     return winners.withColumns({"date": date_of("ts"), "hour": F.hour("ts") + 1}).select(
         *SILVER_COLUMNS, "ingested_at", "file_id", "line_no"
     )
 
 
-def source_lineage(bronze: DataFrame) -> DataFrame:
+@releases_working_tables
+def source_lineage(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """For each area and URL, how many distinct lines were invalid, superseded or reached Silver."""
     source = ["area_id", "source_url"]
-    loaded = (
-        typed_lines(bronze)
-        .select(*source, "file_id", "line_no", _first_failed_check().isNotNull().alias("invalid"))
-        .distinct()
-        .groupBy(*source)
-        .agg(
-            F.count_distinct("file_id").alias("fetches"),
-            F.count("*").alias("line_count"),
-            F.count_if("invalid").alias("invalid_lines"),
-        )
+    ts = F.when(_first_failed_check().isNull(), _hour_start()).alias("ts")
+    parsed = typed_lines(bronze, date_format).select("area_id", ts, *BY_SOURCE)
+    lines = materialize(parsed.distinct(), "lines")
+    loaded = lines.groupBy(*source).agg(
+        F.count_distinct("file_id").alias("fetches"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("ts")).alias("invalid_lines"),
     )
     survived = (
-        silver_rows(bronze)
+        keep_winners(lines.dropna(subset="ts"), BY_SOURCE)
         .groupBy(*source)
         .agg(F.count("*").alias("won"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
@@ -84,9 +85,9 @@ def source_lineage(bronze: DataFrame) -> DataFrame:
     )
 
 
-def disputed_hours(bronze: DataFrame) -> DataFrame:
+def disputed_hours(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Hours whose valid lines disagree on demand, and the value that each precedence rule keeps."""
-    versions = valid_lines(bronze).drop("market_demand_mw").distinct()
+    versions = valid_lines(bronze, date_format).drop("market_demand_mw").distinct()
     hours = versions.groupBy(*AREA_HOUR).agg(
         F.count("*").alias("versions"),
         F.min("demand_mw").alias("lowest_mw"),
@@ -108,6 +109,10 @@ def _first_failed_check() -> Column:
     )
 
 
+def _hour_start() -> Column:
+    return plus_hours("date", F.when(_hour_in_range(), F.col("hour").try_cast("int")) - 1)
+
+
 def _hour_in_range() -> Column:
     """A fractional hour is truncated, so 24.9 is in range and 0.5 is not."""
     return (F.col("hour") >= 1) & (F.col("hour") < HOURS_PER_DAY + 1)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.forecasting.settings import Boosting
 from demandlake.forecasting.training import Training
+from demandlake.functions.parsing import ISO_DATE
 from demandlake.operators import marts
 from demandlake.operators.cleaning import BY_INGEST, SILVER_COLUMNS, silver_rows
 from demandlake.operators.panels import PANEL_SOURCES, panel_statement
@@ -20,8 +21,10 @@ from demandlake.plans.ingest import screen_reports
 from demandlake.sources import outputs
 from demandlake.sources.catalog import Schema
 from demandlake.sources.landing import read_reports
+from demandlake.sources.scratch import working_scope
 
 
+@working_scope()
 def lakehouse_refresh(
     spark: SparkSession,
     source: str,
@@ -43,7 +46,7 @@ def lakehouse_refresh(
     """
     files = select_reports(read_reports(spark, source), years, include_current)
     bronze = schema.publish(screen_reports(files, report_folder, layout, strict), "bronze")
-    silver = publish_silver(bronze, schema)
+    silver = publish_silver(bronze, schema, layout.date_format)
     outputs.SILVER_SUMMARY.write(silver_summary(silver), report_folder)
 
     training = Training(silver, boosting, holdout)
@@ -58,9 +61,9 @@ def lakehouse_refresh(
     return {"bronze": bronze, "silver": silver, **schema.publish_all(gold)}
 
 
-def publish_silver(bronze: DataFrame, schema: Schema) -> DataFrame:
+def publish_silver(bronze: DataFrame, schema: Schema, date_format: str = ISO_DATE) -> DataFrame:
     """Replace the ``silver`` table, keeping each hour's most recently ingested valid line."""
-    rows = silver_rows(bronze, BY_INGEST).select(*SILVER_COLUMNS, "ingested_at")
+    rows = silver_rows(bronze, BY_INGEST, date_format).select(*SILVER_COLUMNS, "ingested_at")
     return schema.publish(rows, "silver")
 
 

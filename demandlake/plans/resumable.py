@@ -7,6 +7,7 @@ them the newest run that is complete, so they never see new marts beside old one
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,9 +45,10 @@ def refresh_steps(
     def from_layer(layer: Output, build: Callable[[DataFrame], DataFrame]):
         return lambda: build(layer.read(spark, folder))
 
+    clean = partial(silver_rows, date_format=layout.date_format)
     steps = {
         outputs.BRONZE: bronze,
-        outputs.SILVER: from_layer(outputs.BRONZE, silver_rows),
+        outputs.SILVER: from_layer(outputs.BRONZE, clean),
         **{mart: from_layer(outputs.SILVER, build) for mart, build in MARTS.items()},
         outputs.DATA_QUALITY_REPORT: from_layer(outputs.SILVER, quality_report),
     }

@@ -16,7 +16,7 @@ from demandlake.plans import gold, lakehouse, refresh, resumable
 from demandlake.queries import inputs
 from demandlake.sources import outputs
 from demandlake.sources.catalog import Schema, scratch_schema
-from demandlake.sources.scratch import new_folder
+from demandlake.sources.scratch import new_folder, working_scope
 from demandlake.sources.tables import REPORT_FILES, REPORT_ROWS
 
 
@@ -77,8 +77,9 @@ def sql_dashboard_refresh(
 ) -> DataFrame:
     """Publish the Gold tables, run the five SQL panels; returns a checksum per panel and area."""
     schema = schema or scratch_schema(spark, "dashboard")
-    training = Training(gold.shared_series(inputs.series(spark, data_dir)))
-    lakehouse.publish_dashboard_tables(training, schema)
+    with working_scope():
+        training = Training(gold.shared_series(inputs.series(spark, data_dir)))
+        lakehouse.publish_dashboard_tables(training, schema)
     summed = {
         "kpi_strip": "peak_demand_mw",
         "daily_trend": "peak_demand_mw",
@@ -125,6 +126,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.DAILY_DEMAND.read(spark, resumable.published_folder(spark, root))
 
 
+@working_scope()
 def _write_gold(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
     return gold.write_gold(Training(gold.shared_series(inputs.series(spark, data_dir))), folder)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.concurrency import side_by_side
 from demandlake.sources import paths
-from demandlake.sources.scratch import new_folder
+from demandlake.sources.scratch import new_folder, on_release
 
 
 @dataclass(frozen=True)
@@ -61,5 +61,15 @@ class Schema:
 
 
 def scratch_schema(spark: SparkSession, label: str) -> Schema:
-    """A schema with a name of its own, whose tables are stored in a new working folder."""
-    return Schema(f"demandlake_{label}_{uuid.uuid4().hex}", new_folder(spark, label))
+    """A schema with a name of its own, stored in a new working folder and dropped with it.
+
+    Only a running session can drop it. With a persistent catalog, use it in a ``working_scope``.
+    """
+    schema = Schema(f"demandlake_{label}_{uuid.uuid4().hex}", new_folder(spark, label))
+
+    def drop() -> None:
+        if SparkSession.getActiveSession() is not None:
+            spark.sql("DROP SCHEMA IF EXISTS IDENTIFIER({name}) CASCADE", name=schema.name)
+
+    on_release(drop)
+    return schema

@@ -31,7 +31,10 @@ _OPTIONS = {
 
 @dataclass(frozen=True)
 class Output:
-    """A table stored as part files in ``<folder>/<name>``, sorted by the ``order`` expressions."""
+    """A table stored as part files in ``<folder>/<name>``.
+
+    With an ``order``, each area's rows lie together in one file, sorted by those expressions.
+    """
 
     name: str
     format: str
@@ -46,7 +49,7 @@ class Output:
         schema = StructType.fromDDL(self.schema)
         rows = rows.select(*schema.names).to(schema)
         if self.order:
-            rows = rows.orderBy(*map(F.expr, self.order))
+            rows = rows.repartition("area_id").sortWithinPartitions(*map(F.expr, self.order))
         writer = rows.write.format(self.format).options(**_OPTIONS[self.format])
         writer.mode("overwrite").save(self.path(folder))
         return self.read(rows.sparkSession, folder)

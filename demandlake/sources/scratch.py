@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -47,6 +48,12 @@ def new_folder(spark: SparkSession, label: str, *, scoped: bool = True) -> str:
     return folder
 
 
+def on_release(action: Callable[[], None]) -> None:
+    """Run an action when the enclosing ``working_scope`` ends or, outside any, at exit."""
+    scope = _scope.get()
+    (atexit.register if scope is None else scope.callback)(action)
+
+
 @contextmanager
 def working_scope() -> Iterator[None]:
     """Remove the working tables made inside a block when it ends. Scopes may be nested."""
@@ -83,6 +90,9 @@ def materialize(rows: DataFrame, label: str, **options: int | str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor storage for the length of a block. Lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -7,11 +7,13 @@ import pytest
 
 from demandlake import cli
 from demandlake.forecasting.forecaster import Forecaster
+from demandlake.operators.splits import NotEnoughHistory
 from demandlake.plans import resumable
 from demandlake.plans.gold import dashboard_views, forecaster_folder
 from demandlake.plans.refresh import full_refresh
 from demandlake.queries import refreshes
-from demandlake.sources import outputs
+from demandlake.sources import outputs, paths
+from demandlake.sources.scratch import shared_folder
 from tests.helpers import (
     HOUR,
     assert_same_rows,
@@ -44,7 +46,9 @@ def landing(tmp_path_factory):
 
 
 def test_a_full_refresh_and_a_rerun_that_replaces_it(spark, landing, folder, capsys):
+    working_tables = paths.list_names(spark, shared_folder(spark))
     long, short = full_refresh(spark, landing, folder).orderBy("area_id").collect()
+    assert paths.list_names(spark, shared_folder(spark)) == working_tables
     assert long[:3] == (1, len(LONG), LAST_HOUR.isoformat())
     assert long.mae_improvement_percent > 0
     assert long.next_forecast_start == (LAST_HOUR + HOUR).isoformat()
@@ -71,8 +75,10 @@ def test_a_full_refresh_and_a_rerun_that_replaces_it(spark, landing, folder, cap
     assert all(f"{name}\n+--" in shown for name in views)
     assert f"{long.mae_improvement_percent:.1f}% better" in shown
 
-    rerun = full_refresh(spark, landing, folder, years=[])
-    assert rows_of(rerun, "data_rows", "next_forecast_start") == [(100, None)] * 2
+    with pytest.raises(NotEnoughHistory):
+        full_refresh(spark, landing, folder, years=[])
+    assert rows_of(outputs.DATA_QUALITY_REPORT.read(spark, folder), "row_count") == [(100,)] * 2
+    assert outputs.TOP_PEAK_HOURS.read(spark, folder).count() == 50
     assert outputs.FEATURE_IMPORTANCE.read(spark, folder).isEmpty()
 
 
