@@ -32,6 +32,7 @@ from demandlake.queries import (
     streams,
 )
 from demandlake.sources.catalog import Schema
+from demandlake.sources.partitioned import AREA_BUCKETS, by_day, by_month
 from demandlake.streaming import jobs
 
 _QUERY_MODULES = (
@@ -55,6 +56,7 @@ _STREAMS = {
     "features": jobs.FUTURE_FEATURES,
     "errors": jobs.FORECAST_ERRORS,
 }
+_LAYOUTS = {"month": by_month, "day": by_day}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -97,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--strict", action="store_true", help="fail on a rejected report")
         job.add_argument("--demand-field", default=ReportLayout.demand_field)
         job.add_argument("--market-field", default=ReportLayout.market_field)
+        job.add_argument("--date-format", default=ReportLayout.date_format, help="a Spark pattern")
     for job in (refresh, lakehouse):
         job.add_argument("--pooled", action="store_true", help="fit one model for all areas")
     resumable.add_argument("--run-id", required=True, help="sorts in time order, like 2026-06-16")
@@ -112,6 +115,11 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("landing", help="holds a folder of Parquet files for each input table")
         job.add_argument("output", help="the folder of the table and its checkpoint")
         job.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
+        job.add_argument("--partition-by", choices=_LAYOUTS, default="month")
+        job.add_argument("--buckets", type=int, default=AREA_BUCKETS, help="of tables kept by area")
+        batch = job.add_mutually_exclusive_group()
+        batch.add_argument("--batch-files", type=int, help="the most files to take at once")
+        batch.add_argument("--batch-bytes", type=int, help="about the most bytes to take at once")
 
     views = command("dashboard", _dashboard)
     views.add_argument("folder", help="the output folder of a refresh")
@@ -181,13 +189,18 @@ def _report_options(arguments: argparse.Namespace) -> dict:
     return {
         "years": arguments.years,
         "include_current": not arguments.skip_current,
-        "layout": ReportLayout(arguments.demand_field, arguments.market_field),
+        "layout": ReportLayout(
+            arguments.demand_field, arguments.market_field, arguments.date_format
+        ),
         "strict": arguments.strict,
     }
 
 
 def _run_stream(job: jobs.StreamJob, arguments: argparse.Namespace) -> None:
-    job.start(_spark(), arguments.landing, arguments.output, arguments.every).awaitTermination()
+    layout = _LAYOUTS[arguments.partition_by]
+    sizing = jobs.Sizing(layout, arguments.buckets, arguments.batch_files, arguments.batch_bytes)
+    query = job.start(_spark(), arguments.landing, arguments.output, arguments.every, sizing)
+    query.awaitTermination()
 
 
 def _preview(**tables: DataFrame) -> None:

@@ -11,10 +11,11 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlake.functions.clock import date_of
+from demandlake.functions.clock import date_of, year_month
+from demandlake.functions.parsing import ISO_DATE
 from demandlake.operators.cleaning import BY_SOURCE, SILVER_COLUMNS, silver_rows
 from demandlake.operators.features import (
     FEATURES,
@@ -25,9 +26,16 @@ from demandlake.operators.features import (
 from demandlake.operators.marts import daily_demand
 from demandlake.operators.reports import ReportLayout, bronze_lines, report_verdicts
 from demandlake.operators.series import READING_PRECEDENCE, hourly_series
-from demandlake.operators.windows import AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
+from demandlake.operators.windows import AREA, AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
 from demandlake.sources import outputs, paths
-from demandlake.sources.partitioned import PartitionedTable, Scope, TimeLayout, by_month
+from demandlake.sources.partitioned import (
+    AREA_BUCKETS,
+    PartitionedTable,
+    Scope,
+    TimeLayout,
+    by_area,
+    by_month,
+)
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import HOURLY_READINGS, REPORT_ROWS, InputTable, no_rows
 
@@ -97,28 +105,39 @@ class BronzeTable:
 class SilverTable:
     """Stored Silver. Rows keep the rank of their line, so a merge needs no older Bronze."""
 
-    def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: TimeLayout = by_month,
+        date_format: str = ISO_DATE,
+    ):
         schema = (
             f"{outputs.SILVER.schema}, ingested_at TIMESTAMP_NTZ, file_id BIGINT, line_no INT, "
             "load_no BIGINT, is_new BOOLEAN"
         )
-        self._table = PartitionedTable(spark, folder, schema, layout("ts"))
+        self._table = PartitionedTable(spark, folder, schema, layout("ts"), AREA_HOUR)
+        self._date_format = date_format
 
     def merge(self, bronze: DataFrame, load_no: int) -> None:
         """Store the valid lines that bring a new hour or outrank the stored line of theirs."""
-        candidates = silver_rows(bronze).withColumn("load_no", F.lit(load_no))
+        cleaned = silver_rows(bronze, date_format=self._date_format)
+        candidates = cleaned.withColumn("load_no", F.lit(load_no))
         if not self._table.exists():
-            self._table.append(candidates.withColumn("is_new", F.lit(True)))
+            self._table.upsert(candidates.withColumn("is_new", F.lit(True)))
             return
         with cached(candidates), self._table.touched_by(candidates, AREA_HOUR) as hours:
-            winners = outranking(candidates, self._table.lookup(hours), BY_SOURCE)
-            self._table.upsert(winners, AREA_HOUR)
+            self._table.upsert(outranking(candidates, self._table.lookup(hours), BY_SOURCE))
 
     def backfill_year(self, bronze: DataFrame, year: int) -> None:
-        """Rebuild one calendar year from the lines dated in it, leaving all other years alone."""
-        # The text test is pushed into the scan, so that lines of other years are never parsed.
-        rows = silver_rows(bronze.where(F.col("date_text").contains(f"{year:04d}-")))
-        self._table.overwrite_coarsest(rows, year)
+        """Rebuild one calendar year from the lines dated in it, leaving all other years alone.
+
+        The old year stays readable until the new one is whole.
+        """
+        if "yyyy" in self._date_format:
+            # This test is pushed into the scan, so that lines of other years are never parsed.
+            bronze = bronze.where(F.col("date_text").contains(f"{year:04d}"))
+        self._table.replace_coarsest(silver_rows(bronze, date_format=self._date_format), year)
 
     def read(self) -> DataFrame:
         """One row per area and hour."""
@@ -132,63 +151,73 @@ class SilverTable:
 
 
 class HourLog:
-    """Every batch's newest version of each hour, appended as it comes and resolved on reading.
+    """The current version of every hour, for the tables that are derived from hours.
 
     A revision can lower a peak, so aggregates cannot be patched from a batch alone. This log lets
-    them be recomputed for just the days or months that a batch touches, and appending to it costs
-    no more than the batch itself, however late its hours are.
+    them be recomputed for just the days or months that a batch changes.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        layout: TimeLayout = by_month,
         table: InputTable = HOURLY_READINGS,
         resolve: Callable[[DataFrame], DataFrame] = hourly_series,
-        layout: TimeLayout = by_month,
     ):
-        self._table = PartitionedTable(spark, folder, f"{table.schema}, date DATE", layout("ts"))
+        schema = f"{table.schema}, date DATE"
+        self._table = PartitionedTable(spark, folder, schema, layout("ts"), AREA_HOUR)
         self._columns, self._resolve = table.columns, resolve
 
     def touched_by(self, batch: DataFrame, on: Sequence[str]) -> AbstractContextManager[Scope]:
         """The scope of a batch's area-days (``AREA_DAY``) or area-months (``AREA_MONTH``)."""
         return self._table.touched_by(batch.withColumn("date", date_of("ts")), on)
 
-    def append(self, batch: DataFrame) -> None:
-        """Log a batch. Logging it twice only adds copies, which reading resolves."""
-        self._table.append(self._current(batch))
+    def merge(
+        self,
+        batch: DataFrame,
+        on: Sequence[str] = AREA_DAY,
+        renew: Callable[[DataFrame], None] = lambda hours: None,
+    ) -> None:
+        """Store the versions that bring a new hour or outrank the stored one.
+
+        First ``renew`` gets all current hours of the area-days or area-months that change. The log
+        is written last, so after a failure the same batch brings the same changes again.
+        """
+        with self.touched_by(batch, on) as scope:
+            # Of two equal versions the stored one wins, as ``stored`` is the first value compared.
+            versions = batch.select(F.lit(False).alias("stored"), *self._columns).union(
+                self.lookup(scope).select(F.lit(True), *self._columns)
+            )
+            periods = {"date": date_of("ts"), "year_month": year_month("ts")}
+            with cached(self._resolve(versions).withColumns(periods)) as hours:
+                unchanged = F.min("stored").over(Window.partitionBy(*on))
+                renew(hours.withColumn("stored", unchanged).where("NOT stored"))
+                self._table.upsert(hours.where("NOT stored"))
 
     def lookup(self, scope: Scope) -> DataFrame:
         """The current version of every hour in a scope."""
-        return self._current(self._table.lookup(scope))
-
-    def compact(self) -> None:
-        """Drop superseded versions and merge small files. Run it now and then, between loads."""
-        self._table.settle()
-        self._table.rewrite(self._current(self._table.read()))
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return self._resolve(versions.select(*self._columns)).withColumn("date", date_of("ts"))
+        return self._table.lookup(scope)
 
 
 class DailyMart:
-    """The daily KPI mart, recomputed only for the area-days that a batch of readings touches."""
+    """The daily KPI mart, recomputed only for the area-days that a batch of readings changes."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
-        self.readings = HourLog(spark, f"{folder}/readings", layout=layout)
+        self._readings = HourLog(spark, f"{folder}/readings", layout)
         schema = f"{outputs.DAILY_DEMAND.schema}, load_no BIGINT"
-        self._table = PartitionedTable(spark, f"{folder}/daily", schema, layout("date"))
+        self._table = PartitionedTable(spark, f"{folder}/daily", schema, layout("date"), AREA_DAY)
 
     def merge(self, readings: DataFrame, load_no: int) -> None:
-        """Take in a batch. Readings without demand touch nothing."""
-        batch = readings.where(F.col("demand_mw").isNotNull())
-        self.readings.append(batch)
-        with self.readings.touched_by(batch, AREA_DAY) as days:
-            renewed = daily_demand(self.readings.lookup(days))
-            self._table.replace(days, renewed.withColumn("load_no", F.lit(load_no)))
+        """Take in a batch. Readings that lack demand, or are known or outdated, touch nothing."""
+
+        def renew_days(hours: DataFrame) -> None:
+            self._table.upsert(daily_demand(hours).withColumn("load_no", F.lit(load_no)))
+
+        self._readings.merge(readings, AREA_DAY, renew_days)
 
     def read(self) -> DataFrame:
-        """The mart, with the ``load_no`` that last refreshed each day."""
+        """The mart, with the ``load_no`` that last changed each day."""
         return self._table.read()
 
 
@@ -200,29 +229,43 @@ class FeatureTable:
     """
 
     _SERIES = (*AREA_HOUR, "demand_mw", *READING_PRECEDENCE)
+    _MONTH_SIZES = "area_id BIGINT, year_month INT, count BIGINT"
 
-    def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: TimeLayout = by_month,
+        buckets: int = AREA_BUCKETS,
+    ):
         featured = day_ahead_features(no_rows(spark, HOURLY_READINGS.schema).select(*self._SERIES))
         schema = f"{featured.schema.toDDL()}, load_no BIGINT"
-        self._table = PartitionedTable(spark, folder, schema, layout("ts"))
+        self._table = PartitionedTable(spark, folder, schema, layout("ts"), AREA_HOUR)
+        self._month_sizes = PartitionedTable(
+            spark, f"{folder}/month_sizes", self._MONTH_SIZES, by_area(buckets), AREA_MONTH
+        )
 
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch of readings, and rewrite the rows whose features it can have changed."""
         batch = hourly_series(readings.select(*self._SERIES))
         if not self._table.exists():
-            self._table.append(day_ahead_features(batch).withColumn("load_no", F.lit(load_no)))
+            self._store(batch, day_ahead_features(batch), load_no)
             return
         with cached(batch), self._table.touched_by(batch, AREA_HOUR) as hours:
-            stored = self._table.lookup(hours)
-            changed = outranking(batch, stored, READING_PRECEDENCE).drop("is_new")
-            # This count reads only ``area_id``, which is sorted and so takes next to no space.
-            month_sizes = self._table.scan().groupBy(*AREA_MONTH).count()
-            in_reach = months_in_reach(month_sizes, changed)
-            with cached(changed), self._table.touched_by(in_reach, AREA_MONTH) as months:
-                context = self._table.lookup(months).select(*self._SERIES)
-                renewed = revised_features(context, changed).withColumn("load_no", F.lit(load_no))
-                self._table.upsert(renewed, AREA_HOUR)
+            changed = outranking(batch, self._table.lookup(hours), READING_PRECEDENCE)
+            with cached(changed), self._month_sizes.touched_by(changed, AREA) as areas:
+                in_reach = months_in_reach(self._month_sizes.lookup(areas), changed)
+                with self._table.touched_by(in_reach, AREA_MONTH) as months:
+                    context = self._table.lookup(months).select(*self._SERIES)
+                    grown = context.unionByName(changed.where("is_new").drop("is_new"))
+                    self._store(grown, revised_features(context, changed.drop("is_new")), load_no)
 
     def read(self) -> DataFrame:
         """Demand and features of every hour, with the ``load_no`` that last wrote it."""
         return self._table.read().select(*AREA_HOUR, "demand_mw", *FEATURES, "load_no")
+
+    def _store(self, whole_months: DataFrame, features: DataFrame, load_no: int) -> None:
+        """The sizes go first: if the features then fail, repeating the batch finds them right."""
+        months = whole_months.groupBy("area_id", year_month("ts").alias("year_month"))
+        self._month_sizes.upsert(months.count())
+        self._table.upsert(features.withColumn("load_no", F.lit(load_no)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake.operators.series import hourly_series, reported_days
+from demandlake.operators.windows import AREA_DAY
 from demandlake.plans.incremental import BronzeTable, DailyMart, FeatureTable, SilverTable
 from demandlake.queries.inputs import LAST_LOAD, split_at
 from demandlake.sources.scratch import new_folder
@@ -47,12 +49,14 @@ def silver_year_backfill(
 
 
 def daily_demand_upsert(spark: SparkSession, data_dir: str, cutoff: str = LAST_LOAD) -> DataFrame:
-    """Bring a stored daily mart up to date; ``refreshed`` marks the days that were recomputed."""
+    """Bring a stored daily mart up to date; ``refreshed`` marks the days that the batch reports."""
     loaded, batch = split_at(HOURLY_READINGS.read(spark, data_dir), cutoff)
     mart = DailyMart(spark, new_folder(spark, "daily"))
     mart.merge(loaded, _INITIAL)
     mart.merge(batch, _BATCH)
-    return mart.read().withColumn("refreshed", F.col("load_no") == _BATCH).drop("load_no")
+    reported = reported_days(hourly_series(batch)).select(*AREA_DAY, F.lit(True).alias("refreshed"))
+    days = mart.read().drop("load_no").join(reported, list(AREA_DAY), "left")
+    return days.fillna({"refreshed": False})
 
 
 def feature_table_upsert(spark: SparkSession, data_dir: str, cutoff: str = LAST_LOAD) -> DataFrame:

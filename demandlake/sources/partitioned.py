@@ -1,13 +1,14 @@
-"""Upserts into plain partitioned Parquet, through Spark's dynamic partition overwrite."""
+"""Upserts into partitioned Parquet that write only the rows which change."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +17,7 @@ from demandlake.sources import paths
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import no_rows
 
-# ``by_month`` or ``by_day``. A table must be opened with the same one throughout its life.
+# ``by_month`` or ``by_day``. A table refuses to be opened with another than it was made with.
 TimeLayout = Callable[[str], dict[str, Column]]
 
 AREA_BUCKETS = 8
@@ -24,7 +25,9 @@ AREA_BUCKETS = 8
 # Files sorted like this compress far better, and let a scan skip to an area.
 _FILE_ORDER = ("area_id", "ts", "date")
 
-_PUBLISHING, _SETTLED = "publishing", "settled"
+# A partition that consists of this many writes is compacted by the next one.
+MAX_WRITES = 6
+_SLOTS = MAX_WRITES + 1
 
 
 def by_month(column: str) -> dict[str, Column]:
@@ -39,7 +42,7 @@ def by_day(column: str) -> dict[str, Column]:
 
 def by_area(buckets: int = AREA_BUCKETS) -> dict[str, Column]:
     """Partitioning by a hash of the area. The bucket count is fixed for a table's lifetime."""
-    return {"area_bucket": F.pmod(F.xxhash64("area_id"), buckets).cast("int")}
+    return {f"area_bucket_of_{buckets}": F.pmod(F.xxhash64("area_id"), buckets).cast("int")}
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,39 +60,42 @@ class Scope:
 
 
 class PartitionedTable:
-    """The Parquet table in ``<folder>/data``, rewritten only in the partitions that change.
+    """The Parquet table in ``<folder>/data``, where later rows replace those of the same ``key``.
 
-    Spark swaps partitions one by one, so an application that dies midway could lose one. New
-    partitions are therefore first staged in full, and the next write finishes an interrupted swap
-    from that copy. There must be one writer at a time.
+    Each partition has a few ``slot`` folders. A write fills a free slot of the partitions that it
+    touches, and then a small state file names the slots that count. So a write that fails at any
+    point changes nothing, and no row is written a second time until its partition is compacted.
+    A freed slot keeps its files until it is reused. There must be one writer at a time.
 
-    ``partitioning`` maps integer partition columns, coarsest first, to their expressions.
+    ``partitioning`` maps integer partition columns, coarsest first, to their expressions. All rows
+    of a key must fall in one partition.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partitioning: Mapping[str, Column]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partitioning: Mapping[str, Column],
+        key: Sequence[str],
     ) -> None:
-        self._spark = spark
+        self._spark, self._folder, self._key = spark, folder, list(key)
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = ", ".join([schema, *(f"{name} INT" for name in partitioning)])
         self._partitioning = dict(partitioning)
-        self._data = f"{folder}/data"
-        self._staged = f"{folder}/staged"
-        self._state = f"{folder}/state"
+        self._finest = [*partitioning][-1]
+        self._stored_schema = ", ".join(
+            [schema, "write_no BIGINT", *(f"{name} INT" for name in [*partitioning, "slot"])]
+        )
+        if (layout := self._state()["layout"]) != [*partitioning]:
+            raise ValueError(f"The table in {folder} is partitioned by {', '.join(layout)}")
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return paths.exists(self._spark, self._data)
+        return self._state()["write_no"] > 0
 
     def read(self) -> DataFrame:
         """The whole table, which is empty until the first write."""
-        return self.scan().select(*self._schema.names)
-
-    def scan(self) -> DataFrame:
-        """The whole table with its partition columns, which cost nothing to read."""
-        if not self.exists():
-            return no_rows(self._spark, self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(self._data)
+        return self._current(lambda rows: rows)
 
     @contextmanager
     def touched_by(self, rows: DataFrame, on: Sequence[str]) -> Iterator[Scope]:
@@ -97,72 +103,118 @@ class PartitionedTable:
 
         Those columns must either include a partition column or determine the finest one.
         """
-        level = next((name for name in on if name in self._partitioning), [*self._partitioning][-1])
+        level = next((name for name in on if name in self._partitioning), self._finest)
         if level not in rows.columns:
             rows = rows.withColumn(level, self._partitioning[level])
         with cached(rows.select(*dict.fromkeys([*on, level])).distinct()) as keys:
             yield Scope(keys, level)
 
     def lookup(self, scope: Scope) -> DataFrame:
-        """For the writer: the stored rows that have one of the scope's keys."""
-        self.settle()
-        return self._filter(scope, "left_semi") if self.exists() else self.read()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at those already stored."""
-        self.settle()
-        self._writer(rows, self._partitioning).mode("append").parquet(self._data)
-
-    def replace(self, scope: Scope, rows: DataFrame) -> None:
-        """Store ``rows`` in place of the scope's. A key that had rows must get some again."""
-        self.settle()
+        """The rows that have one of the scope's keys, read from just their partitions."""
+
+        def in_scope(rows: DataFrame) -> DataFrame:
+            nearby = rows.where(_among(scope.partition_column, scope.partitions))
+            return nearby.join(scope.keys, scope.keys.columns, "left_semi")
+
+        return self._current(in_scope)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows in place of all those with the same keys. No rows touch no file."""
         if not self.exists():
-            self.append(rows)
-        elif scope.partitions:
-            self.rewrite(self._filter(scope, "left_anti").unionByName(rows.to(self._schema)))
-
-    def upsert(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """``replace`` the stored rows that equal one of ``rows`` in the ``on`` columns."""
-        with cached(rows), self.touched_by(rows, on) as scope:
-            self.replace(scope, rows)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may read the settled table, the whole of their partitions."""
-        rows.to(self._schema).write.mode("overwrite").parquet(self._staged)
-        paths.write_text(self._spark, self._state, _PUBLISHING)
-        self.settle()
-
-    def overwrite_coarsest(self, rows: DataFrame, value: int) -> None:
+            self._write(rows, partitions=())
+            return
+        with cached(rows):
+            partitions, slots = self._partitions_of(rows), self._slots()
+            if full := [part for part in partitions if len(slots.get(part, ())) >= MAX_WRITES]:
+                old = self._current(lambda stored: stored.where(_among(self._finest, full)))
+                carried = old.join(rows, self._key, "left_anti")
+                self._write(carried.unionByName(rows.to(self._schema)), partitions, cleared=full)
+            elif partitions:
+                self._write(rows, partitions)
+
+    def replace_coarsest(self, rows: DataFrame, value: int) -> None:
         """Replace one coarsest partition, such as a year, by those of ``rows`` that fall in it.
 
-        Finer partitions without new rows are emptied. ``rows`` must not read this table.
+        Finer partitions without new rows are emptied.
         """
-        self.settle()
-        (name, expression), *finer = self._partitioning.items()
-        writer = self._writer(rows.where(expression == value), dict(finer))
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self._data}/{name}={value}")
-
-    def settle(self) -> None:
-        """Swap in the staged partitions, unless that has been done to the end already."""
-        spark = self._spark
-        if paths.exists(spark, self._state) and paths.read_text(spark, self._state) == _PUBLISHING:
-            staged = spark.read.schema(self._schema).parquet(self._staged)
-            writer = self._writer(staged, self._partitioning).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._data)
-            paths.write_text(spark, self._state, _SETTLED)
-
-    def _filter(self, scope: Scope, join: str) -> DataFrame:
-        nearby = self.scan().where(F.col(scope.partition_column).isin(scope.partitions))
-        return nearby.join(scope.keys, scope.keys.columns, join).select(*self._schema.names)
-
-    def _writer(self, rows: DataFrame, partitioning: dict[str, Column]) -> DataFrameWriter:
+        name, expression = next(iter(self._partitioning.items()))
+        stored = self._partitions_of(self._current(lambda old: old.where(F.col(name) == value)))
+        with cached(rows.where(expression == value)) as new:
+            self._write(new, self._partitions_of(new), cleared=stored)
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The latest rows of the keys that ``narrow`` keeps. Compact partitions need no shuffle."""
+        if not self.exists():
+            return no_rows(self._spark, self._schema)
+        slots = self._slots()
+        stored = self._spark.read.schema(self._stored_schema).parquet(f"{self._folder}/data")
+
+        def in_slots_of(partitions: Iterable[int]) -> Column:
+            places = (part * _SLOTS + slot for part in partitions for slot in slots[part])
+            return _among(f"{self._finest} * {_SLOTS} + slot", places)
+
+        layered = {part for part in slots if len(slots[part]) > 1}
+        untouched = (F.col("slot") == 0) & ~_among(self._finest, slots)
+        rows = narrow(stored.where(untouched | in_slots_of(slots.keys() - layered)))
+        if layered:
+            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("write_no")))
+            latest = narrow(stored.where(in_slots_of(layered))).withColumn("write_no", age)
+            rows = rows.unionByName(latest.where("write_no = 1"))
+        return rows.select(*self._schema.names)
+
+    def _write(
+        self, rows: DataFrame, partitions: Sequence[int], cleared: Sequence[int] = ()
+    ) -> None:
+        """Put rows in a free slot of their partitions, and drop the old slots of those ``cleared``.
+
+        The first write need not name its partitions: those that the state omits are in slot 0.
+        """
+        slots, write_no = self._slots(), self._state()["write_no"] + 1
+        free = {part: min({*range(_SLOTS)} - {*slots.get(part, [0])}) for part in partitions}
+        slot = F.lit(0)
+        for number in set(free.values()):
+            going_there = (part for part in free if free[part] == number)
+            slot = F.when(_among(self._finest, going_there), number).otherwise(slot)
+
+        folders = [*self._partitioning, "slot"]
         order = [name for name in _FILE_ORDER if name in self._schema.names]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return (
+        (
             rows.to(self._schema)
-            .withColumns(partitioning)
-            .hint("rebalance", *partitioning)
-            .sortWithinPartitions(*partitioning, *order)
-            .write.partitionBy(*partitioning)
+            .withColumns(self._partitioning)
+            .hint("rebalance", *self._partitioning)
+            .withColumns({"write_no": F.lit(write_no).cast("long"), "slot": slot})
+            .sortWithinPartitions(*folders, *order)
+            .write.option("partitionOverwriteMode", "dynamic" if write_no > 1 else "static")
+            .parquet(f"{self._folder}/data", mode="overwrite", partitionBy=folders)
         )
+
+        slots |= {part: [] for part in cleared}
+        slots |= {part: [*slots.get(part, [0]), free[part]] for part in partitions}
+        state = {"layout": [*self._partitioning], "write_no": write_no, "slots": [*slots.items()]}
+        paths.write_text(self._spark, self._state_path(write_no), json.dumps(state))
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        distinct = rows.select(self._partitioning[self._finest]).distinct()
+        return [partition for (partition,) in distinct.collect()]
+
+    def _slots(self) -> dict[int, list[int]]:
+        return dict(self._state()["slots"])
+
+    def _state(self) -> dict:
+        """Writes take turns with two state files, so one that is cut off leaves the one before."""
+        states = [{"layout": [*self._partitioning], "write_no": 0, "slots": []}]
+        for path in map(self._state_path, (0, 1)):
+            if paths.exists(self._spark, path):
+                with suppress(json.JSONDecodeError):
+                    states.append(json.loads(paths.read_text(self._spark, path)))
+        return max(states, key=lambda state: state["write_no"])
+
+    def _state_path(self, write_no: int) -> str:
+        return f"{self._folder}/state-{write_no % 2}.json"
+
+
+def _among(expression: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, which would make a call to the JVM for every number."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")

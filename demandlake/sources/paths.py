@@ -27,6 +27,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a folder match a glob pattern; none if it is a file."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return len(file_system.globStatus(location) or ())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and any above it."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file, and any folders above it."""
     write_bytes(spark, path, text.encode("utf-8"))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from demandlake.forecasting.forecaster import Forecaster
 from demandlake.operators.quality import quality_partials
 from demandlake.plans.incremental import BronzeTable, DailyMart, SilverTable
+from demandlake.sources.partitioned import AREA_BUCKETS, TimeLayout, by_month
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import (
     HOURLY_READINGS,
@@ -74,43 +75,83 @@ class StoredTable(Protocol):
     def read(self) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How a job's tables are partitioned, and how much of a backlog it takes at once.
+
+    ``layout`` and ``buckets`` are stored with a table and must stay the same. The batch limits,
+    of which one at most may be set, can change from run to run.
+    """
+
+    layout: TimeLayout = by_month
+    buckets: int = AREA_BUCKETS
+    batch_files: int | None = None
+    batch_bytes: int | None = None
+
+    def source_options(self) -> dict[str, str]:
+        limits = {"maxFilesPerTrigger": self.batch_files, "maxBytesPerTrigger": self.batch_bytes}
+        return {option: str(limit) for option, limit in limits.items() if limit is not None}
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream from the Parquet files in ``<landing>/<input name>`` to a table in a folder."""
+    """A stream from the Parquet files below ``<landing>/<input name>`` to a table in a folder.
+
+    ``sized_by`` names the fields of ``Sizing`` that ``open_table`` takes.
+    """
 
     inputs: tuple[InputTable, ...]
-    open_table: Callable[[SparkSession, str], StoredTable]
+    open_table: Callable[..., StoredTable]
     connect: Callable[..., DataStreamWriter]
+    sized_by: tuple[str, ...] = ()
 
     def start(
-        self, spark: SparkSession, landing: str, folder: str, interval: str | None = None
+        self,
+        spark: SparkSession,
+        landing: str,
+        folder: str,
+        interval: str | None = None,
+        sizing: Sizing = Sizing(),
+        suffix: str = "",
     ) -> StreamingQuery:
-        """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
-        streams = [table.read_stream(spark, f"{landing}/{table.name}") for table in self.inputs]
-        writer = self.connect(*streams, self.open_table(spark, folder))
+        """Start or resume the job. Without an ``interval`` it stops once it has caught up.
+
+        ``suffix`` ends the name of each input's folder, as ``.parquet`` does for stored tables.
+        """
+        options = {"recursiveFileLookup": "true", **sizing.source_options()}
+        streams = [
+            table.read_stream(spark, f"{landing}/{table.name}{suffix}", **options)
+            for table in self.inputs
+        ]
+        writer = self.connect(*streams, self._table(spark, folder, sizing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str, sizing: Sizing = Sizing()) -> DataFrame:
         """The table as of the last batch."""
-        return self.open_table(spark, folder).read()
+        return self._table(spark, folder, sizing).read()
+
+    def _table(self, spark: SparkSession, folder: str, sizing: Sizing) -> StoredTable:
+        return self.open_table(spark, folder, *(getattr(sizing, name) for name in self.sized_by))
+
 
+_READINGS = (HOURLY_READINGS,)
 
 BRONZE = StreamJob((REPORT_FILES,), BronzeTable, ingest_reports)
-SILVER = StreamJob((REPORT_ROWS,), SilverTable, merge_loads)
-DAILY_DEMAND = StreamJob((HOURLY_READINGS,), DailyMart, merge_loads)
-QUALITY = StreamJob((HOURLY_READINGS,), QualityMonitor, monitor_quality)
-PEAK_HOURS = StreamJob((HOURLY_READINGS,), PeakHours, renew_areas)
-FUTURE_FEATURES = StreamJob((HOURLY_READINGS,), FutureFeatures, renew_areas)
+SILVER = StreamJob((REPORT_ROWS,), SilverTable, merge_loads, ("layout",))
+DAILY_DEMAND = StreamJob(_READINGS, DailyMart, merge_loads, ("layout",))
+QUALITY = StreamJob(_READINGS, QualityMonitor, monitor_quality, ("buckets",))
+PEAK_HOURS = StreamJob(_READINGS, PeakHours, renew_areas, ("layout", "buckets"))
+FUTURE_FEATURES = StreamJob(_READINGS, FutureFeatures, renew_areas, ("buckets",))
 FORECAST_ERRORS = StreamJob(
-    (HOURLY_READINGS, OPERATOR_FORECASTS), ForecastErrors, track_forecast_errors
+    (HOURLY_READINGS, OPERATOR_FORECASTS), ForecastErrors, track_forecast_errors, ("layout",)
 )
 
 
 def live_forecast(forecaster_folder: str) -> StreamJob:
     """The job that serves a saved forecaster. It is loaded anew whenever the job starts."""
 
-    def open_table(spark: SparkSession, folder: str) -> LiveForecast:
-        return LiveForecast(spark, folder, Forecaster.load(spark, forecaster_folder))
+    def open_table(spark: SparkSession, folder: str, buckets: int) -> LiveForecast:
+        return LiveForecast(spark, folder, Forecaster.load(spark, forecaster_folder), buckets)
 
-    return StreamJob((HOURLY_READINGS,), open_table, renew_areas)
+    return StreamJob(_READINGS, open_table, renew_areas, ("buckets",))

@@ -2,41 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.clock import clock_time
-from demandlake.sources.scratch import new_folder
-from demandlake.streaming.jobs import StreamJob
+from demandlake.sources import paths
+from demandlake.sources.scratch import new_folder, working_scope
+from demandlake.streaming.jobs import Sizing, StreamJob
 
 
 def replay(
     spark: SparkSession, data_dir: str, job: StreamJob, folder: str, deliveries: int = 3
 ) -> DataFrame:
-    """Deliver all rows of a job's input tables in order of arrival, and return its final table.
+    """Deliver all rows of a job's input tables in several batches, and return its final table.
 
-    The job is started for each delivery and stops once it has caught up, so every delivery after
-    the first resumes from the checkpoint, as a scheduled job would. ``folder`` must be new.
+    Tables of several files are streamed where they lie. A single file is cut by arrival time in
+    one write, and the job is started for each delivery, resuming from its checkpoint as a
+    scheduled job would. The result is the same either way. ``folder`` must be new.
     """
-    landing = new_folder(spark, "landing")
-    parts = [
-        cut_by_arrival(table.read(spark, data_dir), table.arrival, deliveries)
-        for table in job.inputs
-    ]
-    for delivery in zip(*parts):
-        for table, rows in zip(job.inputs, delivery):
-            rows.write.mode("append").parquet(f"{landing}/{table.name}")
-        job.start(spark, landing, folder).awaitTermination()
+    files = [paths.count_files(spark, table.path(data_dir), "[^._]*") for table in job.inputs]
+    if min(files) > 1:
+        sizing = Sizing(batch_files=-(-max(files) // deliveries))
+        job.start(spark, data_dir, folder, sizing=sizing, suffix=".parquet").awaitTermination()
+        return job.read(spark, folder)
+
+    with working_scope():
+        waiting, landing = new_folder(spark, "deliveries"), new_folder(spark, "landing")
+        for table in job.inputs:
+            rows = table.read(spark, data_dir)
+            numbered = rows.withColumn("delivery", delivery_number(rows, table.arrival, deliveries))
+            numbered.write.parquet(f"{waiting}/{table.name}", partitionBy="delivery")
+            paths.make_folder(spark, f"{landing}/{table.name}")
+        for number in range(deliveries):
+            for table in job.inputs:
+                part = f"{table.name}/delivery={number}"
+                if paths.exists(spark, f"{waiting}/{part}"):
+                    paths.rename(spark, f"{waiting}/{part}", f"{landing}/{table.name}/{number}")
+            job.start(spark, landing, folder).awaitTermination()
     return job.read(spark, folder)
 
 
-def cut_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """Divide all rows into consecutive parts of about equal size."""
-    if parts == 1:
-        return [rows]
-    shares = [part / parts for part in range(1, parts)]
+def delivery_number(rows: DataFrame, arrival: str, parts: int) -> Column:
+    """Numbers, from 0, the consecutive parts of about equal size that the rows arrive in."""
+    shares = [part / parts for part in range(1, parts + 1)]
     cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    cuts_passed = sum(
-        (F.when(F.col(arrival) > clock_time(cut), 1).otherwise(0) for cut in cuts), start=F.lit(0)
-    )
-    return [rows.where(cuts_passed == part) for part in range(parts)]
+    passed = (F.when(F.col(arrival) > clock_time(cut), 1).otherwise(0) for cut in cuts[:-1])
+    return sum(passed, start=F.lit(0))

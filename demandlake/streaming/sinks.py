@@ -15,7 +15,13 @@ from demandlake.operators.series import hourly_predictions, hourly_series
 from demandlake.operators.windows import AREA, AREA_DAY, AREA_MONTH, top_per_group
 from demandlake.plans.incremental import HourLog
 from demandlake.sources import outputs
-from demandlake.sources.partitioned import AREA_BUCKETS, PartitionedTable, by_area, by_month
+from demandlake.sources.partitioned import (
+    AREA_BUCKETS,
+    PartitionedTable,
+    TimeLayout,
+    by_area,
+    by_month,
+)
 from demandlake.sources.tables import HOURLY_READINGS, OPERATOR_FORECASTS
 
 
@@ -30,15 +36,16 @@ class QualityMonitor:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = AREA_BUCKETS):
         layout, report = by_area(buckets), outputs.DATA_QUALITY_REPORT.schema
-        self._partials = PartitionedTable(spark, f"{folder}/partials", self._PARTIALS, layout)
-        self._report = PartitionedTable(spark, f"{folder}/report", report, layout)
+        self._partials = PartitionedTable(
+            spark, f"{folder}/partials", self._PARTIALS, layout, (*AREA, "block")
+        )
+        self._report = PartitionedTable(spark, f"{folder}/report", report, layout, AREA)
 
     def merge(self, partials: DataFrame) -> None:
         """Take in the new totals of the blocks that changed, and renew their areas' reports."""
+        self._partials.upsert(partials)
         with self._partials.touched_by(partials, AREA) as areas:
-            unchanged = self._partials.lookup(areas).join(partials, [*AREA, "block"], "left_anti")
-            self._partials.replace(areas, unchanged.unionByName(partials))
-            self._report.replace(areas, merge_quality_partials(self._partials.lookup(areas)))
+            self._report.upsert(merge_quality_partials(self._partials.lookup(areas)))
 
     def read(self) -> DataFrame:
         return self._report.read()
@@ -47,26 +54,34 @@ class QualityMonitor:
 class PeakHours:
     """Each area's 25 record hours, where a revision can withdraw a record.
 
-    The records of every area-month are kept as candidates. A batch re-ranks the months it touches,
-    so an hour that had been pushed out returns without a scan of the area's whole history.
+    The records of every area-month are kept as candidates, stored by area. A batch re-ranks the
+    months it changes, so an hour that had been pushed out returns without a scan of all history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = AREA_BUCKETS):
-        peaks = outputs.TOP_PEAK_HOURS.schema
-        self.readings = HourLog(spark, f"{folder}/readings")
-        self._candidates = PartitionedTable(spark, f"{folder}/candidates", peaks, by_month("ts"))
-        self._peaks = PartitionedTable(spark, f"{folder}/peaks", peaks, by_area(buckets))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        layout: TimeLayout = by_month,
+        buckets: int = AREA_BUCKETS,
+    ):
+        peaks, areas = outputs.TOP_PEAK_HOURS.schema, by_area(buckets)
+        self._readings = HourLog(spark, f"{folder}/readings", layout)
+        self._candidates = PartitionedTable(
+            spark, f"{folder}/candidates", f"{peaks}, year_month INT", areas, AREA_MONTH
+        )
+        self._peaks = PartitionedTable(spark, f"{folder}/peaks", peaks, areas, AREA)
 
     def merge(self, readings: DataFrame) -> None:
-        """Take in a batch, and replace the records of every area in it."""
-        self.readings.append(readings)
-        with self.readings.touched_by(readings, AREA_MONTH) as months:
-            hours = self.readings.lookup(months).withColumn("year_month", year_month("ts"))
+        """Take in a batch, and replace the records of every area that it changes."""
+
+        def renew_records(hours: DataFrame) -> None:
             records = top_per_group(hours, AREA_MONTH, marts.PEAK_HOURS, *marts.highest_first())
-            self._candidates.replace(months, records)
-        with self._peaks.touched_by(readings, AREA) as areas:
-            candidates = self._candidates.read().join(areas.keys, "area_id", "left_semi")
-            self._peaks.replace(areas, marts.top_peak_hours(candidates))
+            self._candidates.upsert(records)
+            with self._candidates.touched_by(hours, AREA) as areas:
+                self._peaks.upsert(marts.top_peak_hours(self._candidates.lookup(areas)))
+
+        self._readings.merge(readings, AREA_MONTH, renew_records)
 
     def read(self) -> DataFrame:
         return self._peaks.read()
@@ -85,15 +100,16 @@ class FutureFeatures:
         layout = by_area(buckets)
         values = ", ".join(f"{name} DOUBLE" for name in self._COLUMNS)
         schema = f"area_id BIGINT, ts TIMESTAMP_NTZ, {values}"
-        self._tails = PartitionedTable(spark, f"{folder}/tails", HOURLY_READINGS.schema, layout)
-        self._table = PartitionedTable(spark, f"{folder}/next_hours", schema, layout)
+        readings = HOURLY_READINGS.schema
+        self._tails = PartitionedTable(spark, f"{folder}/tails", readings, layout, AREA)
+        self._table = PartitionedTable(spark, f"{folder}/next_hours", schema, layout, AREA)
 
     def merge(self, readings: DataFrame) -> None:
         """Take in a batch, and replace the 24 rows of every area in it."""
         with self._tails.touched_by(readings, AREA) as areas:
             known = self._tails.lookup(areas).unionByName(readings)
-            self._tails.replace(areas, history_tail(hourly_series(known)))
-            self._table.replace(areas, self._next_hours(self._tails.lookup(areas)))
+            self._tails.upsert(history_tail(hourly_series(known)))
+            self._table.upsert(self._next_hours(self._tails.lookup(areas)))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -126,20 +142,22 @@ class ForecastErrors:
         "bias_mw DOUBLE"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.readings = HourLog(spark, f"{folder}/readings")
-        self.forecasts = HourLog(
-            spark, f"{folder}/forecasts", OPERATOR_FORECASTS, hourly_predictions
+    def __init__(self, spark: SparkSession, folder: str, layout: TimeLayout = by_month):
+        self._readings = HourLog(spark, f"{folder}/readings", layout)
+        self._forecasts = HourLog(
+            spark, f"{folder}/forecasts", layout, OPERATOR_FORECASTS, hourly_predictions
+        )
+        self._table = PartitionedTable(
+            spark, f"{folder}/errors", self._SCHEMA, layout("date"), AREA_DAY
         )
-        self._table = PartitionedTable(spark, f"{folder}/errors", self._SCHEMA, by_month("date"))
 
     def merge(self, events: DataFrame) -> None:
         """Take in readings and forecasts stacked by column name, and rescore the days touched."""
-        self.readings.append(events)
-        self.forecasts.append(events)
-        with self.readings.touched_by(events, AREA_DAY) as days:
-            scored = scored_hours(self.readings.lookup(days), self.forecasts.lookup(days))
-            self._table.replace(days, daily_errors(scored))
+        self._readings.merge(events.where("demand_mw IS NOT NULL"))
+        self._forecasts.merge(events.where("predicted_mw IS NOT NULL"))
+        with self._readings.touched_by(events, AREA_DAY) as days:
+            scored = scored_hours(self._readings.lookup(days), self._forecasts.lookup(days))
+            self._table.upsert(daily_errors(scored))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -59,6 +59,11 @@ def part_files(folder):
     return sorted(Path(folder).rglob("part-*"))
 
 
+def rows_in(files):
+    """How many rows some Parquet files hold."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def line(date="2025-01-01", hour="1", market="2", demand="1", url="r.csv", ingested_at=START):
     return (date, hour, market, demand, url, ingested_at)
 

@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from demandlake.operators.features import day_ahead_features
 from demandlake.operators.series import hourly_series
@@ -24,21 +25,23 @@ from tests.helpers import (
     line,
     part_files,
     readings,
+    rows_in,
     rows_of,
 )
 
 both_layouts = pytest.mark.parametrize("layout", [by_month, by_day])
 
 
+def die(*_):
+    raise ConnectionError
+
+
 def test_a_broken_off_bronze_load_adds_no_line_twice(spark, folder, monkeypatch):
     def landed(*file_ids):
         bodies = {1: f"{HEADER}\na\nb", 2: f"{HEADER}\na\nb", 3: None}
         rows = [(file_id, 1, "r.csv", START, bodies[file_id]) for file_id in file_ids]
         return frame(spark, rows, REPORT_FILES.schema)
 
-    def die(*_):
-        raise ConnectionError
-
     table = BronzeTable(spark, folder)
     table.load_new(landed())
     table.load_new(landed(1))
@@ -83,17 +86,76 @@ def test_a_backfill_replaces_exactly_one_year(spark, folder, layout):
     assert part_files(f"{folder}/data/year=2024") == other_year != []
 
 
+@pytest.mark.parametrize("stage", ["write", "swap"])
+def test_a_failed_backfill_leaves_the_old_year(spark, folder, monkeypatch, stage):
+    table = SilverTable(spark, folder)
+    table.merge(bronze(spark, line("2025-01-01"), line("2025-06-01")), 1)
+    old_year, old_files = rows_of(table.read()), part_files(folder)
+    write_parquet, write_text = DataFrameWriter.parquet, paths.write_text
+
+    def half_write(writer, *place, **options):
+        write_parquet(writer, *place, **options)
+        for part in {*part_files(folder)} - {*old_files}:
+            part.write_bytes(b"cut off")
+        die()
+
+    def half_swap(session, path, text):
+        write_text(session, path, text[:20])
+        die()
+
+    restated = bronze(spark, line("2025-01-01", demand="9"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        if stage == "write":
+            patch.setattr(DataFrameWriter, "parquet", half_write)
+        else:
+            patch.setattr(paths, "write_text", half_swap)
+        table.backfill_year(restated, 2025)
+    reopened = SilverTable(spark, folder)
+    assert rows_of(reopened.read()) == old_year
+    reopened.backfill_year(restated, 2025)
+    assert rows_of(reopened.read(), "ts", "demand_mw") == [(START, 9)]
+    reopened.merge(bronze(spark, line("2025-06-02", demand="7")), 2)
+    assert rows_of(reopened.read(), "demand_mw") == [(7,), (9,)]
+
+
+def test_revising_one_area_writes_only_its_changed_rows(spark, folder):
+    mart = DailyMart(spark, folder)
+    loaded = delivered([row for area in range(20) for row in hourly(range(240), area=area)])
+    mart.merge(readings(spark, loaded), 1)
+    before = set(part_files(folder))
+    mart.merge(readings(spark, loaded + delivered(hourly([999]), version=1)), 2)
+    after = set(part_files(folder))
+    assert before < after
+    assert [rows_in([part]) for part in after - before] == [1, 1]
+
+
+def test_a_batch_that_failed_between_its_two_writes_can_be_repeated(spark, folder, monkeypatch):
+    mart, write_text = DailyMart(spark, folder), paths.write_text
+    mart.merge(readings(spark, delivered(hourly([5, 9]))), 1)
+    revision = readings(spark, delivered(hourly([None, 1]), version=1))
+
+    def die_at_the_log(session, path, text):
+        (die if "/readings/" in path else write_text)(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(paths, "write_text", die_at_the_log)
+        mart.merge(revision, 2)
+    mart.merge(revision, 2)
+    mart.merge(readings(spark, delivered(hourly([None, None, 3]), version=2)), 3)
+    assert rows_of(mart.read(), "average_demand_mw", "peak_demand_mw") == [(3, 5)]
+
+
 @both_layouts
 def test_a_revision_can_lower_a_days_peak(spark, folder, layout):
     mart = DailyMart(spark, folder, layout)
     mart.merge(readings(spark, delivered(hourly([5, 9, 7]) + hourly([3], start=START + DAY))), 1)
     batch = readings(spark, delivered([*hourly([None, 1]), (1, START + DAY, None, 1)], version=1))
-    for _ in range(2):
-        mart.merge(batch, 2)
-        days = rows_of(mart.read(), "date", "peak_demand_mw", "hour_of_day", "load_no")
-        assert [day[1:] for day in days] == [(7, 2, 2), (3, 0, 1)]
-        mart.readings.compact()
-    assert spark.read.parquet(f"{folder}/readings/data").count() == 4
+    mart.merge(batch, 2)
+    written = part_files(folder)
+    mart.merge(batch, 3)
+    assert part_files(folder) == written
+    days = rows_of(mart.read(), "date", "peak_demand_mw", "hour_of_day", "load_no")
+    assert [day[1:] for day in days] == [(7, 2, 2), (3, 0, 1)]
 
 
 def test_a_feature_merge_rewrites_just_the_rows_in_reach(spark, folder):
@@ -118,13 +180,14 @@ def test_a_feature_merge_rewrites_just_the_rows_in_reach(spark, folder):
     assert part_files(folder) == written
 
 
-def test_by_day_a_revised_hour_rewrites_only_the_days_it_reaches(spark, folder):
+def test_by_day_a_revised_hour_writes_only_the_rows_it_reaches(spark, folder):
     values = list(range(30 * 24))
     table = FeatureTable(spark, folder, by_day)
     table.merge(readings(spark, delivered(hourly(values))), 1)
     before = set(part_files(f"{folder}/data"))
     values[250] = -1
     table.merge(readings(spark, delivered(hourly(values)[250:251], version=1)), 2)
-    assert len(before - set(part_files(f"{folder}/data"))) == 9
+    added = set(part_files(f"{folder}/data")) - before
+    assert (len(added), rows_in(added)) == (9, 192)
     expected = day_ahead_features(frame(spark, hourly(values)).drop("market_demand_mw"))
     assert_same_rows(table.read().drop("load_no"), expected)

@@ -1,10 +1,12 @@
 """What the plans must look like for the queries to scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from demandlake.operators import panels
 from demandlake.operators.features import day_ahead_features, row_history
 from demandlake.operators.splits import label_splits, split_calendar
 from demandlake.queries import accuracy, dashboard, features, ingest, inputs, marts, quality
@@ -20,6 +22,7 @@ SHUFFLES = {
     marts.daily_demand: 2,
     marts.hourly_profile: 2,
     marts.top_peak_hours: 2,
+    marts.weekend_shape_gap: 2,
     dashboard.peak_table: 2,
     features.split_summary: 2,
     features.future_features: 2,
@@ -39,6 +42,7 @@ def large(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     return session
 
 
@@ -86,6 +90,20 @@ def test_coverage_questions_never_shuffle_hours(large, awkward_dir, executed_pla
     assert ["area_id", "ts"] not in shuffle_keys(executed_plan(query(large, awkward_dir)))
 
 
+def test_the_kpi_strip_pushes_its_90_days_into_the_scan(large, awkward_dir, executed_plan):
+    plan = executed_plan(dashboard.kpi_strip(large, awkward_dir))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(ts,", plan)
+    assert shuffle_keys(plan).count(["area_id", "ts"]) == 1
+    daily = materialize(marts.daily_demand(large, awkward_dir), "daily")
+    panel = panels.kpi_strip(daily, date(2025, 4, 1))
+    assert "GreaterThanOrEqual(date,2025-01-01)" in executed_plan(panel)
+
+
+def test_bounds_gather_only_the_held_out_dates(large, awkward_dir, executed_plan):
+    plan = executed_plan(accuracy.residual_bounds(large, awkward_dir))
+    assert re.search("WindowGroupLimit .* 120, Partial", plan)
+
+
 def test_features_reuse_the_shuffle_of_the_split_join(large, awkward_dir, executed_plan):
     demand = inputs.demand(large, awkward_dir)
     labelled = label_splits(demand, materialize(split_calendar(demand), "calendar"))
@@ -104,8 +122,8 @@ def test_one_long_series_is_spread_over_tasks(large):
 
 
 def test_a_merge_scans_only_the_months_of_its_batch(large, folder, executed_plan):
-    table = PartitionedTable(large, folder, SERIES, by_month("ts"))
-    table.append(frame(large, hourly(range(2000))))
+    table = PartitionedTable(large, folder, SERIES, by_month("ts"), ["area_id", "ts"])
+    table.upsert(frame(large, hourly(range(2000))))
     with table.touched_by(frame(large, hourly([1])), ["area_id", "ts"]) as scope:
         plan = executed_plan(table.lookup(scope))
     assert re.search(r"PartitionFilters: \[.*year_month#\d+ = 202501", plan)

@@ -1,6 +1,7 @@
 """Streams end with the batch result when their input is scrambled and they die halfway."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +14,10 @@ from demandlake.operators.series import hourly_series
 from demandlake.plans.incremental import BronzeTable
 from demandlake.queries import inputs, streams
 from demandlake.sources.landing import stream_landed_reports
+from demandlake.sources.partitioned import by_day
 from demandlake.sources.tables import HOURLY_READINGS
 from demandlake.streaming import jobs, sinks
-from demandlake.streaming.replay import cut_by_arrival
+from demandlake.streaming.replay import delivery_number
 from tests.helpers import (
     HEADER,
     assert_same_rows,
@@ -80,6 +82,24 @@ def test_the_stream_command_catches_up_and_stops(spark, tmp_path, folder):
     assert rows_of(jobs.DAILY_DEMAND.read(spark, folder), "average_demand_mw") == [(4,)]
 
 
+def test_the_stream_command_takes_a_layout_and_a_batch_size(spark, tmp_path, folder):
+    rows = readings(spark, delivered(hourly(range(48)))).repartition(2)
+    rows.write.parquet(f"{tmp_path}/hourly_readings")
+    sizing = ["--partition-by", "day", "--buckets", "3", "--batch-files", "1"]
+    cli.main(["stream", "peaks", str(tmp_path), folder, *sizing])
+    assert len(list(Path(folder).glob("checkpoint/commits/[0-9]"))) == 2
+    peaks = jobs.PEAK_HOURS.read(spark, folder, jobs.Sizing(by_day, buckets=3))
+    assert rows_of(peaks, "demand_mw") == [(demand,) for demand in range(23, 48)]
+    with pytest.raises(ValueError, match="year_month_day"):
+        jobs.PEAK_HOURS.read(spark, folder)
+
+
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path):
+    rows = readings(spark, delivered(hourly([3, 5, 7, 9]))).repartition(2)
+    rows.write.parquet(HOURLY_READINGS.path(tmp_path))
+    assert rows_of(streams.stream_daily_demand(spark, str(tmp_path)), "average_demand_mw") == [(6,)]
+
+
 def test_a_withdrawn_record_lets_the_26th_hour_back_in(spark, folder):
     peaks = sinks.PeakHours(spark, folder)
     peaks.merge(readings(spark, delivered(hourly(range(100, 130)))))
@@ -111,6 +131,7 @@ def test_reports_stream_from_their_landing_folder(spark, tmp_path, folder):
 @pytest.mark.parametrize("sizes", [[3, 3, 3], [0, 0], [2]])
 def test_a_replay_delivers_every_row_once_in_order(spark, sizes):
     rows = hourly(range(sum(sizes)))
-    cut = [rows_of(part) for part in cut_by_arrival(frame(spark, rows), "ts", len(sizes))]
+    number = delivery_number(frame(spark, rows), "ts", len(sizes))
+    cut = [rows_of(frame(spark, rows).where(number == part)) for part in range(len(sizes))]
     assert list(map(len, cut)) == sizes
     assert [row for part in cut for row in part] == rows
