@@ -5,7 +5,7 @@ shares what it gets among its children by weight, but no child gets more than it
 supply. A shortage is thus made up by siblings, and reaches the parent's siblings only once all of
 them are exhausted. Each leaf then takes a prefix of its epochs, each in its own seeded order.
 
-The tree is a DataFrame with one row per node, so it may have any number of leaves.
+The tree is a DataFrame with one row per node, and only siblings are ever sorted together.
 """
 
 from __future__ import annotations

@@ -14,7 +14,10 @@ from demandlake.llm.support.arrays import from_binary, offsets_of, to_binary
 from demandlake.llm.support.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+
+# Together these bound the memory of a worker's cache.
 REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 32
 
 _WORDS_PER_CALL = 500
 _PROBE = " It's 12\tsmall  WORDS,\r\n\nnaïve (Really) 'tis\x0b- so\x0c! " + " ".join(
@@ -93,7 +96,9 @@ class Encoder:
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
             encoded = to_binary(np.array(encoding.ids, "<u4"), offsets)
             for at, ids in zip(places, encoded.to_pylist()):
-                found[at] = self._known[words[at]] = ids
+                found[at] = ids
+                if len(words[at]) <= LONGEST_REMEMBERED:
+                    self._known[words[at]] = ids
         if len(self._known) > REMEMBERED_WORDS:
             # Frequent words tend to be met first, so the latest ones make room.
             while len(self._known) > REMEMBERED_WORDS * 3 // 4:
