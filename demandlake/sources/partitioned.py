@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,13 @@ class Scope:
         return [partition for (partition,) in distinct.collect()]
 
 
+class _State(NamedTuple):
+    """How many writes a table has had, and the slots that count where that is not just slot 0."""
+
+    write_no: int
+    slots: dict[int, list[int]]
+
+
 class PartitionedTable:
     """The Parquet table in ``<folder>/data``, where later rows replace those of the same ``key``.
 
@@ -86,12 +94,13 @@ class PartitionedTable:
         self._stored_schema = ", ".join(
             [schema, "write_no BIGINT", *(f"{name} INT" for name in [*partitioning, "slot"])]
         )
-        if (layout := self._state()["layout"]) != [*partitioning]:
-            raise ValueError(f"The table in {folder} is partitioned by {', '.join(layout)}")
+        if paths.exists(spark, f"{folder}/data") and not paths.exists(spark, self._state_path(0)):
+            raise ValueError(f"{folder} holds data that this kind of table did not write")
+        self._state()
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._state()["write_no"] > 0
+        return self._state().write_no > 0
 
     def read(self) -> DataFrame:
         """The whole table, which is empty until the first write."""
@@ -120,11 +129,12 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows in place of all those with the same keys. No rows touch no file."""
-        if not self.exists():
+        write_no, slots = self._state()
+        if not write_no:
             self._write(rows, partitions=())
             return
         with cached(rows):
-            partitions, slots = self._partitions_of(rows), self._slots()
+            partitions = self._partitions_of(rows)
             if full := [part for part in partitions if len(slots.get(part, ())) >= MAX_WRITES]:
                 old = self._current(lambda stored: stored.where(_among(self._finest, full)))
                 carried = old.join(rows, self._key, "left_anti")
@@ -144,9 +154,9 @@ class PartitionedTable:
 
     def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The latest rows of the keys that ``narrow`` keeps. Compact partitions need no shuffle."""
-        if not self.exists():
+        write_no, slots = self._state()
+        if not write_no:
             return no_rows(self._spark, self._schema)
-        slots = self._slots()
         stored = self._spark.read.schema(self._stored_schema).parquet(f"{self._folder}/data")
 
         def in_slots_of(partitions: Iterable[int]) -> Column:
@@ -169,7 +179,10 @@ class PartitionedTable:
 
         The first write need not name its partitions: those that the state omits are in slot 0.
         """
-        slots, write_no = self._slots(), self._state()["write_no"] + 1
+        state = self._state()
+        if not state.write_no:
+            self._save(state)
+        write_no, slots = state.write_no + 1, state.slots
         free = {part: min({*range(_SLOTS)} - {*slots.get(part, [0])}) for part in partitions}
         slot = F.lit(0)
         for number in set(free.values()):
@@ -191,24 +204,30 @@ class PartitionedTable:
 
         slots |= {part: [] for part in cleared}
         slots |= {part: [*slots.get(part, [0]), free[part]] for part in partitions}
-        state = {"layout": [*self._partitioning], "write_no": write_no, "slots": [*slots.items()]}
-        paths.write_text(self._spark, self._state_path(write_no), json.dumps(state))
+        self._save(_State(write_no, slots))
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         distinct = rows.select(self._partitioning[self._finest]).distinct()
         return [partition for (partition,) in distinct.collect()]
 
-    def _slots(self) -> dict[int, list[int]]:
-        return dict(self._state()["slots"])
-
-    def _state(self) -> dict:
+    def _state(self) -> _State:
         """Writes take turns with two state files, so one that is cut off leaves the one before."""
-        states = [{"layout": [*self._partitioning], "write_no": 0, "slots": []}]
+        states = [_State(0, {})]
         for path in map(self._state_path, (0, 1)):
-            if paths.exists(self._spark, path):
-                with suppress(json.JSONDecodeError):
-                    states.append(json.loads(paths.read_text(self._spark, path)))
-        return max(states, key=lambda state: state["write_no"])
+            if not paths.exists(self._spark, path):
+                continue
+            with suppress(json.JSONDecodeError):
+                saved = json.loads(paths.read_text(self._spark, path))
+                if saved["layout"] != [*self._partitioning]:
+                    layout = ", ".join(saved["layout"])
+                    raise ValueError(f"The table in {self._folder} is partitioned by {layout}")
+                states.append(_State(saved["write_no"], dict(saved["slots"])))
+        return max(states, key=lambda state: state.write_no)
+
+    def _save(self, state: _State) -> None:
+        slots = [*state.slots.items()]
+        saved = {"layout": [*self._partitioning], "write_no": state.write_no, "slots": slots}
+        paths.write_text(self._spark, self._state_path(state.write_no), json.dumps(saved))
 
     def _state_path(self, write_no: int) -> str:
         return f"{self._folder}/state-{write_no % 2}.json"
