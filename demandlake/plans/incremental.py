@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.clock import date_of, year_month
@@ -25,7 +25,7 @@ from demandlake.operators.features import (
 )
 from demandlake.operators.marts import daily_demand
 from demandlake.operators.reports import ReportLayout, bronze_lines, report_verdicts
-from demandlake.operators.series import READING_PRECEDENCE, hourly_series
+from demandlake.operators.series import READING_PRECEDENCE, hourly_series, reported_days
 from demandlake.operators.windows import AREA, AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
 from demandlake.sources import outputs, paths
 from demandlake.sources.partitioned import (
@@ -184,16 +184,22 @@ class HourLog:
         First ``renew`` gets all current hours of the area-days or area-months that change. The log
         is written last, so after a failure the same batch brings the same changes again.
         """
+        periods = {"date": date_of("ts"), "year_month": year_month("ts")}
+        if not self._table.exists():
+            hours = self._resolve(batch.select(*self._columns)).withColumns(periods)
+            renew(hours)
+            self._table.upsert(hours)
+            return
         with self.touched_by(batch, on) as scope:
             # Of two equal versions the stored one wins, as ``stored`` is the first value compared.
             versions = batch.select(F.lit(False).alias("stored"), *self._columns).union(
                 self.lookup(scope).select(F.lit(True), *self._columns)
             )
-            periods = {"date": date_of("ts"), "year_month": year_month("ts")}
-            with cached(self._resolve(versions).withColumns(periods)) as hours:
-                unchanged = F.min("stored").over(Window.partitionBy(*on))
-                renew(hours.withColumn("stored", unchanged).where("NOT stored"))
-                self._table.upsert(hours.where("NOT stored"))
+            with cached(self._resolve(versions)) as resolved:
+                hours = resolved.withColumns(periods)
+                changed = hours.where("NOT stored")
+                renew(hours.join(changed.select(*on).distinct(), list(on), "left_semi"))
+                self._table.upsert(changed)
 
     def lookup(self, scope: Scope) -> DataFrame:
         """The current version of every hour in a scope."""
@@ -252,13 +258,14 @@ class FeatureTable:
             self._store(batch, day_ahead_features(batch), load_no)
             return
         with cached(batch), self._table.touched_by(batch, AREA_HOUR) as hours:
-            changed = outranking(batch, self._table.lookup(hours), READING_PRECEDENCE)
+            stored = self._table.lookup(hours)
+            changed = outranking(batch, stored, READING_PRECEDENCE).drop("is_new")
             with cached(changed), self._month_sizes.touched_by(changed, AREA) as areas:
                 in_reach = months_in_reach(self._month_sizes.lookup(areas), changed)
                 with self._table.touched_by(in_reach, AREA_MONTH) as months:
                     context = self._table.lookup(months).select(*self._SERIES)
-                    grown = context.unionByName(changed.where("is_new").drop("is_new"))
-                    self._store(grown, revised_features(context, changed.drop("is_new")), load_no)
+                    renewed = revised_features(context, changed)
+                    self._store(context.unionByName(changed), renewed, load_no)
 
     def read(self) -> DataFrame:
         """Demand and features of every hour, with the ``load_no`` that last wrote it."""
@@ -266,6 +273,7 @@ class FeatureTable:
 
     def _store(self, whole_months: DataFrame, features: DataFrame, load_no: int) -> None:
         """The sizes go first: if the features then fail, repeating the batch finds them right."""
-        months = whole_months.groupBy("area_id", year_month("ts").alias("year_month"))
-        self._month_sizes.upsert(months.count())
+        days = reported_days(whole_months).withColumn("year_month", year_month("date"))
+        sizes = days.groupBy(*AREA_MONTH).agg(F.sum(F.bit_count("hour_bits")).alias("count"))
+        self._month_sizes.upsert(sizes)
         self._table.upsert(features.withColumn("load_no", F.lit(load_no)))
