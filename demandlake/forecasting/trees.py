@@ -104,11 +104,11 @@ class _BinnedRows:
         Without values, the number of those rows. ``cells`` holds some rows' bins, each moved up by
         the row's node times the number of bins.
         """
-        histogram = np.zeros((nodes, len(self.edge)), np.int64)
-        for chunk in _chunks(len(cells), _FITTING_CHUNK):
+        histogram = 0
+        for chunk in _chunks(max(len(cells), 1), _FITTING_CHUNK):
             weights = None if values is None else np.repeat(values[chunk], cells.shape[1])
-            counted = np.bincount(cells[chunk].ravel(), weights, histogram.size)
-            histogram += counted.reshape(histogram.shape).astype(np.int64, copy=False)
+            histogram += np.bincount(cells[chunk].ravel(), weights, nodes * len(self.edge))
+        histogram = histogram.reshape(nodes, -1).astype(np.int64, copy=False)
         # Every feature's bins add up to the node's total; taking that off restarts the running sum.
         whole = histogram[:, self.first_bin[-1] :].sum(axis=1, keepdims=True)
         histogram[:, self.first_bin[1:]] -= whole

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake.concurrency import side_by_side
 from demandlake.forecasting.training import Training
 from demandlake.operators import dashboard, marts
 from demandlake.operators.quality import quality_report
@@ -42,36 +43,33 @@ def report_short_history(calendar: DataFrame, folder: str) -> None:
         log.warning("%d area(s) have too little history to forecast, see %s", count, listing)
 
 
-def write_training_results(training: Training, folder: str, allow_empty: bool = False) -> None:
+def write_training_results(training: Training, folder: str) -> None:
     """Write the evaluation, importance and metrics of a training run, and save its forecaster.
 
-    If no area has enough history, this raises ``NotEnoughHistory`` unless ``allow_empty`` is set.
+    If no area has enough history, this raises ``NotEnoughHistory``.
     """
     report_short_history(training.calendar, folder)
-    if not allow_empty:
-        training.require_history()
-    training.forecaster.save(forecaster_folder(folder))
-    results = {
-        outputs.FORECAST_EVALUATION: training.evaluation(),
-        outputs.FEATURE_IMPORTANCE: training.importance(),
-        outputs.MODEL_METRICS: training.nested_metrics(),
-    }
-    outputs.write_all(results, folder)
+    training.require_history()
+    _write_model_outputs(training, folder, {})
 
 
 def write_gold(training: Training, folder: str) -> dict[str, DataFrame]:
     """Write all nine dashboard outputs for a training run's series, and load them back.
 
-    Training comes first, so that if it fails no new mart is left beside an old forecast.
+    The marts are written while the model is fitted. If no area has enough history, the model's
+    outputs are empty.
     """
     series = training.series
-    write_training_results(training, folder, allow_empty=True)
     from_series = {
         **{output: build(series) for output, build in MARTS.items()},
         outputs.DATA_QUALITY_REPORT: quality_report(series),
-        outputs.NEXT_24H_FORECAST: training.forecast(),
     }
-    outputs.write_all(from_series, folder)
+
+    def train() -> None:
+        report_short_history(training.calendar, folder)
+        _write_model_outputs(training, folder, {outputs.NEXT_24H_FORECAST: training.forecast()})
+
+    side_by_side(series.sparkSession, train, lambda: outputs.write_all(from_series, folder))
     return outputs.load_dashboard_outputs(series.sparkSession, folder)
 
 
@@ -100,3 +98,18 @@ def dashboard_views(
 def forecaster_folder(folder: str) -> str:
     """Where a run that writes to ``folder`` saves its forecaster."""
     return f"{folder}/forecaster"
+
+
+def _write_model_outputs(
+    training: Training, folder: str, further: dict[outputs.Output, DataFrame]
+) -> None:
+    results = {
+        outputs.FORECAST_EVALUATION: training.evaluation(),
+        outputs.FEATURE_IMPORTANCE: training.importance(),
+        outputs.MODEL_METRICS: training.nested_metrics(),
+    }
+    side_by_side(
+        training.series.sparkSession,
+        lambda: outputs.write_all(results | further, folder),
+        lambda: training.forecaster.save(forecaster_folder(folder)),
+    )
