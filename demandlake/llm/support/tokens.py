@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 32
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 250
 _PROBE = " It's 12\tsmall  WORDS,\r\n\nnaïve (Really) 'tis\x0b- so\x0c! " + " ".join(
     f"End{mark} in{mark}side" for mark in string.punctuation
 )
@@ -55,6 +55,10 @@ class Encoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = [token.content.encode() for token in added]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}
         probed, _ = self._encode_by_word(pa.array([_PROBE]))
         self._goes_by_word = probed.tolist() == self._ids(_PROBE)
@@ -88,13 +92,10 @@ class Encoder:
     def _encode_words(self, words: list[str]) -> pa.Array:
         found = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(found) if ids is None]
+        missing.sort(key=lambda at: words[at].isalpha())
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(
-                [words[at] for at in places], is_pretokenized=True, add_special_tokens=False
-            )
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-            encoded = to_binary(np.array(encoding.ids, "<u4"), offsets)
+            encoded = self._encode_new([words[at] for at in places])
             for at, ids in zip(places, encoded.to_pylist()):
                 found[at] = ids
                 if len(words[at]) <= LONGEST_REMEMBERED:
@@ -105,6 +106,18 @@ class Encoder:
                 self._known.popitem()
         return pa.array(found, pa.large_binary())
 
+    def _encode_new(self, words: list[str]) -> pa.Array:
+        """Words of letters go as one text, which is cheaper, if the ids show where each ends."""
+        if all(map(str.isalpha, words)):
+            joined = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(joined[0].ids, "<u4")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return to_binary(ids, np.append(0, ends))
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return to_binary(np.array(encoding.ids, "<u4"), offsets)
+
 
 @lru_cache(maxsize=2)
 def encoder_for(path: str) -> Encoder:
