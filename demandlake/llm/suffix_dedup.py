@@ -10,7 +10,7 @@ suffixes that ``suffix_sample`` picks by content, which are the same in every co
 3. That finds each repeat but for its first and last few bytes. Windows that begin alike but are
    not yet covered get a byte-exact check, so the result is what a full suffix array would give.
 
-A text is named by its ``base``, its position in the concatenation of all distinct texts.
+The distinct texts lie a fixed ``stride`` apart, so one number gives both a text and a place in it.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlake.llm.suffix_sample import SPAN_SCHEMA, SUFFIX_SCHEMA, Sampling
+from demandlake.llm.suffix_sample import SHAPE_FIELDS, SPAN_SCHEMA, SUFFIX_SCHEMA, Sampling
 from demandlake.llm.support.copies import distinct_texts, text_digest
 from demandlake.llm.support.expressions import bind
 from demandlake.llm.support.joins import (
     MAX_HOT_KEYS,
-    build_side,
     hash_bucket,
     join_facts,
+    skew_join,
     total_before,
 )
 from demandlake.llm.support.tasks import map_slices, map_whole_groups
@@ -37,7 +37,7 @@ from demandlake.sources.scratch import materialize, releases_working_tables
 # The most suffixes of one rank whose windows a single task compares.
 MAX_GROUP = 20_000
 
-_SPAN = ("base", "start", "length")
+_SPAN = ("position", "length")
 _SCOUTED_SHARE = 0.02
 
 
@@ -72,19 +72,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 @releases_working_tables
 def _repeats(docs: DataFrame, sampling: Sampling) -> DataFrame:
     """The ``spans`` of each distinct text that has any. A text with copies repeats throughout."""
-    catalog = _lay_out(docs, sampling.window)
-    texts = distinct_texts(docs, catalog).select("base", "text")
-    ranked = _rank_by_seed(texts, sampling)
+    catalog, stride = _lay_out(docs, sampling.window)
+    ranked = _rank_by_seed(distinct_texts(docs, catalog).select("base", "text"), sampling)
     suffixes = ranked.where(F.col("rank").isNotNull())
     self_repeats = ranked.where(F.col("rank").isNull())
-    covered = materialize(_merge(self_repeats, *_double(suffixes, sampling.window)), "covered")
-    ends = _check_windows(_in_doubt(suffixes, covered), texts, sampling)
+    repeats = [self_repeats, *_double(suffixes, sampling.window)]
+    covered = materialize(_merge(repeats, stride), "covered")
+    ends = _check_windows(_in_doubt(suffixes, covered, stride), docs, catalog, sampling, stride)
 
     def span(start: Column, length: Column) -> Column:
         return F.struct(start.alias("start"), (start + length).alias("end"))
 
-    listed = F.sort_array(F.collect_list(span(F.col("start"), F.col("length"))))
-    found = _merge(covered, *ends).groupBy("base").agg(listed.alias("spans"))
+    start = (F.col("position") - F.col("base")).cast("int")
+    listed = F.sort_array(F.collect_list(span(start, F.col("length"))))
+    found = _merge([covered, *ends], stride).groupBy("base").agg(listed.alias("spans"))
     whole = F.when(F.col("copies") > 1, F.array(span(F.lit(0), F.col("n_bytes"))))
     return (
         catalog.join(found, "base", "left")
@@ -93,27 +94,37 @@ def _repeats(docs: DataFrame, sampling: Sampling) -> DataFrame:
     )
 
 
-@releases_working_tables
-def _lay_out(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The distinct texts that are long enough to hold a repeat, laid end to end."""
+def _lay_out(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct texts that can hold a repeat, with their ``base`` positions, and the stride."""
     sizes = docs.select(text_digest(), F.octet_length("text").alias("n_bytes"))
     distinct = materialize(
         sizes.where(F.col("n_bytes") >= min_bytes)
         .groupBy("digest", "n_bytes")
         .agg(F.count("*").alias("copies")),
         "texts",
-    ).withColumn("draw", F.xxhash64("digest"))
-    placed = total_before(distinct, "n_bytes", [], hash_bucket(distinct, "draw"), ["draw", "digest"])
-    return placed.select("digest", "n_bytes", "copies", F.col("before").alias("base"))
+    )
+    stride = 1 << (distinct.agg(F.max("n_bytes")).first()[0] or 0).bit_length()
+    spaced = distinct.withColumns({"draw": F.xxhash64("digest"), "room": F.lit(stride)})
+    placed = total_before(spaced, "room", [], hash_bucket(spaced, "draw"), ["draw", "digest"])
+    catalog = placed.select(*distinct.columns, F.col("before").alias("base"))
+    return materialize(catalog, "catalog"), stride
 
 
 @releases_working_tables
 def _rank_by_seed(texts: DataFrame, sampling: Sampling) -> DataFrame:
-    """The suffixes whose seed repeats and, without a rank, the spans where a text repeats itself."""
+    """The suffixes whose seed repeats and, without a rank, spans where a text repeats itself."""
     sampled = materialize(map_slices(texts, sampling.suffixes, SUFFIX_SCHEMA), "suffixes")
-    spans = sampled.where(F.col("seed").isNull()).select(*_SPAN)
-    ranked = _rerank(sampled.where(F.col("seed").isNotNull()), ["seed"]).drop("seed")
-    return ranked.unionByName(spans, allowMissingColumns=True)
+    spans = sampled.where(F.col("seed").isNull()).selectExpr("position", "INT(shape) AS length")
+    bits = sampling.shape_bits
+    distances = (
+        (F.shiftright("shape", at * bits) % (1 << bits)).cast("int").alias(name)
+        for at, name in enumerate(SHAPE_FIELDS)
+    )
+    return (
+        _rerank(sampled.where(F.col("seed").isNotNull()), ["seed"])
+        .select("position", "rank", F.lit(sampling.seed_bytes).alias("length"), *distances)
+        .unionByName(spans, allowMissingColumns=True)
+    )
 
 
 def _double(suffixes: DataFrame, min_bytes: int) -> list[DataFrame]:
@@ -127,15 +138,14 @@ def _double(suffixes: DataFrame, min_bytes: int) -> list[DataFrame]:
     unfinished = (F.col("length") < min_bytes) & (F.col("step") > 0)
     while not (active := suffixes.where(unfinished)).isEmpty():
         further = suffixes.select(
-            _position().alias("target"),
+            F.col("position").alias("target"),
             *(F.col(name).alias(f"next_{name}") for name in ("rank", "length", "step")),
         )
         pairs = (
-            active.withColumn("target", _position() + F.col("step"))
+            active.withColumn("target", F.col("position") + F.col("step"))
             .join(further, "target")
             .selectExpr(
-                "base",
-                "start",
+                "position",
                 "rank",
                 "step AS offset",
                 "next_rank",
@@ -150,7 +160,7 @@ def _double(suffixes: DataFrame, min_bytes: int) -> list[DataFrame]:
 
 
 def _rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort rows by their keys, drop the unique ones, and ``rank`` equal ones by a member's position.
+    """Sort rows by their keys, drop unique ones, and ``rank`` equal ones by a member's position.
 
     Keys that stand out in a sample are surely repeated. They get their rank by broadcast and their
     rows are scattered, so that no task sorts a hot key alone. The sample changes no result.
@@ -158,82 +168,82 @@ def _rerank(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot = (
         rows.sample(_SCOUTED_SHARE, seed=0)
         .groupBy(*keys)
-        .agg(F.count("*").alias("seen"), F.min(_position()).alias("hot_rank"))
+        .agg(F.count("*").alias("seen"), F.min("position").alias("hot_rank"))
         .where("seen > 3")
         .orderBy(F.desc("seen"))
         .limit(MAX_HOT_KEYS)
         .drop("seen")
     )
     marked = rows.join(F.broadcast(hot), list(keys), "left")
-    equal = Window.partitionBy(*keys, F.when(F.col("hot_rank").isNotNull(), _position()))
-    rank = F.when(F.count("*").over(equal) > 1, F.min(_position()).over(equal))
+    equal = Window.partitionBy(*keys, F.when(F.col("hot_rank").isNotNull(), F.col("position")))
+    rank = F.when(F.count("*").over(equal) > 1, F.min("position").over(equal))
     ranked = marked.withColumn("rank", F.coalesce("hot_rank", rank))
     return ranked.where(F.col("rank").isNotNull()).drop("hot_rank")
 
 
-def _merge(*parts: DataFrame) -> DataFrame:
+def _merge(parts: Sequence[DataFrame], stride: int) -> DataFrame:
     """The maximal runs that spans cover. A group here is one text's spans."""
     spans = reduce(DataFrame.union, (part.select(*_SPAN) for part in parts))
-    in_order = Window.partitionBy("base").orderBy("start")
-    end = F.col("start") + F.col("length")
+    in_order = Window.partitionBy("base").orderBy("position")
+    start, end = F.col("position"), F.col("position") + F.col("length")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
     return (
-        spans.withColumn("opens", opens)
+        spans.select("*", _base(stride))
+        .withColumn("opens", F.when(start > F.coalesce(reached, F.lit(-1)), start))
         .withColumn("run", F.max("opens").over(in_order))
         .groupBy("base", "run")
-        .agg((F.max(end) - F.col("run")).alias("length"))
-        .withColumnRenamed("run", "start")
+        .agg((F.max(end) - F.col("run")).cast("int").alias("length"))
+        .withColumnRenamed("run", "position")
     )
 
 
-def _in_doubt(suffixes: DataFrame, covered: DataFrame) -> DataFrame:
+def _in_doubt(suffixes: DataFrame, covered: DataFrame, stride: int) -> DataFrame:
     """All suffixes of the ranks in which one has a window that is not covered yet."""
-    extents = suffixes.selectExpr("base", "start - behind AS start", "start + ahead AS end", "rank")
-    runs = covered.selectExpr("base", "start", "start + length AS run_end")
-    in_order = Window.partitionBy("base").orderBy("start")
-    exposed = F.col("end") > F.coalesce(F.max("run_end").over(in_order), F.lit(0))
+    extents = suffixes.selectExpr("position - behind AS position", "behind + ahead AS size", "rank")
+    in_order = Window.partitionBy(_base(stride)).orderBy("position")
+    reached = F.coalesce(F.max(F.col("position") + F.col("length")).over(in_order), F.lit(0))
     ranks = (
-        extents.unionByName(runs, allowMissingColumns=True)
-        .withColumn("exposed", exposed)
+        extents.unionByName(covered.select(*_SPAN), allowMissingColumns=True)
+        .withColumn("exposed", F.col("position") + F.col("size") > reached)
         .groupBy("rank")
         .agg(F.bool_or("exposed").alias("exposed"), F.count("*").alias("members"))
         .where("exposed")
     )
-    return join_facts(suffixes, materialize(ranks, "doubts"), ["rank"], "members")
+    return skew_join(suffixes, materialize(ranks, "doubts"), ["rank"], "members")
 
 
-def _check_windows(suffixes: DataFrame, texts: DataFrame, sampling: Sampling) -> list[DataFrame]:
+def _check_windows(
+    suffixes: DataFrame, docs: DataFrame, catalog: DataFrame, sampling: Sampling, stride: int
+) -> list[DataFrame]:
     """The spans of those windows of the given suffixes that repeat, judged on their bytes."""
     crowded = (F.col("members") > MAX_GROUP).alias("crowded")
-    request = F.struct("rank", "start", "behind", "ahead", crowded)
-    requests = materialize(
-        suffixes.groupBy("base").agg(F.collect_list(request).alias("requests")), "requests"
-    )
-    first, size = F.col("start") - F.col("behind"), F.col("behind") + F.col("ahead")
+    request = F.struct("rank", "position", "behind", "ahead", crowded)
+    per_text = suffixes.groupBy(_base(stride)).agg(F.collect_list(request).alias("requests"))
+    wanted = materialize(per_text.join(catalog, "base"), "requests")
 
     def with_snippets(content: Column) -> Column:
         def filled(at: Column) -> Column:
-            snippet = content.substr(at.start - at.behind + 1, at.behind + at.ahead)
-            return at.withField("snippet", snippet)
+            first = (at.position - F.col("base") - at.behind).cast("int")
+            return at.withField("snippet", content.substr(first + 1, at.behind + at.ahead))
 
         return F.transform("requests", filled)
 
-    snippets = texts.join(build_side(requests), "base").select(
-        "base", F.inline_outer(bind(_content(), with_snippets))
+    snippets = (
+        distinct_texts(docs, wanted.drop("requests"))
+        .join(wanted.select("base", "requests").hint("shuffle_hash"), "base")
+        .select(F.inline_outer(bind(_content(), with_snippets)))
     )
     in_tasks = snippets.where("NOT crowded").drop("crowded")
     spans = [map_whole_groups(in_tasks, ["rank"], sampling.repeated_windows, SPAN_SCHEMA)]
-    if not requests.where(F.exists("requests", lambda at: at.crowded)).isEmpty():
+    if not wanted.where(F.exists("requests", lambda at: at.crowded)).isEmpty():
         # A rank too large for one task has its windows ranked one by one instead.
-        shifts = F.explode(F.sequence(F.lit(0), size - sampling.window))
+        shifts = F.sequence(F.lit(0), F.length("snippet") - sampling.window)
         window = F.col("snippet").substr(F.col("shift") + 1, F.lit(sampling.window))
         windows = (
             snippets.where("crowded")
-            .withColumn("shift", shifts)
+            .withColumn("shift", F.explode(shifts))
             .select(
-                "base",
-                (first + F.col("shift")).alias("start"),
+                (F.col("position") - F.col("behind") + F.col("shift")).alias("position"),
                 F.lit(sampling.window).alias("length"),
                 F.unhex(F.md5(window)).alias("digest"),
             )
@@ -246,5 +256,5 @@ def _content() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary").alias("content")
 
 
-def _position() -> Column:
-    return F.col("base") + F.col("start")
+def _base(stride: int) -> Column:
+    return F.col("position").bitwiseAND(-stride).alias("base")

@@ -17,10 +17,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from demandlake.llm.support.arrays import from_binary, scramble
 from demandlake.llm.support.tasks import Columns, stack
 
-SUFFIX_SCHEMA = (
-    "base BIGINT, start INT, length INT, seed BIGINT, step INT, behind INT, ahead INT"
-)
-SPAN_SCHEMA = "base BIGINT, start INT, length INT"
+SUFFIX_SCHEMA = "position BIGINT, seed BIGINT, shape BIGINT"
+SPAN_SCHEMA = "position BIGINT, length INT"
+
+# Every suffix is shuffled, so its three small distances travel as one number, its shape.
+SHAPE_FIELDS = ("step", "behind", "ahead")
 
 _CHUNK = 1 << 15
 _PLACE_BITS = np.uint64((1 << 24) - 1)
@@ -45,15 +46,20 @@ class Sampling:
     def seed_bytes(self) -> int:
         return self.window - self.choices + 1
 
+    @property
+    def shape_bits(self) -> int:
+        return self.window.bit_length()
+
     def suffixes(self, batch: pa.RecordBatch) -> Columns:
         """The sampled suffixes of texts given as (base, text), each at least a window long.
 
-        A suffix has its ``start`` and the hash of its ``seed``. The last anchor within the seed is
-        ``step`` bytes on, and its windows reach ``behind`` bytes back and ``ahead`` bytes on.
+        A suffix has its ``position``, counted from its text's base, and the hash of its ``seed``.
+        The last anchor within the seed is ``step`` bytes on, and the suffix's windows reach
+        ``behind`` bytes back and ``ahead`` bytes on.
 
         Text that repeats itself would flood the array with equal suffixes. So of a text's suffixes
         with equal surroundings only the first stays, and rows without a seed give the spans that
-        their windows cover.
+        their windows cover, with the length in place of the shape.
         """
         data, offsets = from_binary(batch["text"])
         words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
@@ -61,29 +67,25 @@ class Sampling:
         text = np.searchsorted(offsets, anchors, "right") - 1
         first = np.maximum(first, offsets[text])
         end = np.minimum(last + self.window, offsets[text + 1])
-        anchors, text, first, end = (x[end - first >= self.window] for x in (anchors, text, first, end))
+        whole = end - first >= self.window
+        anchors, text, first, end = anchors[whole], text[whole], first[whole], end[whole]
+        bounds = offsets[text], offsets[text + 1]
 
         seeds = _hash_strings(words, anchors, self.seed_bytes)
         reach = np.minimum(anchors + self.seed_bytes, offsets[text + 1] - 1)
         steps = anchors[np.searchsorted(anchors, reach, "right") - 1] - anchors
-        repeated, surplus = self._self_repeats(words, anchors, seeds, offsets[text], offsets[text + 1])
-
-        base, origin = batch["base"].to_numpy()[text], offsets[text]
-        sampled = {
-            "base": base,
-            "start": anchors - origin,
-            "length": np.full(len(anchors), self.seed_bytes),
-            "seed": seeds.view(np.int64),
-            "step": steps,
-            "behind": anchors - first,
-            "ahead": end - anchors,
-        }
+        repeated, surplus = self._self_repeats(words, anchors, seeds, *bounds)
+
+        distances = steps, anchors - first, end - anchors
+        shapes = sum(values << (at * self.shape_bits) for at, values in enumerate(distances))
+        moved = batch["base"].to_numpy()[text] - offsets[text]
+        sampled = {"position": anchors + moved, "seed": seeds.view(np.int64), "shape": shapes}
         continues = repeated[1:] & repeated[:-1] & (text[1:] == text[:-1])
         opens = repeated & np.append(True, ~continues)
         closes = repeated & np.append(~continues, True)
         spans = _pick(sampled, opens) | {
-            "start": (first - origin)[opens],
-            "length": end[closes] - first[opens],
+            "position": (first + moved)[opens],
+            "shape": end[closes] - first[opens],
         }
         rows = stack([spans, _pick(sampled, ~surplus)])
         is_span = np.arange(len(rows["seed"])) < opens.sum()
@@ -108,10 +110,10 @@ class Sampling:
         repeated = np.zeros_like(owned)
         repeated[owned] = _duplicates((pairs * self.choices + back)[owned])[0]
 
-        nearest, farthest = repeated.argmax(axis=0), self.choices - 1 - repeated[::-1].argmax(axis=0)
+        nearest = repeated.argmax(axis=0)
+        farthest = self.choices - 1 - repeated[::-1].argmax(axis=0)
         spans = {
-            "base": suffixes["base"].to_numpy(),
-            "start": suffixes["start"].to_numpy() - farthest,
+            "position": suffixes["position"].to_numpy() - farthest,
             "length": farthest - nearest + self.window,
         }
         return _pick(spans, repeated.any(axis=0))
