@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.forecasting.forecaster import Forecaster
-from demandlake.functions.clock import year_month
 from demandlake.operators import marts
 from demandlake.operators.features import HISTORY_FEATURES, future_features, history_tail
 from demandlake.operators.published import scored_hours

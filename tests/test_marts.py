@@ -119,5 +119,5 @@ def test_chart_feeds_come_in_key_order(spark, view, mart, key_length):
 
 def test_a_negative_peak_keeps_its_sign_when_it_rounds_to_zero(spark):
     peaks = marts.top_peak_hours(frame(spark, hourly([0.3, 0, -0.3, -0.5, -1234.5])))
-    labels = [label for _, label in rows_of(dashboard.peak_table(peaks), "position", "demand_label")]
+    labels = [row[-1] for row in rows_of(dashboard.peak_table(peaks))]
     assert labels == ["0 MW", "0 MW", "-0 MW", "-0 MW", "-1,234 MW"]
