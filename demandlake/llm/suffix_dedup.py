@@ -31,7 +31,7 @@ from demandlake.llm.support.joins import (
     skew_join,
     total_before,
 )
-from demandlake.llm.support.tasks import map_slices, map_whole_groups
+from demandlake.llm.support.tasks import map_slices, map_whole_groups, short_lived_shuffles
 from demandlake.sources.scratch import materialize, releases_working_tables
 
 # The most suffixes of one rank whose windows a single task compares.
@@ -51,8 +51,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     A null text counts as empty. Every row is a document, whatever its id, so repeated rows remove
     each other. Other columns are ignored.
     """
+    with short_lived_shuffles(docs.sparkSession):
+        repeats = _repeats(docs, Sampling(min_bytes))
     rows = docs.select(F.col("doc_id").cast("long"), text_digest(), _content())
-    marked = join_facts(rows, _repeats(docs, Sampling(min_bytes)), ["digest"], "copies", "left")
+    marked = join_facts(rows, repeats, ["digest"], "copies", "left")
     spans = F.coalesce("spans", F.array())
 
     def between_spans(content: Column) -> Column:
