@@ -119,7 +119,7 @@ def _links(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
         .select("node", "space", F.posexplode("codes").alias("table", "code"))
         .select("node", "table", F.xxhash64("space", "table", "code").alias("bucket"))
     )
-    shared = materialize(members.groupBy("bucket").count().where("count > 1"), "buckets")
+    shared = materialize(_distinct_buckets(members), "buckets")
     blocks = F.ceil(F.col("count") / BLOCK_VECTORS)
     tiles = deal_tiles(
         join_facts(members, shared, ["bucket"], "count"), F.pmod(F.xxhash64("node"), blocks), blocks
@@ -130,6 +130,18 @@ def _links(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
     return materialize(map_groups(filled, keys, partial(_check_tile, hashing), schema), "links")
 
 
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several members, but for those whose members an earlier table had too."""
+    return (
+        members.groupBy("bucket", "table")
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("membership"))
+        .where("count > 1")
+        .groupBy("count", "membership")
+        .agg(F.min_by("bucket", "table").alias("bucket"))
+        .drop("membership")
+    )
+
+
 def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per distinct vector, the links of each of its copies and their component."""
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
