@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     links = materialize(edges.select(*ends).where("node != root"), "edges")
-    tasks = 1 + links.count() // EDGES_PER_TASK
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + links.count() // EDGES_PER_TASK)
     while True:
         stars = map_partitions(links.repartition(tasks, "node"), _contract, LINK_SCHEMA)
         links = materialize(stars, "stars")
