@@ -1,7 +1,8 @@
 """Near-duplicate texts by MinHash, with every link confirmed on the full shingle sets.
 
-1. Exact copies collapse to one node.
-2. Each node's one-permutation signature is cut into bands, and equal bands share a bucket.
+1. Each text gets its one-permutation signature where it is read, so only signatures are shuffled
+   when exact copies collapse to one node.
+2. A signature is cut into bands, and nodes with an equal band share a bucket.
 3. A bucket proposes a star: an edge from each member to its smallest member, the hub. So there are
    at most ``bands`` edges per node, however large a bucket is.
 4. Edges that the full sets confirm give components.
@@ -38,6 +39,8 @@ USUAL_SHINGLES = 2_000
 # With more strays than this in one star, it pays to rule some out before comparing them.
 CROWD = 2_048
 
+_SKETCH_SCHEMA = "doc_id BIGINT, digest BINARY, n_shingles BIGINT, buckets ARRAY<BIGINT>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -66,7 +69,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_digest())
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return join_facts(rows, _text_groups(docs, similarity), ["digest"], "copies").select(
+    return skew_join(rows, _text_groups(docs, similarity), ["digest"], "copies").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -80,9 +83,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     That also holds if the row is repeated. Rows without words are in no group and all stay.
     """
     wrapped = docs.select(F.struct("*").alias("row"), text_digest())
-    rows = join_facts(wrapped, _text_groups(docs, similarity), ["digest"], "copies")
+    with_surplus = _text_groups(docs, similarity).where("copies > 1 OR NOT leads")
+    rows = join_facts(wrapped, with_surplus, ["digest"], "copies", "left")
     first = F.col("leads") & F.col("row.doc_id").eqNullSafe(F.col("first_id"))
-    alone = (F.col("n_shingles") == 0) | (first & (F.col("copies") == 1))
+    alone = F.isnull("copies") | (F.col("n_shingles") == 0)
     tied = rows.where(first & ~alone).dropDuplicates(["digest"])
     return rows.where(alone).unionByName(tied).select("row.*")
 
@@ -90,16 +94,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 @releases_working_tables
 def _text_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text: its group's ``first_id``, and whether it ``leads`` the group."""
-    catalog = materialize(
-        docs.groupBy(text_digest())
-        .agg(F.min("doc_id").cast("long").alias("doc_id"), F.count("*").alias("copies"))
+    rows = docs.select(F.col("doc_id").cast("long"), text_digest(), "text")
+    sketches = materialize(
+        map_slices(rows, partial(_sketch, similarity), _SKETCH_SCHEMA)
+        .groupBy("digest", "n_shingles", "buckets")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()),
-        "catalog",
+        "sketches",
     )
-    texts = distinct_texts(docs, catalog).select("node", "text")
-    schema = "node BIGINT, n_shingles BIGINT, buckets ARRAY<BIGINT>"
-    sketches = materialize(map_slices(texts, partial(_sketch, similarity), schema), "sketches")
-    nodes = catalog.join(sketches.drop("buckets"), "node")
+    nodes = sketches.drop("buckets")
 
     stars = _star_edges(sketches)
     ends = stars.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
@@ -220,7 +223,8 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     sets = shingle_sets(batch["text"], similarity.shingle_words)
     values = signatures(sets, similarity.bands * similarity.band_size)
     buckets = hash_groups(values.reshape(len(sets), similarity.bands, similarity.band_size))
-    return {"node": batch["node"], "n_shingles": list(map(len, sets)), "buckets": to_lists(buckets)}
+    owners = {name: batch[name] for name in ("doc_id", "digest")}
+    return owners | {"n_shingles": list(map(len, sets)), "buckets": to_lists(buckets)}
 
 
 def _list_shingles(similarity: Similarity, batch: pa.RecordBatch) -> Columns:

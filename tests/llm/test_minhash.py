@@ -75,7 +75,10 @@ def test_spokes_link_although_their_hub_is_like_neither(spark):
     assert rows_of(links) == [(2, 1)]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_exactly_one_row_of_each_group_stays(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     text = prose(200, 1)
     alone = [doc(5, None), doc(6, ""), doc(7, ""), doc(None, prose(9, 2)), doc(1, prose(9, 3))]
     group = [doc(None, text), doc(2, text), doc(2, text), doc(3, text + " more"), doc(4, text)]
@@ -85,6 +88,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, with_clashing_columns(table(spark, [*alone, doc(2, text)])))
 
 
+def test_dropping_agrees_with_all_pairs(spark, as_if_large):
+    rows = hard_documents() + [doc(200 + n, [None, prose(30, 1)][n % 2]) for n in range(20)]
+    kept = minhash.drop_near_duplicates(table(spark, rows)).select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id, *_, stays in brute_force(rows, 5) if stays])
+
+
 def test_no_documents_give_no_groups(spark):
     assert minhash.near_duplicate_groups(table(spark, [])).collect() == []
 
