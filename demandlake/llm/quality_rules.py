@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from demandlake.llm.support.expressions import bind
 from demandlake.llm.support.words import WORD
 
-# Plain English insults. A text with several different ones is rarely about anything else.
+# Plain English insults. They count in any case and next to punctuation, but not inside a word.
 INSULTS = (
     "clown", "dumb", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid",
     "worthless",
 )
+_INSULT = rf"(?i)(?<!\p{{L}})(?:{'|'.join(INSULTS)})s?(?!\p{{L}})"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ RULES = (
     Rule(7, "shouting", lambda m: 100 * m.n_capitals > 50 * m.n_letters),
     Rule(8, "unfinished_lines", lambda m: 100 * m.n_finished_lines < 12 * m.n_lines),
     Rule(9, "too_many_words", lambda m: m.n_words > 100_000),
-    Rule(10, "insults", lambda m: m.n_insults >= 2),
+    Rule(10, "insults", lambda m: (m.n_insults >= 2) & (200 * m.n_insults >= m.n_words)),
 )
 
 
@@ -70,13 +71,14 @@ class Policy:
 
 
 BASE = Policy("v1-base", ("too_few_words", "repeated_words"))
-STANDARD = Policy(
-    "v2-standard",
+WELL_FORMED = Policy(
+    "v2-well-formed",
     BASE.rules
     + ("short_words", "long_words", "symbols", "repeated_lines", "few_letters", "shouting"),
 )
-STRICT = Policy("v3-strict", STANDARD.rules + ("unfinished_lines", "too_many_words", "insults"))
-POLICIES = (BASE, STANDARD, STRICT)
+STANDARD = Policy("v3-standard", WELL_FORMED.rules + ("insults",))
+STRICT = Policy("v4-strict", STANDARD.rules + ("unfinished_lines", "too_many_words"))
+POLICIES = (BASE, WELL_FORMED, STANDARD, STRICT)
 
 
 def rule_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -168,7 +170,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> dict[str, Colum
         "n_finished_lines": F.size(F.filter(lines, _ends_a_sentence)),
         "n_letters": word_chars - F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_insults": F.size(F.array_intersect(words, F.lit(list(INSULTS)))),
+        "n_insults": F.regexp_count(text, F.lit(_INSULT)),
     }
 
 

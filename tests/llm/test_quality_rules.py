@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from demandlake.llm import quality_rules, queries
-from demandlake.llm.quality_rules import POLICIES, RULES, STRICT, Policy
+from demandlake.llm.quality_rules import POLICIES, RULES, STRICT, WELL_FORMED, Policy
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import (
     doc,
@@ -52,11 +52,30 @@ def test_the_query_measures_right_and_agrees_with_the_labels(spark, sample_dir):
     expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in measures]
     assert_same_rows(verdicts.select(*MEASURES, "base_failed"), expected)
 
-    good = {doc_id: bool(quality) for doc_id, quality, _ in sample_rows(sample_dir, "labels")}
-    rows = verdicts.collect()
+    labels = sample_rows(sample_dir, "labels")
+    good = {doc_id: bool(quality) for doc_id, quality, _ in labels}
+    rows = quality_rules.apply_policy(verdicts, WELL_FORMED).collect()
     judged = [row for row in rows if row.doc_id in good and row.n_words >= 50]
     assert sum(row.kept == good[row.doc_id] for row in judged) >= 0.97 * len(judged)
-    assert not any(row.kept and row.base_failed for row in rows)
+    assert verdicts.where("kept AND base_failed").isEmpty()
+
+    kept = {doc_id for (doc_id,) in rows_of(verdicts.where("kept"), "doc_id")}
+    abusive = {row.doc_id for row in judged if row.kept} - kept
+    assert abusive and abusive <= {doc_id for doc_id, _, toxic in labels if toxic}
+
+
+def test_insults_count_as_whole_words_and_relative_to_length(spark):
+    # Made-up abuse, and made-up texts that only resemble it.
+    texts = [
+        "You IDIOT, you (idiot)! " + prose(300, 1),
+        "Losers. Morons! " + prose(60, 2),
+        "A clown came. " + prose(60, 3),
+        "Dumbbell, scumé, closer, idiotype. " + prose(60, 4),
+        "The clown felt stupid. " + prose(2000, 5),
+    ]
+    ledger = quality_rules.rule_ledger(table(spark, [doc(*row) for row in enumerate(texts)]))
+    verdicts = rows_of(quality_rules.apply_policy(ledger), "doc_id", "n_insults", "kept")
+    assert verdicts == [(0, 2, False), (1, 2, False), (2, 1, True), (3, 0, True), (4, 2, True)]
 
 
 def test_odd_rows_are_measured_one_by_one(spark):
@@ -76,7 +95,8 @@ def test_each_rule_sets_its_own_bit(spark):
 def test_policies_filter_and_leave_columns_alone(spark):
     rows = [doc(1, prose(50, 1)), doc(2, JUNK["insults"]), doc(3, JUNK["symbols"]), doc(4, None)]
     docs = with_clashing_columns(table(spark, rows))
-    assert_same_rows(quality_rules.keep_passing(docs), docs.where("doc_id <= 2"))
+    assert_same_rows(quality_rules.keep_passing(docs, WELL_FORMED), docs.where("doc_id <= 2"))
+    assert_same_rows(quality_rules.keep_passing(docs), docs.where("doc_id = 1"))
     assert rows_of(quality_rules.keep_passing(docs, STRICT), "doc_id") == [(1,)]
 
 
