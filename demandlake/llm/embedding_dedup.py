@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from demandlake.llm.support.arrays import to_lists
 from demandlake.llm.support.components import connected_components, smallest_reachable
-from demandlake.llm.support.joins import join_facts
+from demandlake.llm.support.joins import join_facts, skew_join
 from demandlake.llm.support.tasks import Batches, Columns, map_groups, map_partitions
 from demandlake.llm.support.tiles import TILE_KEYS, deal_tiles, tile_sides
 from demandlake.sources.scratch import materialize, releases_working_tables
@@ -98,7 +98,7 @@ def near_duplicate_vectors(
         "vectors",
     )
     verdicts = materialize(_verdicts(nodes, _links(nodes, hashing)), "verdicts")
-    linked = join_facts(rows.where("usable"), verdicts, ["digest"], "copies")
+    linked = skew_join(rows.where("usable"), verdicts, ["digest"], "copies")
     isolated = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long"), "vec_id")
     return (
         linked.select("vec_id", "n_links", "component_id")
