@@ -21,14 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.support.expressions import look_up
-from demandlake.llm.support.joins import (
-    attach,
-    build_side,
-    hash_bucket,
-    join_facts,
-    row_key,
-    total_before,
-)
+from demandlake.llm.support.joins import attach, hash_bucket, join_facts, row_key, total_before
 from demandlake.llm.support.tasks import Columns, map_slices
 from demandlake.llm.support.tokens import encoder_for, vocabulary_path
 from demandlake.sources.scratch import materialize, releases_working_tables
@@ -89,7 +82,7 @@ def mix_sources(
         "key STRUCT<doc_id: BIGINT, hash: BIGINT>, path ARRAY<STRING>, n_tokens BIGINT",
     )
     chosen = _last_epochs(sizes, levels, total_tokens, corpus_share, max_epochs, seed)
-    taken = attach(docs, key, build_side(chosen), "inner")
+    taken = attach(docs, key, chosen.hint("shuffle_hash"), "inner")
     return taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), "epoch")))
 
 

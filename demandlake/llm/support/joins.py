@@ -39,15 +39,6 @@ def skew_join(
     return rows.join(hot, keys).unionByName(others)
 
 
-def build_side(facts: DataFrame) -> DataFrame:
-    """Mark a stored table, unique by key, as the hashed side of a join with texts.
-
-    If it is measured to be small it is broadcast, so that the texts stay where they are.
-    Otherwise they are shuffled, but not sorted.
-    """
-    return facts.hint("broadcast" if _fits_broadcast(facts) else "shuffle_hash")
-
-
 def row_key(*content: Column | str) -> Column:
     """Identifies a document, even if its id is null or shared. Repeated rows get the same key."""
     doc_id = F.col("doc_id").cast("long")
