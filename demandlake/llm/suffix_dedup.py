@@ -10,7 +10,8 @@ suffixes that ``suffix_sample`` picks by content, which are the same in every co
 3. That finds each repeat but for its first and last few bytes. Windows that begin alike but are
    not yet covered get a byte-exact check, so the result is what a full suffix array would give.
 
-The distinct texts lie a fixed ``stride`` apart, so one number gives both a text and a place in it.
+Texts are shuffled once, when exact copies collapse, and are stored in buckets that all later joins
+reuse. They lie a fixed ``stride`` apart, so one number gives both a text and a place in it.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.suffix_sample import SHAPE_FIELDS, SPAN_SCHEMA, SUFFIX_SCHEMA, Sampling
-from demandlake.llm.support.copies import distinct_texts, text_digest
+from demandlake.llm.support.copies import text_digest
 from demandlake.llm.support.expressions import bind
 from demandlake.llm.support.joins import (
     MAX_HOT_KEYS,
     hash_bucket,
     join_facts,
+    materialize_by,
     skew_join,
     total_before,
 )
@@ -51,65 +53,72 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     A null text counts as empty. Every row is a document, whatever its id, so repeated rows remove
     each other. Other columns are ignored.
     """
+    sampling = Sampling(min_bytes)
+    rows = docs.select(F.col("doc_id").cast("long"), text_digest(), "text")
     with short_lived_shuffles(docs.sparkSession):
-        repeats = _repeats(docs, Sampling(min_bytes))
-    rows = docs.select(F.col("doc_id").cast("long"), text_digest(), _content())
-    marked = join_facts(rows, repeats, ["digest"], "copies", "left")
+        texts = _store_distinct(rows)
+        repeats = _repeats(texts, sampling)
+    single = _cut(_with_facts(texts.where("copies = 1"), repeats, "left"))
+
+    # A text with copies repeats throughout if it is long enough, so these rows are narrow.
+    whole = F.when(F.col("n_bytes") >= min_bytes, F.array(_span(F.lit(0), F.col("n_bytes"))))
+    copied = materialize(_cut(texts.where("copies > 1").withColumn("spans", whole)), "copied")
+    copies = join_facts(rows.drop("text"), copied.drop("doc_id"), ["digest"], "copies")
+    return single.unionByName(copies).select("doc_id", "n_bytes", "spans", "kept")
+
+
+def _store_distinct(rows: DataFrame) -> DataFrame:
+    """Each ``text`` once, as bytes, with its number of ``copies`` and the id of one of them."""
+    distinct = rows.groupBy("digest").agg(
+        F.count("*").alias("copies"),
+        F.min("doc_id").alias("doc_id"),
+        F.first(F.coalesce("text", F.lit("")).cast("binary")).alias("text"),
+    )
+    return materialize_by(distinct.withColumn("n_bytes", F.length("text")), "digest", "texts")
+
+
+def _with_facts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring facts to the stored texts, which are neither moved nor sorted."""
+    return texts.join(facts.hint("shuffle_hash"), "digest", how)
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    """Replace each text by the bytes ``kept`` between its ``spans``. Null spans become none."""
     spans = F.coalesce("spans", F.array())
 
-    def between_spans(content: Column) -> Column:
+    def between_spans(text: Column) -> Column:
         starts = F.array_prepend(F.transform(spans, lambda span: span.end), 0)
-        ends = F.array_append(F.transform(spans, lambda span: span.start), F.length(content))
-        parts = F.zip_with(starts, ends, lambda a, b: content.substr(a + 1, b - a).cast("string"))
+        ends = F.array_append(F.transform(spans, lambda span: span.start), F.length(text))
+        parts = F.zip_with(starts, ends, lambda a, b: text.substr(a + 1, b - a).cast("string"))
         return F.concat_ws("", parts).cast("binary")
 
-    return marked.select(
-        "doc_id",
-        F.length("content").cast("long").alias("n_bytes"),
-        spans.alias("spans"),
-        bind(F.col("content"), between_spans).alias("kept"),
-    )
+    kept = bind(F.col("text"), between_spans)
+    return texts.withColumns({"spans": spans, "kept": kept}).drop("text")
 
 
 @releases_working_tables
-def _repeats(docs: DataFrame, sampling: Sampling) -> DataFrame:
-    """The ``spans`` of each distinct text that has any. A text with copies repeats throughout."""
-    catalog, stride = _lay_out(docs, sampling.window)
-    ranked = _rank_by_seed(distinct_texts(docs, catalog).select("base", "text"), sampling)
+def _repeats(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """The ``digest`` and ``spans`` of each text that shares a string with another or itself."""
+    catalog, stride = _lay_out(texts.where(F.col("n_bytes") >= sampling.window))
+    ranked = _rank_by_seed(_with_facts(texts, catalog).select("base", "text"), sampling)
     suffixes = ranked.where(F.col("rank").isNotNull())
     self_repeats = ranked.where(F.col("rank").isNull())
     repeats = [self_repeats, *_double(suffixes, sampling.window)]
     covered = materialize(_merge(repeats, stride), "covered")
-    ends = _check_windows(_in_doubt(suffixes, covered, stride), docs, catalog, sampling, stride)
-
-    def span(start: Column, length: Column) -> Column:
-        return F.struct(start.alias("start"), (start + length).alias("end"))
+    ends = _check_windows(_in_doubt(suffixes, covered, stride), texts, catalog, sampling, stride)
 
     start = (F.col("position") - F.col("base")).cast("int")
-    listed = F.sort_array(F.collect_list(span(start, F.col("length"))))
+    listed = F.sort_array(F.collect_list(_span(start, F.col("length"))))
     found = _merge([covered, *ends], stride).groupBy("base").agg(listed.alias("spans"))
-    whole = F.when(F.col("copies") > 1, F.array(span(F.lit(0), F.col("n_bytes"))))
-    return (
-        catalog.join(found, "base", "left")
-        .select("digest", "copies", F.coalesce(whole, "spans").alias("spans"))
-        .where(F.col("spans").isNotNull())
-    )
+    return catalog.join(found, "base").drop("base")
 
 
-def _lay_out(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
-    """The distinct texts that can hold a repeat, with their ``base`` positions, and the stride."""
-    sizes = docs.select(text_digest(), F.octet_length("text").alias("n_bytes"))
-    distinct = materialize(
-        sizes.where(F.col("n_bytes") >= min_bytes)
-        .groupBy("digest", "n_bytes")
-        .agg(F.count("*").alias("copies")),
-        "texts",
-    )
-    stride = 1 << (distinct.agg(F.max("n_bytes")).first()[0] or 0).bit_length()
-    spaced = distinct.withColumns({"draw": F.xxhash64("digest"), "room": F.lit(stride)})
+def _lay_out(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each text's ``digest`` with its ``base`` position, and the stride."""
+    stride = 1 << (texts.agg(F.max("n_bytes")).first()[0] or 0).bit_length()
+    spaced = texts.select("digest", F.xxhash64("digest").alias("draw"), F.lit(stride).alias("room"))
     placed = total_before(spaced, "room", [], hash_bucket(spaced, "draw"), ["draw", "digest"])
-    catalog = placed.select(*distinct.columns, F.col("before").alias("base"))
-    return materialize(catalog, "catalog"), stride
+    return materialize(placed.select("digest", F.col("before").alias("base")), "catalog"), stride
 
 
 @releases_working_tables
@@ -215,7 +224,7 @@ def _in_doubt(suffixes: DataFrame, covered: DataFrame, stride: int) -> DataFrame
 
 
 def _check_windows(
-    suffixes: DataFrame, docs: DataFrame, catalog: DataFrame, sampling: Sampling, stride: int
+    suffixes: DataFrame, texts: DataFrame, catalog: DataFrame, sampling: Sampling, stride: int
 ) -> list[DataFrame]:
     """The spans of those windows of the given suffixes that repeat, judged on their bytes."""
     crowded = (F.col("members") > MAX_GROUP).alias("crowded")
@@ -223,18 +232,14 @@ def _check_windows(
     per_text = suffixes.groupBy(_base(stride)).agg(F.collect_list(request).alias("requests"))
     wanted = materialize(per_text.join(catalog, "base"), "requests")
 
-    def with_snippets(content: Column) -> Column:
+    def with_snippets(text: Column) -> Column:
         def filled(at: Column) -> Column:
             first = (at.position - F.col("base") - at.behind).cast("int")
-            return at.withField("snippet", content.substr(first + 1, at.behind + at.ahead))
+            return at.withField("snippet", text.substr(first + 1, at.behind + at.ahead))
 
         return F.transform("requests", filled)
 
-    snippets = (
-        distinct_texts(docs, wanted.drop("requests"))
-        .join(wanted.select("base", "requests").hint("shuffle_hash"), "base")
-        .select(F.inline_outer(bind(_content(), with_snippets)))
-    )
+    snippets = _with_facts(texts, wanted).select(F.inline_outer(bind(F.col("text"), with_snippets)))
     in_tasks = snippets.where("NOT crowded").drop("crowded")
     spans = [map_whole_groups(in_tasks, ["rank"], sampling.repeated_windows, SPAN_SCHEMA)]
     if not wanted.where(F.exists("requests", lambda at: at.crowded)).isEmpty():
@@ -254,8 +259,8 @@ def _check_windows(
     return spans
 
 
-def _content() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary").alias("content")
+def _span(start: Column, length: Column) -> Column:
+    return F.struct(start.alias("start"), (start + length).alias("end"))
 
 
 def _base(stride: int) -> Column:

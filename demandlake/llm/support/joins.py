@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.support.tasks import shuffle_partitions
+from demandlake.sources import paths
+from demandlake.sources.scratch import new_folder
 
 HOT_KEY_ROWS = 200
 MAX_HOT_KEYS = 10_000
@@ -39,6 +42,23 @@ def skew_join(
     return rows.join(hot, keys).unionByName(others)
 
 
+def materialize_by(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Store wide rows in buckets of ``key``, so that joins on it shuffle only the other side.
+
+    Rows that were just grouped by the key give one file per bucket. Spark learns of buckets from
+    the catalog alone, so the table is entered there until its plan has been read.
+    """
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    name, path = f"demandlake_{uuid.uuid4().hex}", f"{new_folder(spark, label)}/rows"
+    writer = rows.write.bucketBy(min(shuffle_partitions(spark), most), key)
+    writer.saveAsTable(name, "parquet", path=paths.absolute(spark, path), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def row_key(*content: Column | str) -> Column:
     """Identifies a document, even if its id is null or shared. Repeated rows get the same key."""
     doc_id = F.col("doc_id").cast("long")
