@@ -10,9 +10,12 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    As on a cluster, a task that fails gets another attempt.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
