@@ -5,7 +5,8 @@ shares what it gets among its children by weight, but no child gets more than it
 supply. A shortage is thus made up by siblings, and reaches the parent's siblings only once all of
 them are exhausted. Each leaf then takes a prefix of its epochs, each in its own seeded order.
 
-The tree is a DataFrame with one row per node, and only siblings are ever sorted together.
+The tree is a DataFrame with one row per node. Siblings of equal size and weight are counted
+together before they are sorted, so a node may have any number of children.
 """
 
 from __future__ import annotations
@@ -104,27 +105,30 @@ def leaf_budgets(
             weight.alias("weight"),
             (F.col("tokens") * max_epochs).alias("supply"),
         )
+        tiers = nodes.groupBy("parent", "supply", "weight").count()
         if budgets is None:
-            nodes = nodes.withColumn("budget", F.lit(total_tokens))
+            tiers = tiers.withColumn("budget", F.lit(total_tokens))
         else:
-            nodes = nodes.join(budgets.withColumnRenamed("path", "parent"), "parent")
-        budgets = _share_among_siblings(nodes)
+            tiers = tiers.join(budgets.withColumnRenamed("path", "parent"), "parent")
+        share = F.least(F.col("supply").cast("double"), F.col("rate") * F.col("weight"))
+        budgets = nodes.join(_sibling_rates(tiers), "parent").select("path", share.alias("budget"))
     return included.join(budgets, "path").withColumn("budget", F.round("budget").cast("long"))
 
 
-def _share_among_siblings(nodes: DataFrame) -> DataFrame:
-    """Water-filling: each node gets the lesser of its supply and a common rate times its weight.
+def _sibling_rates(tiers: DataFrame) -> DataFrame:
+    """Water-filling: a node gets the lesser of its supply and its parent's ``rate`` times weight.
 
-    Siblings run out in the order of supply per weight. Supposing that exactly those before a node
+    Siblings run out in the order of supply per weight. Supposing that exactly those before a tier
     run out gives a rate that is never too high, and one such guess is right, so the largest holds.
+    Children that share n tokens come in fewer than sqrt(2n) sizes, which bounds a parent's tiers.
     """
     siblings = Window.partitionBy("parent")
-    depth = F.col("supply") / F.col("weight")
-    exhausted = F.sum("supply").over(siblings.orderBy(depth, "path")) - F.col("supply")
-    open_weight = F.sum("weight").over(siblings.orderBy(depth.desc(), F.desc("path")))
-    guesses = nodes.withColumn("rate", (F.col("budget") - exhausted) / open_weight)
-    share = F.max("rate").over(siblings) * F.col("weight")
-    return guesses.select("path", F.least(F.col("supply").cast("double"), share).alias("budget"))
+    order = [F.col("supply") / F.col("weight"), F.col("supply"), F.col("weight")]
+    supply, weight = (F.col(name) * F.col("count") for name in ("supply", "weight"))
+    exhausted = F.sum(supply).over(siblings.orderBy(*order)) - supply
+    open_weight = F.sum(weight).over(siblings.orderBy(*(key.desc() for key in order)))
+    guesses = tiers.withColumn("rate", (F.col("budget") - exhausted) / open_weight)
+    return guesses.groupBy("parent").agg(F.max("rate").alias("rate"))
 
 
 @releases_working_tables

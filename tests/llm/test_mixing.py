@@ -37,6 +37,15 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
     assert {tuple(row.path): row.budget for row in budgets} == dict(zip(sizes, expected))
 
 
+def test_a_parent_may_have_very_many_children(spark):
+    leaves = spark.range(30_000).selectExpr(
+        "array(string(id)) AS path", "bigint(pow(10, id % 3 + 1)) AS tokens"
+    )
+    budgets = leaf_budgets(leaves, [Level("source")], 10_000 * (10 + 100 + 300), max_epochs=1)
+    shares = rows_of(budgets.groupBy("tokens", "budget").count())
+    assert shares == [(10, 10, 10_000), (100, 100, 10_000), (1000, 300, 10_000)]
+
+
 def test_a_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark):
     docs = table(spark, [doc(n, TEN_TOKENS, source="ab"[n >= 10]) for n in range(110)])
 
