@@ -5,7 +5,8 @@ Gaussian directions and quantises the results, so close vectors tend to share a
 many tables as it takes to make a miss rare. Vectors that share a bucket get an exact cosine check.
 
 Equal vectors collapse first, and large buckets are cut into tiles. A pair counts in the first table
-where it collides, so tiles return a count per vector and never the pairs themselves.
+where it collides, so tiles return a count per vector and never the pairs themselves. A vector
+travels to each of its tiles, so these are checked in passes that bound the disk in use at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,19 @@ from pyspark.sql import functions as F
 from demandlake.llm.support.arrays import to_lists
 from demandlake.llm.support.components import connected_components, smallest_reachable
 from demandlake.llm.support.joins import join_facts, skew_join
-from demandlake.llm.support.tasks import Batches, Columns, map_groups, map_partitions
+from demandlake.llm.support.tasks import (
+    Batches,
+    Columns,
+    map_groups,
+    map_partitions,
+    short_lived_shuffles,
+)
 from demandlake.llm.support.tiles import TILE_KEYS, deal_tiles, tile_sides
 from demandlake.sources.scratch import materialize, releases_working_tables
 
 BLOCK_VECTORS = 512
+# A pass sends tiles about twice as many vectors as there are, or this many if that is more.
+PASS_VECTORS = 2_000_000
 _TABLES_AT_ONCE = 8
 
 
@@ -97,7 +106,9 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    verdicts = materialize(_verdicts(nodes, _links(nodes, hashing)), "verdicts")
+    with short_lived_shuffles(vectors.sparkSession):
+        links = _links(nodes, hashing)
+    verdicts = materialize(_verdicts(nodes, links), "verdicts")
     linked = skew_join(rows.where("usable"), verdicts, ["digest"], "copies")
     isolated = rows.where("NOT usable").select("vec_id", F.lit(0).cast("long"), "vec_id")
     return (
@@ -120,14 +131,25 @@ def _links(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
         .select("node", "table", F.xxhash64("space", "table", "code").alias("bucket"))
     )
     shared = materialize(_distinct_buckets(members), "buckets")
+    placed = materialize(join_facts(members, shared, ["bucket"], "count"), "memberships")
+    return _check_buckets(placed, nodes, hashing)
+
+
+def _check_buckets(members: DataFrame, nodes: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Cut buckets into tiles, and check each tile in exactly one pass."""
     blocks = F.ceil(F.col("count") / BLOCK_VECTORS)
-    tiles = deal_tiles(
-        join_facts(members, shared, ["bucket"], "count"), F.pmod(F.xxhash64("node"), blocks), blocks
-    )
+    sent = members.agg(F.sum(blocks)).first()[0] or 0
+    passes = 1 + sent // max(2 * nodes.count(), PASS_VECTORS)
+    tiles = deal_tiles(members, F.pmod(F.xxhash64("node"), blocks), blocks)
     keys = ["bucket", "space", "table", *TILE_KEYS]
-    filled = tiles.join(nodes, "node").select(*keys, "block", "node", "copies", "embedding")
     schema = "node BIGINT, root BIGINT, n_links BIGINT"
-    return materialize(map_groups(filled, keys, partial(_check_tile, hashing), schema), "links")
+
+    def check(number: int) -> DataFrame:
+        due = tiles.where(F.pmod(F.xxhash64("bucket", *TILE_KEYS), passes) == number)
+        filled = due.join(nodes, "node").select(*keys, "block", "node", "copies", "embedding")
+        return materialize(map_groups(filled, keys, partial(_check_tile, hashing), schema), "links")
+
+    return reduce(DataFrame.union, map(check, range(passes)))
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:

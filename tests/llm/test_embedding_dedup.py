@@ -26,6 +26,7 @@ def test_the_query_equals_its_sql(spark, sample_dir):
 
 def test_tiles_count_every_link_once(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(embedding_dedup, "PASS_VECTORS", 5_000)
     random, axes = np.random.default_rng(1), np.eye(24)
     cloud = [turned(axes[0], random.uniform(0.975, 0.999), random) for _ in range(120)]
     chain = [axes[1]]
