@@ -198,13 +198,13 @@ def _hash_vectors(hashing: StableHashing, batches: Batches) -> Iterator[Columns]
 
 
 def _check_tile(hashing: StableHashing, tile: pa.Table) -> Columns:
-    tile = tile.sort_by("node")
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     units = _unit_vectors(tile["embedding"].combine_chunks())
     low, high = tile_sides(tile)
     close = units[low] @ units[high].T >= hashing.min_cosine
     i, j = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
     left, right = low[i], high[j]
+    if not len(left):
+        return dict.fromkeys(("node", "root", "n_links"), np.zeros(0, np.int64))
 
     earlier_codes = hashing.codes(units)[:, : tile["table"][0].as_py()]
     while len(left) and earlier_codes.size:
@@ -212,9 +212,11 @@ def _check_tile(hashing: StableHashing, tile: pa.Table) -> Columns:
         new = (codes[left] != codes[right]).all(axis=1)
         left, right = left[new], right[new]
 
+    nodes, rank = np.unique(tile["node"].to_numpy(), return_inverse=True)
+    ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
     n_links = np.zeros(len(nodes), np.int64)
-    np.add.at(n_links, np.concatenate([left, right]), copies[np.concatenate([right, left])])
-    roots = nodes[smallest_reachable(len(nodes), left, right)]
+    np.add.at(n_links, rank[ends], tile["copies"].to_numpy()[partners])
+    roots = nodes[smallest_reachable(len(nodes), rank[left], rank[right])]
     linked = n_links > 0
     return {"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]}
 
