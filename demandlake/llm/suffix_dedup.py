@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     whole = F.when(F.col("n_bytes") >= min_bytes, F.array(_span(F.lit(0), F.col("n_bytes"))))
     copied = materialize(_cut(texts.where("copies > 1").withColumn("spans", whole)), "copied")
     copies = join_facts(rows.drop("text"), copied.drop("doc_id"), ["digest"], "copies")
-    return single.unionByName(copies).select("doc_id", "n_bytes", "spans", "kept")
+    n_bytes = F.col("n_bytes").cast("long")
+    return single.unionByName(copies).select("doc_id", n_bytes, "spans", "kept")
 
 
 def _store_distinct(rows: DataFrame) -> DataFrame:
