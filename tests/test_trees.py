@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandlake.forecasting.settings import Boosting
-from demandlake.forecasting.trees import apply_ensemble, fit_ensemble
+from demandlake.forecasting.trees import _BinnedRows, apply_ensemble, fit_ensemble
 
 
 def exhaustive_tree(x, residual, depth, boosting):
@@ -51,6 +51,18 @@ def test_fitting_matches_an_exhaustive_search(seed, rows, depth, min_leaf_rows):
     assert apply_ensemble(fit_ensemble(x, y, boosting), x) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("rows", [500, 70_000])
+def test_features_that_go_together_are_added_up_once_and_still_split_best(rows):
+    chance = np.random.default_rng(rows)
+    hour, day = chance.integers(24, size=rows), chance.integers(7, size=rows)
+    x = np.column_stack([hour, day, np.sin(hour), day > 4, np.cos(hour)])
+    y = np.sin(hour) * (day + 2) + chance.normal(size=rows)
+    boosting = Boosting(trees=1, learning_rate=1, depth=3)
+    expected = y.mean() + exhaustive_tree(x, y - y.mean(), boosting.depth, boosting)
+    assert _BinnedRows(x, boosting.bins).cells.shape == (rows, 2)
+    assert apply_ensemble(fit_ensemble(x, y, boosting), x) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("depth", range(1, 7))
 def test_scoring_matches_a_walk_down_each_tree(depth):
     chance = np.random.default_rng(depth)
