@@ -23,6 +23,7 @@ from demandlake.operators.features import (
     months_in_reach,
     revised_features,
 )
+from demandlake.operators.layout import in_time_spans, tasks_for
 from demandlake.operators.marts import daily_demand
 from demandlake.operators.reports import ReportLayout, bronze_lines, report_verdicts
 from demandlake.operators.series import READING_PRECEDENCE, hourly_series, reported_days
@@ -253,9 +254,14 @@ class FeatureTable:
 
     def merge(self, readings: DataFrame, load_no: int) -> None:
         """Take in a batch of readings, and rewrite the rows whose features it can have changed."""
-        batch = hourly_series(readings.select(*self._SERIES))
+        versions = readings.select(*self._SERIES)
+        batch = hourly_series(versions)
         if not self._table.exists():
-            self._store(batch, day_ahead_features(batch), load_no)
+            tasks = tasks_for(versions)
+            series = hourly_series(in_time_spans(versions, tasks))
+            # A task with whole area-years of one year can both derive and write their features.
+            by_year = series.repartitionByRange(tasks, F.year("ts"), "area_id")
+            self._store(batch, day_ahead_features(by_year), load_no, clustered=True)
             return
         with cached(batch), self._table.touched_by(batch, AREA_HOUR) as hours:
             stored = self._table.lookup(hours)
@@ -271,9 +277,11 @@ class FeatureTable:
         """Demand and features of every hour, with the ``load_no`` that last wrote it."""
         return self._table.read().select(*AREA_HOUR, "demand_mw", *FEATURES, "load_no")
 
-    def _store(self, whole_months: DataFrame, features: DataFrame, load_no: int) -> None:
+    def _store(
+        self, whole_months: DataFrame, features: DataFrame, load_no: int, clustered: bool = False
+    ) -> None:
         """The sizes go first: if the features then fail, repeating the batch finds them right."""
         days = reported_days(whole_months).withColumn("year_month", year_month("date"))
         sizes = days.groupBy(*AREA_MONTH).agg(F.sum(F.bit_count("hour_bits")).alias("count"))
         self._month_sizes.upsert(sizes)
-        self._table.upsert(features.withColumn("load_no", F.lit(load_no)))
+        self._table.upsert(features.withColumn("load_no", F.lit(load_no)), clustered=clustered)

@@ -6,14 +6,16 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlake.functions.clock import year_month
+from demandlake.operators.layout import tasks_for
 from demandlake.sources import paths
 from demandlake.sources.scratch import cached
 from demandlake.sources.tables import no_rows
@@ -30,6 +32,10 @@ _FILE_ORDER = ("area_id", "ts", "date")
 MAX_WRITES = 6
 _SLOTS = MAX_WRITES + 1
 
+# A scope of more keys than this is widened to whole areas within its partitions.
+MOST_EXACT_KEYS = 100_000
+_MOST_BROADCAST_KEYS = 1_000_000
+
 
 def by_month(column: str) -> dict[str, Column]:
     """Partitioning by the calendar month of a date or time, in one folder per year."""
@@ -53,11 +59,27 @@ class Scope:
     keys: DataFrame
     partition_column: str
 
-    @cached_property
+    @property
     def partitions(self) -> list[int]:
         """Bounded by the calendar or the bucket count, however large the batch is."""
-        distinct = self.keys.select(self.partition_column).distinct()
-        return [partition for (partition,) in distinct.collect()]
+        return [partition for partition, _, _ in self._sizes]
+
+    @property
+    def is_small(self) -> bool:
+        return sum(keys for _, keys, _ in self._sizes) <= MOST_EXACT_KEYS
+
+    def covering_keys(self) -> DataFrame:
+        """The keys or, if they are many, their areas in each partition, which can be broadcast."""
+        if self.is_small:
+            return F.broadcast(self.keys)
+        wider = self.keys.select("area_id", self.partition_column).distinct()
+        few = sum(areas for _, _, areas in self._sizes) <= _MOST_BROADCAST_KEYS
+        return F.broadcast(wider) if few else wider
+
+    @cached_property
+    def _sizes(self) -> list[Row]:
+        by_partition = self.keys.groupBy(self.partition_column)
+        return by_partition.agg(F.count("*"), F.approx_count_distinct("area_id", 0.2)).collect()
 
 
 class _State(NamedTuple):
@@ -104,7 +126,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """The whole table, which is empty until the first write."""
-        return self._current(lambda rows: rows)
+        return self._current(lambda rows: rows, self._overlaid)
 
     @contextmanager
     def touched_by(self, rows: DataFrame, on: Sequence[str]) -> Iterator[Scope]:
@@ -122,16 +144,28 @@ class PartitionedTable:
         """The rows that have one of the scope's keys, read from just their partitions."""
 
         def in_scope(rows: DataFrame) -> DataFrame:
-            nearby = rows.where(_among(scope.partition_column, scope.partitions))
+            nearby = _covered(rows, scope)
+            if scope.is_small:
+                return nearby
             return nearby.join(scope.keys, scope.keys.columns, "left_semi")
 
         return self._current(in_scope)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store rows in place of all those with the same keys. No rows touch no file."""
+    def versions(self, scope: Scope) -> DataFrame:
+        """The rows of the scope's ``covering_keys``, and the replaced ones that are still stored.
+
+        For callers that rank the versions of a key anyway, this saves the shuffles of ``lookup``.
+        """
+        return self._current(lambda rows: _covered(rows, scope), lambda layers, _: layers)
+
+    def upsert(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Store rows in place of all those with the same keys. No rows touch no file.
+
+        Rows are ``clustered`` if each task's fall in few partitions. They then need no shuffle.
+        """
         write_no, slots = self._state()
         if not write_no:
-            self._write(rows, partitions=())
+            self._write(rows, partitions=(), clustered=clustered)
             return
         with cached(rows):
             partitions = self._partitions_of(rows)
@@ -140,7 +174,7 @@ class PartitionedTable:
                 carried = old.join(rows, self._key, "left_anti")
                 self._write(carried.unionByName(rows.to(self._schema)), partitions, cleared=full)
             elif partitions:
-                self._write(rows, partitions)
+                self._write(rows, partitions, clustered=clustered)
 
     def replace_coarsest(self, rows: DataFrame, value: int) -> None:
         """Replace one coarsest partition, such as a year, by those of ``rows`` that fall in it.
@@ -152,28 +186,59 @@ class PartitionedTable:
         with cached(rows.where(expression == value)) as new:
             self._write(new, self._partitions_of(new), cleared=stored)
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The latest rows of the keys that ``narrow`` keeps. Compact partitions need no shuffle."""
+    def _current(
+        self,
+        narrow: Callable[[DataFrame], DataFrame],
+        settle: Callable[[DataFrame, Column], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The latest rows of the keys that ``narrow`` keeps. Compact partitions need no shuffle.
+
+        ``settle`` gets the rows of the other partitions, and a test for their oldest write.
+        """
         write_no, slots = self._state()
         if not write_no:
             return no_rows(self._spark, self._schema)
         stored = self._spark.read.schema(self._stored_schema).parquet(f"{self._folder}/data")
 
-        def in_slots_of(partitions: Iterable[int]) -> Column:
-            places = (part * _SLOTS + slot for part in partitions for slot in slots[part])
+        def in_slots_of(partitions: Iterable[int], writes: int = _SLOTS) -> Column:
+            places = (part * _SLOTS + slot for part in partitions for slot in slots[part][:writes])
             return _among(f"{self._finest} * {_SLOTS} + slot", places)
 
         layered = {part for part in slots if len(slots[part]) > 1}
         untouched = (F.col("slot") == 0) & ~_among(self._finest, slots)
         rows = narrow(stored.where(untouched | in_slots_of(slots.keys() - layered)))
         if layered:
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("write_no")))
-            latest = narrow(stored.where(in_slots_of(layered))).withColumn("write_no", age)
-            rows = rows.unionByName(latest.where("write_no = 1"))
+            layers = narrow(stored.where(in_slots_of(layered)))
+            latest = settle(layers, in_slots_of(layered, 1)) if settle else self._latest(layers)
+            rows = rows.unionByName(latest)
         return rows.select(*self._schema.names)
 
+    def _latest(self, layers: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("write_no")))
+        return layers.withColumn("write_no", age).where("write_no = 1")
+
+    def _overlaid(self, layers: DataFrame, in_oldest_write: Column) -> DataFrame:
+        """Like ``_latest``, but the oldest write, usually most of a table, is not ranked.
+
+        So a reader's filter reaches its scan, and it is not shuffled at all if little came later.
+        """
+        # A join would not match null keys, so those rows are ranked with the later ones.
+        underneath = reduce(and_, map(F.isnotnull, self._key), in_oldest_write)
+        oldest, later = layers.where(underneath), layers.where(~underneath)
+        if later.count() <= MOST_EXACT_KEYS:
+            replaced = F.broadcast(later.select(*self._key))
+        else:
+            tasks = tasks_for(layers)
+            oldest, later = (part.repartition(tasks, *self._key) for part in (oldest, later))
+            replaced = later.select(*self._key).hint("merge")
+        return oldest.join(replaced, self._key, "left_anti").unionByName(self._latest(later))
+
     def _write(
-        self, rows: DataFrame, partitions: Sequence[int], cleared: Sequence[int] = ()
+        self,
+        rows: DataFrame,
+        partitions: Sequence[int],
+        cleared: Sequence[int] = (),
+        clustered: bool = False,
     ) -> None:
         """Put rows in a free slot of their partitions, and drop the old slots of those ``cleared``.
 
@@ -191,12 +256,12 @@ class PartitionedTable:
 
         folders = [*self._partitioning, "slot"]
         order = [name for name in _FILE_ORDER if name in self._schema.names]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        placed = rows.to(self._schema).withColumns(self._partitioning)
+        if not clustered:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", *self._partitioning)
         (
-            rows.to(self._schema)
-            .withColumns(self._partitioning)
-            .hint("rebalance", *self._partitioning)
-            .withColumns({"write_no": F.lit(write_no).cast("long"), "slot": slot})
+            placed.withColumns({"write_no": F.lit(write_no).cast("long"), "slot": slot})
             .sortWithinPartitions(*folders, *order)
             .write.option("partitionOverwriteMode", "dynamic" if write_no > 1 else "static")
             .parquet(f"{self._folder}/data", mode="overwrite", partitionBy=folders)
@@ -233,6 +298,12 @@ class PartitionedTable:
         return f"{self._folder}/state-{write_no % 2}.json"
 
 
+def _covered(rows: DataFrame, scope: Scope) -> DataFrame:
+    keys = scope.covering_keys()
+    nearby = rows.where(_among(scope.partition_column, scope.partitions))
+    return nearby.join(keys, keys.columns, "left_semi")
+
+
 def _among(expression: str, numbers: Iterable[int]) -> Column:
     """Like ``isin``, which would make a call to the JVM for every number."""
     listed = ", ".join(map(str, numbers))
