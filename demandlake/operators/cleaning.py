@@ -46,13 +46,16 @@ def valid_lines(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
 
 
 def silver_rows(
-    bronze: DataFrame, precedence: Sequence[str] = BY_SOURCE, date_format: str = ISO_DATE
+    bronze: DataFrame,
+    precedence: Sequence[str] = BY_SOURCE,
+    date_format: str = ISO_DATE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The winning valid line of each area and hour: ``SILVER_COLUMNS`` and the line's origin.
 
     Validation comes first, so an invalid revision displaces nothing. Gaps stay unfilled.
     """
-    winners = keep_winners(valid_lines(bronze, date_format), precedence)
+    winners = keep_winners(valid_lines(bronze, date_format), precedence, tasks)
     return winners.withColumns({"date": date_of("ts"), "hour": F.hour("ts") + 1}).select(
         *SILVER_COLUMNS, "ingested_at", "file_id", "line_no"
     )

@@ -27,7 +27,14 @@ from demandlake.operators.layout import in_time_spans, tasks_for
 from demandlake.operators.marts import daily_demand
 from demandlake.operators.reports import ReportLayout, bronze_lines, report_verdicts
 from demandlake.operators.series import READING_PRECEDENCE, hourly_series, reported_days
-from demandlake.operators.windows import AREA, AREA_DAY, AREA_HOUR, AREA_MONTH, outranking
+from demandlake.operators.windows import (
+    AREA,
+    AREA_DAY,
+    AREA_HOUR,
+    AREA_MONTH,
+    keep_winners,
+    outranking,
+)
 from demandlake.sources import outputs, paths
 from demandlake.sources.partitioned import (
     AREA_BUCKETS,
@@ -122,13 +129,18 @@ class SilverTable:
 
     def merge(self, bronze: DataFrame, load_no: int) -> None:
         """Store the valid lines that bring a new hour or outrank the stored line of theirs."""
-        cleaned = silver_rows(bronze, date_format=self._date_format)
+        tasks = tasks_for(bronze)
+        cleaned = silver_rows(bronze, date_format=self._date_format, tasks=tasks)
         candidates = cleaned.withColumn("load_no", F.lit(load_no))
         if not self._table.exists():
             self._table.upsert(candidates.withColumn("is_new", F.lit(True)))
             return
-        with cached(candidates), self._table.touched_by(candidates, AREA_HOUR) as hours:
-            self._table.upsert(outranking(candidates, self._table.lookup(hours), BY_SOURCE))
+        with cached(candidates), self._table.touched_by(candidates, AREA_DAY) as days:
+            versions = self._table.versions(days).select(*AREA_HOUR, *BY_SOURCE)
+            tasks = max(tasks, tasks_for(versions))
+            stored = keep_winners(versions, BY_SOURCE, tasks)
+            beside_stored = candidates.repartition(tasks, *AREA_HOUR)
+            self._table.upsert(outranking(beside_stored, stored, BY_SOURCE))
 
     def backfill_year(self, bronze: DataFrame, year: int) -> None:
         """Rebuild one calendar year from the lines dated in it, leaving all other years alone.

@@ -7,7 +7,7 @@ import pytest
 
 from demandlake.operators import layout
 from demandlake.operators.features import day_ahead_features
-from demandlake.plans.incremental import FeatureTable
+from demandlake.plans.incremental import FeatureTable, SilverTable
 from demandlake.sources import partitioned
 from tests.helpers import SERIES, assert_same_rows, delivered, frame, hourly, readings
 
@@ -39,6 +39,25 @@ def recorded_stages(spark):
     stages += [stage for stage in map(store.lastStageAttempt, known) if stage.numCompleteTasks()]
 
 
+def report(spark, file_id, hours):
+    """The Bronze lines of one fetch, whose demand is its ``file_id`` throughout."""
+    return spark.range(hours).selectExpr(
+        f"{file_id}L AS file_id",
+        "int(id) AS line_no",
+        "1L AS area_id",
+        "string(date_add(DATE '2025-01-01', int(id / 24))) AS date_text",
+        "string(id % 24 + 1) AS hour_text",
+        "'0' AS market_text",
+        f"'{file_id}' AS demand_text",
+        "'r.csv' AS source_url",
+        "TIMESTAMP_NTZ '2026-01-01' AS ingested_at",
+    )
+
+
+def rows_per_task(stages):
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
 def test_a_first_feature_load_shuffles_its_hours_only_twice(large, folder):
     hours = hourly(range(10_000)) + hourly(range(5000), area=2)
     table = FeatureTable(large, folder)
@@ -49,6 +68,17 @@ def test_a_first_feature_load_shuffles_its_hours_only_twice(large, folder):
     assert_same_rows(table.read().drop("load_no"), expected)
 
 
+def test_a_silver_merge_ranks_a_bounded_number_of_lines_per_task(large, folder):
+    table = SilverTable(large, folder)
+    table.merge(report(large, 1, 12_000), 1)
+    table.merge(report(large, 3, 100), 2)
+    with recorded_stages(large) as stages:
+        table.merge(report(large, 2, 12_010), 3)
+    assert rows_per_task(stage for stage in stages if not stage.outputRecords()) <= 2 * TASK_ROWS
+    changes = table.changes(3).groupBy("change", "demand_mw").count()
+    assert_same_rows(changes, [("kept", 3, 100), ("updated", 2, 11_900), ("inserted", 2, 10)])
+
+
 @pytest.mark.parametrize("most_exact_keys", [0, 100_000])
 def test_reading_a_small_load_back_does_not_shuffle_the_table(
     large, folder, monkeypatch, most_exact_keys
