@@ -199,24 +199,28 @@ class HourLog:
         """
         periods = {"date": date_of("ts"), "year_month": year_month("ts")}
         if not self._table.exists():
-            hours = self._resolve(batch.select(*self._columns)).withColumns(periods)
+            hours = self._resolve_by_time(batch.select(*self._columns)).withColumns(periods)
             renew(hours)
-            self._table.upsert(hours)
+            self._table.upsert(hours, clustered=True)
             return
         with self.touched_by(batch, on) as scope:
             # Of two equal versions the stored one wins, as ``stored`` is the first value compared.
             versions = batch.select(F.lit(False).alias("stored"), *self._columns).union(
-                self.lookup(scope).select(F.lit(True), *self._columns)
+                self._table.versions(scope).select(F.lit(True), *self._columns)
             )
-            with cached(self._resolve(versions)) as resolved:
+            with cached(self._resolve_by_time(versions)) as resolved:
                 hours = resolved.withColumns(periods)
                 changed = hours.where("NOT stored")
                 renew(hours.join(changed.select(*on).distinct(), list(on), "left_semi"))
-                self._table.upsert(changed)
+                self._table.upsert(changed, clustered=True)
 
     def lookup(self, scope: Scope) -> DataFrame:
-        """The current version of every hour in a scope."""
-        return self._table.lookup(scope)
+        """The current version of every hour of a scope's ``covering_keys``."""
+        return self._resolve(self._table.versions(scope).select(*self._columns))
+
+    def _resolve_by_time(self, versions: DataFrame) -> DataFrame:
+        """One shuffle serves both to rank the versions and to lay them out for storing."""
+        return self._resolve(in_time_spans(versions, tasks_for(versions)))
 
 
 class DailyMart:

@@ -155,8 +155,11 @@ class ForecastErrors:
         self._readings.merge(events.where("demand_mw IS NOT NULL"))
         self._forecasts.merge(events.where("predicted_mw IS NOT NULL"))
         with self._readings.touched_by(events, AREA_DAY) as days:
-            scored = scored_hours(self._readings.lookup(days), self._forecasts.lookup(days))
-            self._table.upsert(daily_errors(scored))
+            predictions = self._forecasts.lookup(days)
+            with self._readings.touched_by(predictions, AREA_DAY) as predicted_days:
+                scored = scored_hours(self._readings.lookup(predicted_days), predictions)
+                errors = daily_errors(scored).join(days.keys, list(AREA_DAY), "left_semi")
+                self._table.upsert(errors)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -9,6 +9,7 @@ from demandlake.operators import layout
 from demandlake.operators.features import day_ahead_features
 from demandlake.plans.incremental import FeatureTable, SilverTable
 from demandlake.sources import partitioned
+from demandlake.streaming.sinks import ForecastErrors
 from tests.helpers import SERIES, assert_same_rows, delivered, frame, hourly, readings
 
 TASK_ROWS = 1000
@@ -79,6 +80,22 @@ def test_a_silver_merge_ranks_a_bounded_number_of_lines_per_task(large, folder):
     assert_same_rows(changes, [("kept", 3, 100), ("updated", 2, 11_900), ("inserted", 2, 10)])
 
 
+def test_readings_without_a_forecast_are_shuffled_once(large, folder, monkeypatch):
+    def events(rows, version):
+        return readings(large, delivered(rows, version)).unionByName(run, allowMissingColumns=True)
+
+    monkeypatch.setattr(partitioned, "MOST_EXACT_KEYS", 0)
+    run = frame(large, hourly([7] * 48)).selectExpr(
+        "1L AS run_id", "area_id", "ts AS issued_at", "ts", "demand_mw AS predicted_mw"
+    )
+    hours, errors = hourly([10] * 12_000), ForecastErrors(large, folder)
+    with recorded_stages(large) as stages:
+        errors.merge(events(hours, 0))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * len(hours)
+    errors.merge(events(hourly([5] * 24), 1))
+    assert_same_rows(errors.read().select("scored_hours", "bias_mw"), [(24, -2), (24, 3)])
+
+
 @pytest.mark.parametrize("most_exact_keys", [0, 100_000])
 def test_reading_a_small_load_back_does_not_shuffle_the_table(
     large, folder, monkeypatch, most_exact_keys
