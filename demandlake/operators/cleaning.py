@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.clock import HOURS_PER_DAY, date_of, plus_hours
 from demandlake.functions.parsing import ISO_DATE, parse_date, parse_number, parsed_once
+from demandlake.operators.layout import tasks_for
 from demandlake.operators.windows import AREA_HOUR, keep_winners
 from demandlake.sources.scratch import materialize, releases_working_tables
 
@@ -90,7 +91,8 @@ def source_lineage(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
 
 def disputed_hours(bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Hours whose valid lines disagree on demand, and the value that each precedence rule keeps."""
-    versions = valid_lines(bronze, date_format).drop("market_demand_mw").distinct()
+    lines = valid_lines(bronze, date_format).drop("market_demand_mw")
+    versions = lines.repartition(tasks_for(bronze), *AREA_HOUR).distinct()
     hours = versions.groupBy(*AREA_HOUR).agg(
         F.count("*").alias("versions"),
         F.min("demand_mw").alias("lowest_mw"),

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 
 from demandlake.operators import layout
+from demandlake.operators.cleaning import disputed_hours
 from demandlake.operators.features import day_ahead_features
 from demandlake.plans.incremental import FeatureTable, SilverTable
 from demandlake.sources import partitioned
@@ -96,6 +97,14 @@ def test_readings_without_a_forecast_are_shuffled_once(large, folder, monkeypatc
     assert_same_rows(errors.read().select("scored_hours", "bias_mw"), [(24, -2), (24, 3)])
 
 
+def test_disputes_are_sought_among_a_bounded_number_of_lines_per_task(large):
+    lines = report(large, 1, 6000).union(report(large, 2, 10)).union(report(large, 2, 10))
+    with recorded_stages(large) as stages:
+        disputes = disputed_hours(lines).collect()
+    assert rows_per_task(stages) <= TASK_ROWS
+    assert [row[2:] for row in disputes] == [(2, 1, 2, 2, 2, False)] * 10
+
+
 @pytest.mark.parametrize("most_exact_keys", [0, 100_000])
 def test_reading_a_small_load_back_does_not_shuffle_the_table(
     large, folder, monkeypatch, most_exact_keys
