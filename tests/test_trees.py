@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from demandlake.forecasting import trees
 from demandlake.forecasting.settings import Boosting
 from demandlake.forecasting.trees import _BinnedRows, apply_ensemble, fit_ensemble
 
@@ -92,3 +93,16 @@ def test_constant_demand_is_predicted_as_is(level):
 def test_unworkable_settings_are_refused(setting):
     with pytest.raises(ValueError):
         Boosting(**setting)
+
+
+@pytest.mark.parametrize("depth", [1, 5, 6])
+def test_areas_boosted_in_lockstep_get_the_trees_they_get_alone(depth):
+    chance, areas = np.random.default_rng(depth), []
+    for rows in (700, 1, 40_000, 47, 48, 300, 2000, 1999, 64, 5000, 900):
+        hour = chance.integers(rows % 23 + 1, size=rows)
+        x = np.column_stack([hour, np.sin(hour), chance.normal(size=(rows, 2)).round(rows % 4)])
+        areas.append((x, rows * (np.sin(x).sum(axis=1) + chance.normal(size=rows))))
+    areas[5][0][:9, 2] = np.nan
+    boosting = Boosting(trees=6, depth=depth)
+    for area, together in zip(areas, trees.fit_ensembles(areas, boosting), strict=True):
+        np.testing.assert_equal(together, fit_ensemble(*area, boosting))
