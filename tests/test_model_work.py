@@ -54,3 +54,11 @@ def test_fits_that_share_a_task_equal_separate_ones(training, monkeypatch):
 def test_the_folds_of_a_backtest_share_one_shuffle(series, dealt):
     assert experiments.rolling_backtest(series, 3, 5, BOOSTING).count() == 9
     assert len(dealt) == 1
+
+
+def test_the_two_fits_of_a_training_run_share_one_shuffle(series, training, dealt):
+    together = Training(series, BOOSTING, HOLDOUT)
+    assert together.evaluation().count() == 3 * 24 * HOLDOUT.test_days
+    assert len(dealt) == 1
+    assert rows_of(together.validation_scores) == rows_of(training.validation_scores)
+    assert rows_of(together.test_scores) == rows_of(training.test_scores)
