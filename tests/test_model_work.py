@@ -1,14 +1,17 @@
 """How many rows fitting and scoring move, and that sharing work changes no result."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from demandlake.forecasting import area_models, experiments
 from demandlake.forecasting.area_models import AreaModels
+from demandlake.forecasting.importance import permutation_importance
 from demandlake.forecasting.settings import Boosting
 from demandlake.forecasting.training import Training
-from demandlake.operators.splits import TRAIN, VALIDATION, Holdout, in_split
-from tests.helpers import frame, hourly, rows_of, seasonal
+from demandlake.operators.splits import TEST, TRAIN, VALIDATION, Holdout, in_split
+from tests.helpers import assert_same_rows, frame, hourly, rows_of, seasonal
 
 BOOSTING = Boosting(trees=8)
 HOLDOUT = Holdout(validation_days=5, test_days=5)
@@ -62,3 +65,19 @@ def test_the_two_fits_of_a_training_run_share_one_shuffle(series, training, deal
     assert len(dealt) == 1
     assert rows_of(together.validation_scores) == rows_of(training.validation_scores)
     assert rows_of(together.test_scores) == rows_of(training.test_scores)
+
+
+def test_importance_needs_no_feature_row_per_variant(training, monkeypatch):
+    with_gaps = F.when(F.col("hour") != 7, F.col("lag_48h"))
+    test = training.rows.where(in_split(TEST)).withColumn("lag_48h", with_gaps)
+    row_by_row = SimpleNamespace(features=training.model.features, predict=training.model.predict)
+    sent = []
+
+    def predict(_, rows, keep):
+        sent.append(rows.count())
+        return row_by_row.predict(rows, keep)
+
+    monkeypatch.setattr(AreaModels, "predict", predict)
+    importance = permutation_importance(training.model, test, seed=42)
+    assert_same_rows(importance, permutation_importance(row_by_row, test, seed=42))
+    assert sent == [test.count()]
