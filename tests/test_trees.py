@@ -106,3 +106,16 @@ def test_areas_boosted_in_lockstep_get_the_trees_they_get_alone(depth):
     boosting = Boosting(trees=6, depth=depth)
     for area, together in zip(areas, trees.fit_ensembles(areas, boosting), strict=True):
         np.testing.assert_equal(together, fit_ensemble(*area, boosting))
+
+
+@pytest.mark.parametrize("depth", range(1, 7))
+def test_a_day_is_scored_without_tables_and_to_the_same_bits(depth, monkeypatch):
+    x = np.random.default_rng(depth).integers(9, size=(2000, 4)).astype(float)
+    ensemble = fit_ensemble(x, np.sin(x).sum(axis=1), Boosting(trees=30, depth=depth))
+    on_and_off_thresholds = np.asfortranarray(x / 2)
+    among_many = apply_ensemble(ensemble, on_and_off_thresholds)
+    monkeypatch.delattr(trees, "_mask_tables")
+    for rows in (0, 1, 24):
+        np.testing.assert_equal(
+            apply_ensemble(ensemble, on_and_off_thresholds[:rows]), among_many[:rows]
+        )
