@@ -10,6 +10,7 @@ from demandlake.forecasting.area_models import AreaModels
 from demandlake.forecasting.importance import permutation_importance
 from demandlake.forecasting.settings import Boosting
 from demandlake.forecasting.training import Training
+from demandlake.operators.features import FEATURES, HISTORY_FEATURES
 from demandlake.operators.splits import TEST, TRAIN, VALIDATION, Holdout, in_split
 from tests.helpers import assert_same_rows, frame, hourly, rows_of, seasonal
 
@@ -67,6 +68,13 @@ def test_the_two_fits_of_a_training_run_share_one_shuffle(series, training, deal
     assert rows_of(together.test_scores) == rows_of(training.test_scores)
 
 
+def test_a_training_run_shuffles_no_calendar_features(series, training, dealt):
+    model = Training(series, BOOSTING, HOLDOUT).model
+    assert tuple(name for name in dealt[0].columns if name in FEATURES) == HISTORY_FEATURES
+    from_all_features = AreaModels.fit(training.rows.where(in_split(TRAIN, VALIDATION)), BOOSTING)
+    assert rows_of(model.ensembles) == rows_of(from_all_features.ensembles)
+
+
 def test_importance_needs_no_feature_row_per_variant(training, monkeypatch):
     with_gaps = F.when(F.col("hour") != 7, F.col("lag_48h"))
     test = training.rows.where(in_split(TEST)).withColumn("lag_48h", with_gaps)

@@ -1,5 +1,7 @@
 """The vectorised trees against a slow, literal version of the same algorithm."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -82,6 +84,29 @@ def test_no_leaf_is_too_small_even_among_millions_of_rows():
     assert ensemble.feature.tolist() == [[1]]
 
 
+def test_binning_needs_no_byte_for_each_row_and_bin():
+    x = np.random.default_rng(0).normal(size=(200_001, 1))
+    tracemalloc.start()
+    try:
+        binned = _BinnedRows(x, 255)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    goes_right = np.unpackbits(binned.goes_right[0], axis=1, count=len(x))
+    assert np.array_equal(goes_right, x.T > binned.edge.T)
+    assert peak < goes_right.size
+
+
+@pytest.mark.parametrize("rows", [16_383, 16_384, 32_767, 32_768])
+def test_row_counts_at_the_limit_of_their_type_do_not_wrap(rows):
+    chance = np.random.default_rng(rows)
+    x = chance.integers(6, size=(rows, 3)).astype(float)
+    y = 9 * (x[:, 0] > 2) + x[:, 1] * x[:, 2] / 4 + chance.normal(size=rows)
+    boosting = Boosting(trees=1, learning_rate=1, depth=3)
+    expected = y.mean() + exhaustive_tree(x, y - y.mean(), boosting.depth, boosting)
+    np.testing.assert_allclose(apply_ensemble(fit_ensemble(x, y, boosting), x), expected)
+
+
 @pytest.mark.parametrize("level", [0.0, 1234.1, -1e200])
 def test_constant_demand_is_predicted_as_is(level):
     x = np.arange(200.0).reshape(100, 2)
