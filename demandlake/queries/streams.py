@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlake.forecasting.training import Training
 from demandlake.operators.series import hourly_series
 from demandlake.queries.inputs import LAST_LOAD, split_at
-from demandlake.sources.scratch import new_folder
+from demandlake.sources.scratch import new_folder, working_scope
 from demandlake.sources.tables import HOURLY_READINGS
 from demandlake.streaming import jobs
 from demandlake.streaming.replay import replay
@@ -54,5 +54,6 @@ def stream_forecast_scoring(
     """Train and save a forecaster once, then renew its forecasts as readings stream in."""
     known, _ = split_at(HOURLY_READINGS.read(spark, data_dir), trained_at)
     saved = new_folder(spark, "forecaster")
-    Training(hourly_series(known)).forecaster.save(saved)
+    with working_scope():
+        Training(hourly_series(known.drop("market_demand_mw"))).forecaster.save(saved)
     return replay(spark, data_dir, jobs.live_forecast(saved), new_folder(spark, "forecast"))

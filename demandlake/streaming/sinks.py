@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.forecasting.forecaster import Forecaster
 from demandlake.operators import marts
-from demandlake.operators.features import HISTORY_FEATURES, future_features, history_tail
+from demandlake.operators.features import (
+    HISTORY_FEATURES,
+    WARMUP_ROWS,
+    future_features,
+    history_tail,
+)
 from demandlake.operators.published import scored_hours
 from demandlake.operators.quality import merge_quality_partials
 from demandlake.operators.scoring import daily_errors
-from demandlake.operators.series import hourly_predictions, hourly_series
+from demandlake.operators.series import hourly_predictions, hourly_series, recent_readings
 from demandlake.operators.windows import AREA, AREA_DAY, AREA_MONTH, top_per_group
 from demandlake.plans.incremental import HourLog
 from demandlake.sources import outputs
@@ -107,6 +112,8 @@ class FutureFeatures:
         """Take in a batch, and replace the 24 rows of every area in it."""
         with self._tails.touched_by(readings, AREA) as areas:
             known = self._tails.lookup(areas).unionByName(readings)
+            if areas.is_small:
+                known = recent_readings(known, WARMUP_ROWS)
             self._tails.upsert(history_tail(hourly_series(known)))
             self._table.upsert(self._next_hours(self._tails.lookup(areas)))
 

@@ -7,10 +7,11 @@ import pytest
 
 from demandlake.operators import layout
 from demandlake.operators.cleaning import disputed_hours
-from demandlake.operators.features import day_ahead_features
+from demandlake.operators.features import day_ahead_features, future_features
+from demandlake.operators.series import hourly_series
 from demandlake.plans.incremental import FeatureTable, SilverTable
 from demandlake.sources import partitioned
-from demandlake.streaming.sinks import ForecastErrors
+from demandlake.streaming.sinks import ForecastErrors, FutureFeatures
 from tests.helpers import SERIES, assert_same_rows, delivered, frame, hourly, readings
 
 TASK_ROWS = 1000
@@ -122,3 +123,15 @@ def test_reading_a_small_load_back_does_not_shuffle_the_table(
     assert_same_rows(table.read(), loaded[2:] + revised)
     with table.touched_by(frame(large, revised[:1]), ["area_id", "ts"]) as scope:
         assert_same_rows(table.lookup(scope), revised[:1])
+
+
+def test_readings_too_old_for_future_features_are_not_shuffled(large, folder):
+    with_gaps = [hour if hour % 5 == 0 else None for hour in range(5000)]
+    hours = hourly(range(20_000)) + hourly(with_gaps, area=2) + hourly(range(30), area=3)
+    blank = [(area, ts, None, None) for area, ts, *_ in hourly(range(5400), area=2)[4900:]]
+    batch, table = readings(large, delivered(hours + blank)), FutureFeatures(large, folder)
+    with recorded_stages(large) as stages:
+        table.merge(batch)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(hours) / 4
+    stored = table.read()
+    assert_same_rows(stored, future_features(hourly_series(batch)).select(*stored.columns))
