@@ -144,3 +144,28 @@ def test_a_day_is_scored_without_tables_and_to_the_same_bits(depth, monkeypatch)
         np.testing.assert_equal(
             apply_ensemble(ensemble, on_and_off_thresholds[:rows]), among_many[:rows]
         )
+
+
+@pytest.mark.parametrize("depth", range(1, 7))
+def test_equal_swaps_are_scored_once_and_to_the_same_bits(depth, monkeypatch):
+    chance = np.random.default_rng(depth)
+    x = chance.integers([2, 3, 40], size=(900, 3)).astype(float)
+    ensemble = fit_ensemble(x, np.sin(x).sum(axis=1), Boosting(trees=30, depth=depth))
+    x[:5, 1] = np.nan
+    donors = chance.permutation(x)
+    expected = [apply_ensemble(ensemble, np.where(swapped, donors, x)) for swapped in np.eye(3)]
+    np.testing.assert_equal(trees.apply_with_swaps(ensemble, x, donors).T, expected)
+
+    cuts = [np.unique(ensemble.threshold[ensemble.feature == feature]) for feature in range(3)]
+    own, given = (list(zip(*map(np.searchsorted, cuts, rows.T))) for rows in (x, donors))
+    swaps = {(a, at, b[at]) for a, b in zip(own, given) for at in range(3) if a[at] != b[at]}
+    scored, first_leaves = [], trees._first_leaves
+
+    def record(ensemble, reachable):
+        scored.append(len(reachable))
+        return first_leaves(ensemble, reachable)
+
+    monkeypatch.setattr(trees, "_first_leaves", record)
+    monkeypatch.setattr(trees, "_chunks", lambda rows, _: [slice(rows)])
+    trees.apply_with_swaps(ensemble, x, donors)
+    assert sum(scored) == len(set(own)) + len(swaps)
