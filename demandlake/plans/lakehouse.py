@@ -12,6 +12,7 @@ from demandlake.forecasting.training import Training
 from demandlake.functions.parsing import ISO_DATE
 from demandlake.operators import marts
 from demandlake.operators.cleaning import BY_INGEST, SILVER_COLUMNS, silver_rows
+from demandlake.operators.layout import in_area_years
 from demandlake.operators.panels import PANEL_SOURCES, panel_statement
 from demandlake.operators.quality import silver_summary
 from demandlake.operators.reports import DEFAULT_YEARS, ReportLayout, select_reports
@@ -64,7 +65,7 @@ def lakehouse_refresh(
 def publish_silver(bronze: DataFrame, schema: Schema, date_format: str = ISO_DATE) -> DataFrame:
     """Replace the ``silver`` table, keeping each hour's most recently ingested valid line."""
     rows = silver_rows(bronze, BY_INGEST, date_format).select(*SILVER_COLUMNS, "ingested_at")
-    return schema.publish(rows, "silver")
+    return schema.publish(in_area_years(rows), "silver")
 
 
 def publish_dashboard_tables(training: Training, schema: Schema) -> dict[str, DataFrame]:

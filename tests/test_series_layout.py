@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from demandlake.operators.quality import quality_partials
 from demandlake.operators.series import hourly_series
-from demandlake.plans import gold
+from demandlake.plans import gold, lakehouse
+from demandlake.sources.catalog import scratch_schema
+from demandlake.sources.scratch import working_scope
 from tests.helpers import assert_same_rows, delivered, hourly, readings
-from tests.test_data_movement import recorded_stages
+from tests.test_data_movement import recorded_stages, report
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +34,11 @@ def test_a_shared_series_sends_one_bitmap_per_area_however_many_tasks_read_it(ma
     assert sum(stage.shuffleWriteRecords() for stage in stages) == 20
     assert files_per_area(series) == {1}
     assert_same_rows(series, hours)
+
+
+def test_published_silver_keeps_an_areas_year_in_one_file(many_tasks):
+    with working_scope():
+        schema = scratch_schema(many_tasks, "layout")
+        silver = lakehouse.publish_silver(report(many_tasks, 1, 500), schema)
+        assert files_per_area(silver) == {1}
+        assert silver.count() == 500
